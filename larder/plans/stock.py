@@ -258,3 +258,108 @@ def flow_reconciliation(balance_feed: DataFrame, store_lines: DataFrame) -> Data
 def stock_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans.store_ops import store_operations
     return flow_reconciliation(_t(spark, root, "balance_feed"), store_operations(_t(spark, root, "store_docs")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the landed tables (registered as views under their names)
+# stating what the reports above return; tests compare the jobs with it.
+
+STOCK_VALUE_BY_STORE_SQL = """
+WITH recs AS (
+  SELECT DISTINCT fetch_id, position, lower(store) AS store_key, lower(product) AS product_key, amount, sum
+  FROM balance_feed WHERE sum > 0
+), stores AS (
+  SELECT lower(id) AS store_key,
+         CASE WHEN name IS NULL OR name = '' THEN ''
+              ELSE regexp_replace(name, '^\\s+|\\s+$', '', 'g') END AS store_name
+  FROM corporate_items WHERE type = 'STORE'
+)
+SELECT s.store_name, sum(r.amount) AS total_amount, sum(r.sum) / 1000000 AS sum_x
+FROM recs r JOIN stores s ON r.store_key = s.store_key
+WHERE r.product_key IN (SELECT lower(id) FROM menu_products)
+GROUP BY s.store_name
+ORDER BY sum_x DESC
+"""
+
+STOCK_VALUE_HAVING_SQL = f"""
+SELECT * FROM ({STOCK_VALUE_BY_STORE_SQL}) t WHERE store_name = 'Lumora Central'
+"""
+
+STOCK_VALUE_BY_STORE_DAY_SQL = """
+WITH recs AS (
+  SELECT DISTINCT fetch_id, position, request_date, lower(store) AS store_key, lower(product) AS product_key,
+         amount, sum
+  FROM balance_feed WHERE sum > 0
+), stores AS (
+  SELECT lower(id) AS store_key,
+         CASE WHEN name IS NULL OR name = '' THEN ''
+              ELSE regexp_replace(name, '^\\s+|\\s+$', '', 'g') END AS store_name
+  FROM corporate_items WHERE type = 'STORE'
+)
+SELECT r.request_date, s.store_name, sum(r.amount) AS total_amount, sum(r.sum) / 1000000 AS sum_x
+FROM recs r JOIN stores s ON r.store_key = s.store_key
+WHERE r.product_key IN (SELECT lower(id) FROM menu_products)
+GROUP BY r.request_date, s.store_name
+"""
+
+STAGED_BALANCES_SQL = """
+SELECT lower(product) AS productId, lower(store) AS storeId, amount, sum, request_date AS timestamp
+FROM (SELECT DISTINCT fetch_id, position, request_date, product, store, amount, sum FROM balance_feed)
+"""
+
+STAGED_BALANCES_BACKFILL_SQL = """
+SELECT coalesce(lower(product), '') AS productId, coalesce(lower(store), '') AS storeId, amount, sum,
+       request_date AS timestamp
+FROM (SELECT DISTINCT fetch_id, position, request_date, product, store, amount, sum FROM balance_feed)
+"""
+
+DAY_OVER_DAY_SQL = """
+WITH daily AS (
+  SELECT lower(store) AS storeId, lower(product) AS productId, request_date, sum(amount) AS amount, sum(sum) AS sum
+  FROM (SELECT DISTINCT fetch_id, position, request_date, product, store, amount, sum FROM balance_feed
+        WHERE product IS NOT NULL AND store IS NOT NULL)
+  GROUP BY ALL
+)
+SELECT storeId, productId, request_date, amount, sum,
+       lag(request_date) OVER w AS prev_date,
+       amount - lag(amount) OVER w AS amount_change,
+       sum - lag(sum) OVER w AS sum_change
+FROM daily WINDOW w AS (PARTITION BY storeId, productId ORDER BY request_date)
+"""
+
+LOW_STOCK_SQL = """
+WITH recs AS (
+  SELECT DISTINCT fetch_id, position, request_date, lower(store) AS storeId, lower(product) AS productId, amount
+  FROM balance_feed WHERE product IS NOT NULL AND store IS NOT NULL
+), last AS (SELECT storeId, max(request_date) AS d FROM recs GROUP BY storeId),
+tot AS (
+  SELECT r.storeId, r.productId, r.request_date, sum(r.amount) AS amount
+  FROM recs r JOIN last l ON r.storeId = l.storeId AND r.request_date = l.d
+  GROUP BY ALL HAVING sum(r.amount) <= 0
+)
+SELECT t.storeId,
+       (SELECT CASE WHEN c.name IS NULL OR c.name = '' THEN '' ELSE regexp_replace(c.name, '^\\s+|\\s+$', '', 'g') END
+        FROM corporate_items c WHERE c.type = 'STORE' AND lower(c.id) = t.storeId LIMIT 1) AS store_name,
+       t.productId,
+       (SELECT p.name FROM menu_products p WHERE lower(p.id) = t.productId LIMIT 1) AS product_name,
+       t.request_date AS snapshot_date, t.amount
+FROM tot t
+"""
+
+STOCK_ENRICHED_SQL = """
+WITH recs AS (
+  SELECT DISTINCT fetch_id, position, lower(product) AS productId, lower(store) AS storeId, amount, sum
+  FROM balance_feed
+), stores AS (
+  SELECT lower(id) AS storeId,
+         CASE WHEN name IS NULL OR name = '' THEN '' ELSE regexp_replace(name, '^\\s+|\\s+$', '', 'g') END AS store_name
+  FROM corporate_items WHERE type = 'STORE'
+)
+SELECT r.productId, p.name AS product_name, g.name AS group_name, c.name AS category_name, r.storeId, s.store_name,
+       r.amount, r.sum
+FROM recs r
+LEFT JOIN menu_products p ON lower(p.id) = r.productId
+LEFT JOIN menu_groups g ON lower(g.id) = lower(p.parent)
+LEFT JOIN menu_categories c ON lower(c.id) = lower(p.category)
+LEFT JOIN stores s ON s.storeId = r.storeId
+"""

@@ -1,2 +1,58 @@
-def stream_balance_ingest(spark, root):
-    raise NotImplementedError
+"""Continuous ingestion of landed stock balance records.
+
+Balance records are read as a file stream and appended to the staged
+balance table, partitioned by request day, once each: every micro-batch
+drops records already stored (matched on ``(fetch_id, position)`` within the
+batch's own day partitions only, so the check prunes to the days it needs)
+and repeated landings inside the batch. The stream checkpoint makes a
+restart resume where it stopped.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.functions.clean import uuid_key
+from larder.operators import loads
+from larder.session import checkpoint_dir
+from larder.sources.landing import LANDING_SCHEMAS
+
+COLUMNS = ["productId", "storeId", "amount", "sum", "timestamp"]
+
+
+def balance_stream(spark: SparkSession, root: str) -> DataFrame:
+    return (spark.readStream.schema(LANDING_SCHEMAS["balance_feed"])
+            .option("pathGlobFilter", "balance_feed*.parquet").option("recursiveFileLookup", "true").parquet(root))
+
+
+def merge_balances(batch: DataFrame, table: str) -> None:
+    spark = batch.sparkSession
+    recs = (batch.select("fetch_id", "position", uuid_key("product").alias("productId"),
+                         uuid_key("store").alias("storeId"), "amount", "sum", F.col("request_date").alias("timestamp"))
+            .distinct())
+    schema = recs.schema
+    loads.ensure_table(spark, table, schema, "timestamp")
+    days = recs.select("timestamp").distinct()
+    stored = (loads.read_staged(spark, table, schema).join(days, "timestamp", "left_semi")
+              .select("fetch_id", "position"))
+    new = recs.join(stored, ["fetch_id", "position"], "left_anti")
+    new.repartition("timestamp").write.mode("append").partitionBy("timestamp").parquet(table)
+
+
+def ingest_balances(spark: SparkSession, root: str, table: str, checkpoint: str) -> None:
+    q = (balance_stream(spark, root).writeStream
+         .foreachBatch(lambda df, _epoch: merge_balances(df, table))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def stream_balance_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed balance record not yet ingested and return the
+    staged balance table."""
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    state = f"{checkpoint_dir(spark).rstrip('/')}/streams/balance_ingest-{tag}"
+    ingest_balances(spark, root, f"{state}/stock_balances", f"{state}/checkpoint")
+    return spark.read.parquet(f"{state}/stock_balances").select(*COLUMNS)

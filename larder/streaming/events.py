@@ -1,5 +1,107 @@
-"""Incremental event ingestion (placeholder while the module is built)."""
-def stream_event_counts_hourly(spark, root):
-    raise NotImplementedError
-def stream_revision_events(spark, root):
-    raise NotImplementedError
+"""Incremental terminal-event ingestion with Structured Streaming.
+
+The revision feed is read as a file stream. Each micro-batch is merged into
+keyed tables with ``foreachBatch``: an event is inserted once (later replays
+of it add nothing), and its attributes are inserted once per
+``(event_id, attr_index)`` in a separate step, so a crash between the two
+writes heals on the next batch. The stream's checkpoint records which files
+were processed, so a restart resumes where it stopped; together with the
+keyed inserts the tables are exactly-once.
+
+``hourly_counts`` keeps distinct event counts per type and UTC hour. Late
+events are included: every batch recomputes the counts of the hours it
+touched from the table of seen events, so state lives in tables, not in
+executor memory, and no watermark drops anything.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.functions.clean import iso_instant
+from larder.operators import loads
+from larder.plans import events as event_plans
+from larder.session import checkpoint_dir
+from larder.sources.landing import LANDING_SCHEMAS
+
+
+def event_stream(spark: SparkSession, root: str, from_revision: int | None = None) -> DataFrame:
+    """The revision feed under ``root`` as a stream, optionally from a
+    revision cursor onward."""
+    s = (spark.readStream.schema(LANDING_SCHEMAS["pos_event_feed"])
+         .option("pathGlobFilter", "pos_event_feed*.parquet").option("recursiveFileLookup", "true").parquet(root))
+    if from_revision is not None:
+        s = s.where(F.col("revision") >= F.lit(from_revision))
+    return s
+
+
+def _state_dir(spark: SparkSession, name: str, root: str) -> str:
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{tag}"
+
+
+EVENTS_TABLE = "pos_events"
+ATTRIBUTES_TABLE = "pos_event_attributes"
+
+
+def merge_events(batch: DataFrame, events_path: str, attributes_path: str) -> None:
+    """Insert unseen events, then unseen attributes, of one micro-batch."""
+    spark = batch.sparkSession
+    chosen = event_plans.latest_events(batch)
+    ev = event_plans.events(batch)
+    loads.insert_absent(spark, ev, events_path, ev.schema, ["event_id"], ["event_id"])
+    attrs = event_plans.attributes_of(chosen)
+    stored = loads.read_staged(spark, events_path, ev.schema).select("event_id")
+    attrs = attrs.join(stored, "event_id", "left_semi")
+    loads.insert_absent(spark, attrs, attributes_path, attrs.schema, ["event_id", "attr_index"],
+                        ["event_id", "attr_index"])
+
+
+def ingest_events(spark: SparkSession, root: str, tables: str, checkpoint: str,
+                  from_revision: int | None = None) -> None:
+    """Process every landed response not yet seen, then stop."""
+    events_path, attributes_path = f"{tables}/{EVENTS_TABLE}", f"{tables}/{ATTRIBUTES_TABLE}"
+    q = (event_stream(spark, root, from_revision).writeStream
+         .foreachBatch(lambda df, _epoch: merge_events(df, events_path, attributes_path))
+         .option("checkpointLocation", f"{checkpoint}/events")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def stream_revision_events(spark: SparkSession, root: str) -> DataFrame:
+    """Run the incremental ingestion over the landed revision feed and
+    return the events table (one row per event)."""
+    state = _state_dir(spark, "revision_events", root)
+    ingest_events(spark, root, f"{state}/tables", f"{state}/checkpoint")
+    return spark.read.parquet(f"{state}/tables/{EVENTS_TABLE}")
+
+
+def merge_hourly(batch: DataFrame, seen_path: str, counts_path: str) -> None:
+    """Record unseen events with their type and UTC hour, then recompute the
+    counts of the hours this batch touched."""
+    spark = batch.sparkSession
+    chosen = event_plans.latest_events(batch)
+    seen = chosen.select("event_id", F.col("type").alias("event_type"),
+                         F.date_trunc("hour", iso_instant("date")).alias("hour")).where(F.col("hour").isNotNull())
+    loads.insert_absent(spark, seen, seen_path, seen.schema, ["event_id"], ["event_id"])
+    stored = loads.read_staged(spark, seen_path, seen.schema)
+    touched = seen.select("hour").distinct()
+    fresh = (stored.join(touched, "hour", "left_semi").groupBy("event_type", "hour")
+             .agg(F.count(F.lit(1)).alias("events")))
+    loads.upsert(spark, fresh, counts_path, fresh.schema, ["event_type", "hour"], ["event_type", "hour"])
+
+
+def stream_event_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct event counts per type and UTC hour, maintained by a stream
+    over the revision feed (late events included)."""
+    state = _state_dir(spark, "event_counts_hourly", root)
+    seen_path, counts_path = f"{state}/tables/seen_events", f"{state}/tables/hourly_counts"
+    q = (event_stream(spark, root).writeStream
+         .foreachBatch(lambda df, _epoch: merge_hourly(df, seen_path, counts_path))
+         .option("checkpointLocation", f"{state}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(counts_path).select("event_type", "hour", "events")
