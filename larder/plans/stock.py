@@ -33,7 +33,8 @@ def store_names(corporate_items: DataFrame) -> DataFrame:
 
 
 def product_keys(menu_products: DataFrame) -> DataFrame:
-    return menu_products.select(uuid_key("id").alias("product_key")).distinct()
+    """Known product keys, for a semi join (repeats are harmless there)."""
+    return menu_products.select(uuid_key("id").alias("product_key"))
 
 
 def qualified_balances(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,

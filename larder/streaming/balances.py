@@ -25,7 +25,7 @@ COLUMNS = ["productId", "storeId", "amount", "sum", "timestamp"]
 
 def balance_stream(spark: SparkSession, root: str) -> DataFrame:
     return (spark.readStream.schema(LANDING_SCHEMAS["balance_feed"])
-            .option("pathGlobFilter", "balance_feed*.parquet").option("recursiveFileLookup", "true").parquet(root))
+            .parquet(f"{root.rstrip('/')}/balance_feed*"))
 
 
 def merge_balances(batch: DataFrame, table: str) -> None:

@@ -32,7 +32,7 @@ def event_stream(spark: SparkSession, root: str, from_revision: int | None = Non
     """The revision feed under ``root`` as a stream, optionally from a
     revision cursor onward."""
     s = (spark.readStream.schema(LANDING_SCHEMAS["pos_event_feed"])
-         .option("pathGlobFilter", "pos_event_feed*.parquet").option("recursiveFileLookup", "true").parquet(root))
+         .parquet(f"{root.rstrip('/')}/pos_event_feed*"))
     if from_revision is not None:
         s = s.where(F.col("revision") >= F.lit(from_revision))
     return s
