@@ -135,7 +135,7 @@ def low_stock(balance_feed: DataFrame, corporate_items: DataFrame, menu_products
                     F.col("request_date").alias("snapshot_date"), "amount"))
 
 
-def distinct_products_approx(balance_feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_products_approx(balance_feed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact record count and approximate distinct products (HyperLogLog++,
     relative standard deviation ``rsd``) per store and snapshot day."""
     return (_pair_records(balance_feed).groupBy("storeId", "request_date")
