@@ -115,3 +115,50 @@ def load_constraints_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_triage_job(spark: SparkSession, root: str) -> DataFrame:
     return payload_triage(read_table(spark, root, "feed_responses"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _dup_sql(table: str) -> str:
+    keys = ", ".join(RECORD_KEYS[table])
+    own = OWN_KEYS[table]
+    replayed = (f"(SELECT count(*) FROM (SELECT k FROM (SELECT DISTINCT {keys}, lower({own}) AS k FROM {table}) "
+                f"WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1))" if own else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS landed_rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table})) AS records, "
+            f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table})) "
+            f"AS repeated, {replayed} AS replayed_keys")
+
+
+DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(_dup_sql(t) for t in LANDED)
+
+LATE_LANDING_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, request_date, count(*) AS records, "
+    f"count(*) FILTER (WHERE landed_at >= CAST(request_date + INTERVAL 2 DAY AS TIMESTAMP)) AS late_records, "
+    f"CAST(max(CAST(landed_at AS DATE) - request_date) AS INTEGER) AS max_lag_days "
+    f"FROM (SELECT DISTINCT fetch_id, position, request_date, landed_at FROM {t}) GROUP BY request_date"
+    for t in LATE)
+
+
+def _rep(t: str) -> str:
+    return (f"SELECT '{t}', 'id', 'repeated_key', (SELECT count(*) FROM (SELECT lower(id) FROM {t} "
+            f"GROUP BY lower(id) HAVING count(*) > 1))")
+
+
+def _orph(t: str, c: str, p: str) -> str:
+    return (f"SELECT '{t}', '{c}', 'orphan', (SELECT count(*) FROM {t} WHERE {c} IS NOT NULL "
+            f"AND lower({c}) NOT IN (SELECT lower(id) FROM {p} WHERE id IS NOT NULL))")
+
+
+def _long(t: str, c: str, n: int) -> str:
+    return f"SELECT '{t}', '{c}', 'too_long', (SELECT count(*) FROM {t} WHERE length({c}) > {n})"
+
+
+CONSTRAINTS_AUDIT_SQL = "\nUNION ALL\n".join([
+    _rep("corporate_items"), _rep("menu_products"), _rep("menu_groups"), _rep("menu_categories"),
+    _orph("menu_products", "parent", "menu_groups"), _orph("menu_products", "category", "menu_categories"),
+    _orph("menu_groups", "parent", "menu_groups"), _orph("corporate_items", "parentId", "corporate_items"),
+    _long("corporate_items", "name", 255), _long("menu_products", "name", 255), _long("menu_products", "code", 255),
+    _long("menu_groups", "description", 255), _long("menu_groups", "code", 100), _long("menu_groups", "num", 100),
+])

@@ -250,3 +250,48 @@ def feed_schedule_types(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_attendance_types(spark: SparkSession, root: str) -> DataFrame:
     return attendance_types(_r(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+_NUM = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _ts(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '{_ISO}') THEN TRY_CAST({c} AS TIMESTAMP) END"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '{_NUM}') THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+def _int(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, '{_NUM}') THEN CAST(trunc(TRY_CAST({c} AS DECIMAL(38, 9))) AS INTEGER) END"
+
+
+ATTENDANCES_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lower(id) ORDER BY landed_at, fetch_id, position) AS rn
+  FROM attendance_feed
+)
+SELECT lower(id) AS id, lower(employeeId) AS employeeId, lower(roleId) AS roleId,
+       {_ts("dateFrom")} AS dateFrom, {_ts("dateTo")} AS dateTo, attendanceType,
+       lower(departmentId) AS departmentId, departmentName,
+       {_int("paymentDetails.regularPayedMinutes")} AS regularPayedMinutes,
+       {_num("paymentDetails.regularPaymentSum")} AS regularPaymentSum,
+       {_int("paymentDetails.overtimePayedMinutes")} AS overtimePayedMinutes,
+       {_num("paymentDetails.overtimePayedSum")} AS overtimePayedSum,
+       {_num("paymentDetails.otherPaymentsSum")} AS otherPaymentsSum,
+       {_ts("created")} AS created, {_ts("modified")} AS modified
+FROM ranked WHERE rn = 1
+"""
+
+LABOR_COST_DAILY_SQL = f"""
+SELECT departmentId, CAST(dateFrom AS DATE) AS work_date, count(*) AS attendances,
+       sum(coalesce(regularPayedMinutes, 0)) AS regular_minutes,
+       sum(coalesce(overtimePayedMinutes, 0)) AS overtime_minutes,
+       sum(coalesce(regularPaymentSum, 0) + coalesce(overtimePayedSum, 0) + coalesce(otherPaymentsSum, 0)) AS total_pay
+FROM ({ATTENDANCES_SQL}) a WHERE dateFrom IS NOT NULL
+GROUP BY ALL
+"""
