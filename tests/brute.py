@@ -248,3 +248,125 @@ def payload_triage(root):
         if reason:
             out.append((rid, feed, day, status, reason))
     return out
+
+
+def iso_local(v):
+    if v is None or not re.match(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$", v):
+        return None
+    try:
+        return dt.datetime.fromisoformat(v[:26] if "." in v[:26] else v[:19]).replace(tzinfo=None)
+    except ValueError:
+        return None
+
+
+def half_hour(root):
+    out = []
+    for r, doc in latest_good(responses(root, "delivery_half_hour"), parse_xml, lambda r: r[1]):
+        for row in doc.iter("row"):
+            try:
+                t = dt.datetime.strptime(text(row, "halfHourDate") or "", "%d.%m.%Y %H:%M")
+            except ValueError:
+                continue
+            if t.date() != r[1]:
+                continue
+            for m in row.iter("metric"):
+                vals = {k: blank0(text(m, k)) for k in ("avgDishAmountPerReceipt", "avgReceipt", "dishAmount",
+                                                         "orderCount")}
+                if "bad" in vals.values():
+                    continue
+                out.append((t, vals["avgDishAmountPerReceipt"], vals["avgReceipt"], text(m, "deliveryType"),
+                            vals["dishAmount"], vals["orderCount"]))
+    return out
+
+
+def loyalty(root):
+    out = []
+    for r, doc in latest_good(responses(root, "delivery_loyalty"), parse_xml, lambda r: (r[1], r[2])):
+        for row in doc.iter("row"):
+            totals = [blank0(text(row, k)) for k in ("newGuestCount", "orderCountPerGuest", "totalOrderCount")]
+            if "bad" in totals:
+                continue
+            try:
+                d = dt.datetime.strptime(text(row, "date") or "", "%d.%m.%Y").date()
+            except ValueError:
+                d = None
+            regions = row.find("regions")
+            for g in (regions.findall("region") if regions is not None else []):
+                n = blank0(text(g, "orderCount"))
+                if n == "bad":
+                    continue
+                out.append((d, text(row, "metricType"), *totals, text(g, "region") or "Неизвестно", n))
+    return out
+
+
+def delivery_regions(root):
+    (r, doc), = latest_good(responses(root, "delivery_regions"), parse_xml)
+    out = []
+    for e in doc.iter("row"):
+        vals = [blank0(text(e, t)) for t in ("averageDeliveryTime", "deliveredOrdersPercent", "maxOrderCountDay",
+                                              "orderCount")]
+        if "bad" not in vals:
+            out.append((*vals, text(e, "region") or ""))
+    return out
+
+
+def employee_availability(root):
+    (r, doc), = latest_good(responses(root, "employee_availability"), parse_xml)
+    return [(text(e, "employeeId").lower(), iso_local(text(e, "dateFrom")), iso_local(text(e, "dateTo")))
+            for e in doc.iter("availability") if text(e, "employeeId")]
+
+
+def employee_shifts(root):
+    (r, doc), = latest_good(responses(root, "employee_shifts"), parse_xml)
+    rows = last_wins([e for e in doc.iter("schedule") if text(e, "id")], lambda e: text(e, "id").lower())
+    out = []
+    for e in rows:
+        npm = text(e, "nonPaidMinutes")
+        if npm not in (None, "") and not NUM.match(npm):
+            continue
+        out.append((text(e, "id").lower(), lower(text(e, "employeeId")), lower(text(e, "roleId")),
+                    iso_local(text(e, "dateFrom")), iso_local(text(e, "dateTo")), text(e, "scheduleTypeCode"),
+                    text(e, "scheduleTypeId"), whole(npm) if npm else 0, lower(text(e, "departmentId")),
+                    text(e, "departmentName")))
+    return out
+
+
+def employee_salaries(root):
+    (r, doc), = latest_good(responses(root, "employee_salaries"), parse_xml)
+    out = []
+    for e in doc.iter("salary"):
+        p = blank0(text(e, "payment"))
+        if p == "bad":
+            continue
+        try:
+            d = dt.date.fromisoformat((text(e, "dateFrom") or "")[:10])
+        except ValueError:
+            d = None
+        out.append((lower(text(e, "employeeId")), d, p))
+    return out
+
+
+def product_types(root):
+    (r, doc), = latest_good(responses(root, "product_types"), parse_xml)
+    fields = ("num", "code", "name", "productType", "cookingPlaceType", "mainUnit", "productCategory")
+    rows = last_wins(doc.findall("productDto"), lambda e: lower(text(e, "id")))
+    return [(lower(text(e, "id")), *[text(e, f) for f in fields]) for e in rows]
+
+
+def payment_types(root):
+    (r, doc), = latest_good(responses(root, "payment_types"), lambda b: parse_json(b, list))
+    return [(lower(a.get("id")), a.get("rootType"), a.get("deleted"), a.get("code"), a.get("name")) for a in doc]
+
+
+def price_categories(root):
+    (r, doc), = latest_good(responses(root, "price_categories"), lambda b: parse_json(b, dict))
+    rows = last_wins(doc.get("response") or [], lambda a: lower(a.get("id")))
+    out = []
+    for a in rows:
+        ps = a.get("pricingStrategy") or {}
+        v = ps.get("percent") if ps.get("percent") is not None else ps.get("delta")
+        v = decimal.Decimal(str(v if v is not None else 0)).quantize(decimal.Decimal("0.01"),
+                                                                       rounding=decimal.ROUND_HALF_UP)
+        out.append((lower(a.get("id")), a.get("name"), a.get("code"), a.get("deleted"), a.get("assignableManually"),
+                    ps.get("type"), v))
+    return out

@@ -23,6 +23,15 @@ CASES = [
     ("delivery_daily", delivery.delivery_daily, None),
     ("accounts", lists.accounts, None),
     ("counterparty_balances", lists.counterparty_balances, None),
+    ("half_hour", delivery.half_hour_rows, "id"),
+    ("loyalty", delivery.loyalty_rows, "id"),
+    ("delivery_regions", delivery.delivery_regions, "id"),
+    ("employee_availability", staff.employee_availability, None),
+    ("employee_shifts", staff.employee_shifts, None),
+    ("employee_salaries", staff.employee_salaries, "id"),
+    ("product_types", lists.product_types, None),
+    ("payment_types", lists.payment_types, None),
+    ("price_categories", lists.price_categories, None),
 ]
 
 
