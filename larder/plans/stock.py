@@ -364,3 +364,30 @@ LEFT JOIN menu_groups g ON lower(g.id) = lower(p.parent)
 LEFT JOIN menu_categories c ON lower(c.id) = lower(p.category)
 LEFT JOIN stores s ON s.storeId = r.storeId
 """
+
+FLOW_RECONCILIATION_SQL = """
+WITH v AS (
+  SELECT lower(store) AS storeId, request_date, sum(sum) AS value
+  FROM (SELECT DISTINCT fetch_id, position, request_date, store, sum FROM balance_feed WHERE store IS NOT NULL)
+  GROUP BY ALL
+), s AS (
+  SELECT storeId, request_date, value, lag(request_date) OVER w AS prev_date, lag(value) OVER w AS opening_value
+  FROM v WINDOW w AS (PARTITION BY storeId ORDER BY request_date)
+), lines AS (
+  SELECT CASE WHEN sum IS NULL OR sum = '' THEN 0.0 ELSE CAST(sum AS DOUBLE) END AS amount,
+         TRY_STRPTIME(date, '%d.%m.%Y')::DATE AS d, coalesce(incoming = 'true', false) AS inc,
+         lower(primaryStore) AS storeId
+  FROM (SELECT DISTINCT * FROM store_docs)
+  WHERE (sum IS NULL OR sum = '' OR regexp_matches(sum, '^[+-]?\\d+(\\.\\d+)?$'))
+    AND (cost IS NULL OR cost = '' OR regexp_matches(cost, '^[+-]?\\d+(\\.\\d+)?$'))
+    AND (documentSum IS NULL OR documentSum = '' OR regexp_matches(documentSum, '^[+-]?\\d+(\\.\\d+)?$'))
+    AND regexp_matches(date, '^\\d{1,2}\\.\\d{1,2}\\.\\d{4}$')
+)
+SELECT s.storeId, s.request_date, s.prev_date, s.opening_value, s.value AS closing_value,
+       coalesce((SELECT sum(CASE WHEN l.inc THEN l.amount ELSE -l.amount END) FROM lines l
+                 WHERE l.storeId = s.storeId AND l.d > s.prev_date AND l.d <= s.request_date), 0) AS net_flow,
+       s.value - s.opening_value
+         - coalesce((SELECT sum(CASE WHEN l.inc THEN l.amount ELSE -l.amount END) FROM lines l
+                     WHERE l.storeId = s.storeId AND l.d > s.prev_date AND l.d <= s.request_date), 0) AS gap
+FROM s WHERE s.prev_date IS NOT NULL
+"""
