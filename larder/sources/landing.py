@@ -88,8 +88,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def records(df: DataFrame, table: str) -> DataFrame:
-    """One row per landed record: repeated landings of a record count once."""
-    return df.dropDuplicates(list(RECORD_KEYS[table]))
+    """One row per landed record: repeated landings of a record count once.
+
+    A repeated landing is a whole-row copy (same record keys, same values),
+    so a hash ``distinct`` drops it; it aggregates partially on the map side
+    before the shuffle on all columns.
+    """
+    return df.distinct()
 
 
 class Landing:

@@ -83,7 +83,7 @@ def payload_triage(responses: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def xml_document_schema(record_path: Sequence[str], record: T.StructType) -> T.StructType:
+def xml_document_schema(record_path: Sequence[str], record: T.DataType) -> T.StructType:
     """Schema of the root element for records at ``record_path`` below it."""
     t: T.DataType = T.ArrayType(record)
     for tag in reversed(record_path):
@@ -98,7 +98,7 @@ def _path_get(doc: Column, record_path: Sequence[str]) -> Column:
     return out
 
 
-def parse_xml(responses: DataFrame, record_path: Sequence[str], record: T.StructType) -> DataFrame:
+def parse_xml(responses: DataFrame, record_path: Sequence[str], record: T.DataType) -> DataFrame:
     """Parse each body once; add ``good`` and the ``records`` array found at
     ``record_path`` (NULL when absent)."""
     doc = F.from_xml(F.col("body"), xml_document_schema(record_path, record), XML_OPTIONS)
@@ -157,3 +157,10 @@ def feed_records(responses: DataFrame, feed: str, record_path: Sequence[str], re
     parsed = parse_xml(of_feed(responses, feed), record_path, record)
     chosen = latest_good(parsed, scope)
     return explode_records(chosen, ["response_id", "request_date", *carry])
+
+
+def xml_map_records(responses: DataFrame, record_path: Sequence[str]) -> DataFrame:
+    """Parse bodies whose records carry arbitrary child tags: each record
+    becomes a ``map<string,string>`` from tag to text (an empty tag gives
+    ''). Adds ``good`` and ``records`` like :func:`parse_xml`."""
+    return parse_xml(responses, record_path, T.MapType(T.StringType(), T.StringType()))
