@@ -25,14 +25,22 @@ DAILY_MEASURES = ("orderCount", "avgReceipt", "orderCountCourier", "orderCountPi
                   "ratioCostWriteoff", "planExecutionPercent", "dishAmount", "dishAmountPerOrder")
 
 
+def _daily_records(responses: DataFrame) -> DataFrame:
+    rs = payloads.of_feed(responses, "delivery_consolidated")
+    parsed = payloads.parse_xml(rs, ["rows", "row"], text_fields("date", *DAILY_MEASURES))
+    return (parsed.where("good").select("fetched_at", "response_id", F.posexplode("records").alias("rec_pos", "rec"))
+            .select("fetched_at", "response_id", "rec_pos", "rec.*", dotted_date("rec.date").alias("day")))
+
+
+def delivery_daily_rejects(responses: DataFrame) -> DataFrame:
+    """Records of good reports whose date does not parse."""
+    return _daily_records(responses).where(F.col("day").isNull())
+
+
 def delivery_daily(responses: DataFrame) -> DataFrame:
     """One row per report date from the latest good response holding it
     (last record within a body); every measure replaced, NULLs included."""
-    rs = payloads.of_feed(responses, "delivery_consolidated")
-    parsed = payloads.parse_xml(rs, ["rows", "row"], text_fields("date", *DAILY_MEASURES))
-    recs = (parsed.where("good").select("fetched_at", "response_id", F.posexplode("records").alias("rec_pos", "rec"))
-            .select("fetched_at", "response_id", "rec_pos", "rec.*")
-            .withColumn("date", dotted_date("date")).where(F.col("date").isNotNull()))
+    recs = _daily_records(responses).where(F.col("day").isNotNull()).drop("date").withColumnRenamed("day", "date")
     chosen = latest(recs, ["date"], ["fetched_at", "response_id", "rec_pos"])
     return chosen.select("date", *[number(c).alias(c) for c in DAILY_MEASURES])
 
@@ -43,18 +51,31 @@ COURIER_MEASURES = {"totalTime": "totalTime", "onTheWayTime": "onTheWayTime", "d
                     "tripleOrders": "tripledOrders", "orderCount": "orderCount"}
 
 
-def courier_rows(responses: DataFrame, start=None, end=None) -> DataFrame:
+def _courier_metrics(responses: DataFrame, start=None, end=None) -> DataFrame:
     r = records_of(responses, "delivery_couriers", ["rows", "row"], COURIER_ROW, scope=["request_date"])
     if start is not None:
         r = r.where(F.col("request_date") >= F.lit(start).cast("date"))
     if end is not None:
         r = r.where(F.col("request_date") <= F.lit(end).cast("date"))
     m = r.select("request_date", "rec_pos", "courier", F.posexplode("metrics.metric").alias("m_pos", "m"))
-    m = m.select("request_date", "rec_pos", "m_pos", "courier", "m.*")
-    bad = None
-    for c in COURIER_MEASURES:
-        bad = bad_number(c) if bad is None else (bad | bad_number(c))
-    return m.where(~bad).select(
+    return m.select("request_date", "rec_pos", "m_pos", "courier", "m.*")
+
+
+def _any_bad(cols) -> F.Column:
+    bad = F.lit(False)
+    for c in cols:
+        bad = bad | bad_number(c)
+    return bad
+
+
+def courier_rejects(responses: DataFrame) -> DataFrame:
+    """Courier metric rows rejected for a non-numeric measure."""
+    return _courier_metrics(responses).where(_any_bad(COURIER_MEASURES))
+
+
+def courier_rows(responses: DataFrame, start=None, end=None) -> DataFrame:
+    m = _courier_metrics(responses, start, end)
+    return m.where(~_any_bad(COURIER_MEASURES)).select(
         stable_id("request_date", "rec_pos", "m_pos").alias("id"), "courier", "metricType",
         *[blank_as_zero(src).alias(dst) for src, dst in COURIER_MEASURES.items()],
         F.col("request_date").alias("date"))
@@ -92,10 +113,7 @@ def half_hour_rows(responses: DataFrame, before=None) -> DataFrame:
     r = r.where(F.col("halfHourDate").isNotNull() & (F.to_date("halfHourDate") == F.col("request_date")))
     m = r.select("request_date", "rec_pos", "halfHourDate", F.posexplode("metrics.metric").alias("m_pos", "m"))
     m = m.select("request_date", "rec_pos", "m_pos", "halfHourDate", "m.*")
-    bad = None
-    for c in HALF_HOUR_MEASURES:
-        bad = bad_number(c) if bad is None else (bad | bad_number(c))
-    return m.where(~bad).select(
+    return m.where(~_any_bad(HALF_HOUR_MEASURES)).select(
         stable_id("request_date", "rec_pos", "m_pos").alias("id"), "halfHourDate",
         blank_as_zero("avgDishAmountPerReceipt").alias("avgDishAmountPerReceipt"),
         blank_as_zero("avgReceipt").alias("avgReceipt"), "deliveryType",
@@ -142,10 +160,7 @@ REGION_MEASURES = ("averageDeliveryTime", "deliveredOrdersPercent", "maxOrderCou
 
 def delivery_regions(responses: DataFrame) -> DataFrame:
     r = records_of(responses, "delivery_regions", ["rows", "row"], text_fields("region", *REGION_MEASURES))
-    bad = None
-    for c in REGION_MEASURES:
-        bad = bad_number(c) if bad is None else (bad | bad_number(c))
-    return r.where(~bad).select(
+    return r.where(~_any_bad(REGION_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), *[blank_as_zero(c).alias(c) for c in REGION_MEASURES],
         F.coalesce(F.col("region"), F.lit("")).alias("region"))
 
@@ -155,10 +170,7 @@ CYCLE_MEASURES = ("pizzaTime", "cuttingTime", "onShelfTime", "inRestaurantTime",
 
 def order_cycle(responses: DataFrame) -> DataFrame:
     r = records_of(responses, "order_cycle", ["rows", "row"], text_fields("metricType", *CYCLE_MEASURES))
-    bad = None
-    for c in CYCLE_MEASURES:
-        bad = bad_number(c) if bad is None else (bad | bad_number(c))
-    return r.where(~bad).select(
+    return r.where(~_any_bad(CYCLE_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), F.coalesce(F.col("metricType"), F.lit("")).alias("metricType"),
         *[blank_as_zero(c).alias(c) for c in CYCLE_MEASURES])
 
