@@ -3,12 +3,11 @@ reference constraints, and unloadable responses."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.clean import uuid_key
+from larder.operators.reshape import union_all
 from larder.sources.landing import RECORD_KEYS, read_table
 from larder.sources.payloads import payload_triage
 
@@ -37,7 +36,7 @@ def duplicate_counts(table: str, df: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [duplicate_counts(t, df) for t, df in tables.items()])
+    return union_all([duplicate_counts(t, df) for t, df in tables.items()])
 
 
 def late_counts(table: str, df: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def late_counts(table: str, df: DataFrame) -> DataFrame:
 
 
 def late_landing(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [late_counts(t, df) for t, df in tables.items()])
+    return union_all([late_counts(t, df) for t, df in tables.items()])
 
 
 def _check(table: str, column: str, rule: str, violations: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def constraints_audit(corporate_items: DataFrame, menu_products: DataFrame, menu
         _check("menu_groups", "code", "too_long", _too_long(menu_groups, "code", 100)),
         _check("menu_groups", "num", "too_long", _too_long(menu_groups, "num", 100)),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return union_all(checks)
 
 
 LANDED = ("balance_feed", "store_docs", "till_sessions", "attendance_feed", "recipe_charts", "pos_event_feed")

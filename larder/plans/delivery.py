@@ -91,10 +91,8 @@ def courier_ranking(responses: DataFrame) -> DataFrame:
                 F.sum(F.col("totalTime") * F.col("orderCount")).alias("_weighted")))
     avg = F.when(F.col("orders") != 0, F.col("_weighted") / F.col("orders"))
     agg = agg.select("courier", "days", "orders", avg.alias("avg_total_time"))
-    ranked = (agg.where(F.col("avg_total_time").isNotNull())
-              .withColumn("rank", F.dense_rank().over(Window.orderBy("avg_total_time")).cast("int")))
-    unranked = agg.where(F.col("avg_total_time").isNull()).withColumn("rank", F.lit(None).cast("int"))
-    return ranked.unionByName(unranked)
+    rank = F.dense_rank().over(Window.orderBy(F.col("avg_total_time").asc_nulls_last()))
+    return agg.withColumn("rank", F.when(F.col("avg_total_time").isNotNull(), rank).cast("int"))
 
 
 HALF_HOUR_METRIC = text_fields("deliveryType", "avgDishAmountPerReceipt", "avgReceipt", "dishAmount", "orderCount")

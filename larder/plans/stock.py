@@ -39,13 +39,14 @@ def product_keys(menu_products: DataFrame) -> DataFrame:
 
 
 def qualified_balances(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
-                       day=None) -> DataFrame:
+                       day=None, by_day: bool = False) -> DataFrame:
     """Distinct balance records with sum > 0, a known store and a known
-    product; ``day`` optionally restricts to one request day."""
+    product; ``day`` optionally restricts to one request day. The request
+    day is read only when ``by_day`` asks for it."""
     b = balance_feed.where(F.col("sum") > 0)
     if day is not None:
         b = b.where(F.col("request_date") == F.lit(day).cast("date"))
-    b = b.select(*RECORD, "request_date", "amount", "sum",
+    b = b.select(*RECORD, *(["request_date"] if by_day else []), "amount", "sum",
                  uuid_key("store").alias("store_key"), uuid_key("product").alias("product_key"))
     b = (b.join(store_names(corporate_items), "store_key", "inner")
          .join(product_keys(menu_products), "product_key", "left_semi"))
@@ -74,7 +75,7 @@ def value_having(balance_feed: DataFrame, corporate_items: DataFrame, menu_produ
 def value_by_store_day(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame) -> DataFrame:
     """Daily quantity and value in millions per store name; days are never
     added together."""
-    return (qualified_balances(balance_feed, corporate_items, menu_products)
+    return (qualified_balances(balance_feed, corporate_items, menu_products, by_day=True)
             .groupBy("request_date", "store_name")
             .agg(F.sum("amount").alias("total_amount"), (F.sum("sum") / 1_000_000).alias("sum_x")))
 

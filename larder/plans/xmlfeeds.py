@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators.dedup import latest
+from larder.operators.reshape import surrogate_key
 from larder.sources import payloads
 
 
@@ -57,8 +58,9 @@ def stable_id(*cols) -> F.Column:
     """A repeatable row id: SHA-256 of the row's context (request scope and
     position in the document), identical whenever the job reruns on the
     same input."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    return surrogate_key(*cols)
 
 
 def non_empty(c: str) -> F.Column:
+    """Key present: neither NULL nor ''."""
     return F.col(c).isNotNull() & (F.col(c) != "")
