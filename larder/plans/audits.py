@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.clean import uuid_key
+from larder.operators import quality
 from larder.operators.reshape import union_all
 from larder.sources.landing import RECORD_KEYS, read_table
 from larder.sources.payloads import payload_triage
@@ -57,19 +58,20 @@ def _check(table: str, column: str, rule: str, violations: DataFrame) -> DataFra
                              F.lit(rule).alias("rule"), F.col("violations").cast("bigint"))
 
 
+def _count(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("violations"))
+
+
 def _repeated(df: DataFrame, col: str) -> DataFrame:
-    return (df.groupBy(uuid_key(col).alias("k")).count().where(F.col("count") > 1)
-            .agg(F.count(F.lit(1)).alias("violations")))
+    return _count(quality.repeated_keys(df, uuid_key(col)))
 
 
 def _orphans(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    keys = parent.select(uuid_key(parent_col).alias("_pk")).distinct()
-    refs = df.select(uuid_key(col).alias("_ref")).where(F.col("_ref").isNotNull())
-    return refs.join(keys, refs["_ref"] == keys["_pk"], "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+    return _count(quality.orphans(df, uuid_key(col), parent, uuid_key(parent_col)))
 
 
 def _too_long(df: DataFrame, col: str, limit: int) -> DataFrame:
-    return df.agg(F.count(F.when(F.char_length(col) > limit, 1)).alias("violations"))
+    return _count(quality.too_long(df, col, limit))
 
 
 def constraints_audit(corporate_items: DataFrame, menu_products: DataFrame, menu_groups: DataFrame,

@@ -60,7 +60,14 @@ def xml_well_formed(body: Column) -> Column:
 
 
 def json_well_formed(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    """One complete JSON document. ``try_parse_json`` stops after the first
+    value, so an array or object must also end with its own closing
+    bracket (text after it makes the body malformed)."""
+    first = _first_char(body)
+    last = F.regexp_extract(body, r"(\S)\s*$", 1)
+    closed = (((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
+              | ~first.isin("[", "{"))
+    return F.try_parse_json(body).isNotNull() & closed
 
 
 def triage_reason(feed: Column, status: Column, body: Column) -> Column:

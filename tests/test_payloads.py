@@ -42,7 +42,9 @@ def test_json_array_and_envelope(spark):
     rows = [(1, "accounts", D, None, None, None, T0, 200, '[{"id": "A", "x": 1}, {"id": null}]'),
             (2, "accounts", D, None, None, None, T0 + dt.timedelta(hours=1), 200, '{"error": "token expired"}'),
             (3, "price_categories", D, None, None, None, T0, 200, '{"other": []}'),
-            (4, "accounts", D, None, None, None, T0 + dt.timedelta(hours=2), 200, '[{"id": "B"')]
+            (4, "accounts", D, None, None, None, T0 + dt.timedelta(hours=2), 200, '[{"id": "B"'),
+            (5, "accounts", D, None, None, None, T0 + dt.timedelta(hours=3), 200, '[{"id": "C"}] trailing'),
+            (6, "accounts", D, None, None, None, T0 + dt.timedelta(hours=4), 200, '"just text"')]
     df = responses(spark, rows)
     rec = T.StructType([T.StructField("id", T.StringType())])
     acc = payloads.latest_good(payloads.parse_json_array(payloads.of_feed(df, "accounts"), rec))
@@ -50,7 +52,7 @@ def test_json_array_and_envelope(spark):
     env = payloads.parse_json_envelope(payloads.of_feed(df, "price_categories"), "response", rec)
     assert env.first()["good"] and env.first()["records"] is None
     reasons = {r.response_id: r.reason for r in payloads.payload_triage(df).collect()}
-    assert reasons == {2: "wrong_shape", 4: "malformed"}
+    assert reasons == {2: "wrong_shape", 4: "malformed", 5: "malformed", 6: "wrong_shape"}
 
 
 def test_daily_requests_and_sweep(spark):
