@@ -159,12 +159,25 @@ def iso_offset_minutes(c) -> Column:
     return F.when(iso_instant(c).isNotNull(), value)
 
 
+def truncate_ms(t) -> Column:
+    """A wall-clock timestamp truncated to milliseconds, independent of the
+    session time zone."""
+    t = _c(t)
+    extra_us = F.date_format(t, "SSSSSS").cast("int") % 1000
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), extra_us.cast("decimal(18,6)") / 1_000_000)
+
+
 def bounded_time(c) -> Column:
     """ISO local text to a wall-clock time truncated to milliseconds. Empty,
     unparseable, the year-1 sentinel or a year outside 1753-9999 -> NULL."""
     t = iso_local(c)
-    truncated = F.date_trunc("millisecond", t).cast("timestamp_ntz")
-    return F.when(F.year(t).between(1753, 9999), truncated)
+    return F.when(F.year(t).between(1753, 9999), truncate_ms(t))
+
+
+def utc_hour(instant) -> Column:
+    """Start of the UTC hour holding an instant, whatever the session time
+    zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_c(instant)) / 3600) * 3600)
 
 
 def date_prefix(c) -> Column:

@@ -21,7 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.clean import iso_instant
+from larder.functions.clean import iso_instant, utc_hour
 from larder.operators import loads
 from larder.plans import events as event_plans
 from larder.session import checkpoint_dir
@@ -85,7 +85,7 @@ def merge_hourly(batch: DataFrame, seen_path: str, counts_path: str) -> None:
     spark = batch.sparkSession
     chosen = event_plans.latest_events(batch)
     seen = chosen.select("event_id", F.col("type").alias("event_type"),
-                         F.date_trunc("hour", iso_instant("date")).alias("hour")).where(F.col("hour").isNotNull())
+                         utc_hour(iso_instant("date")).alias("hour")).where(F.col("hour").isNotNull())
     loads.insert_absent(spark, seen, seen_path, seen.schema, ["event_id"], ["event_id"])
     stored = loads.read_staged(spark, seen_path, seen.schema)
     touched = seen.select("hour").distinct()

@@ -95,3 +95,18 @@ def test_decimal_half_up(spark):
 
 def test_end_of_day(spark):
     assert one(spark, clean.end_of_day, dt.date(2024, 2, 29), "date") == dt.datetime(2024, 2, 29, 23, 59, 59)
+
+
+def test_time_results_do_not_depend_on_session_zone(spark):
+    text = "2024-01-01T00:00:00.123999"
+    instant = "2024-03-10T23:30:00+05:00"
+    before = (one(spark, clean.bounded_time, text), one(spark, lambda c: clean.utc_hour(clean.iso_instant(c)), instant))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = (one(spark, clean.bounded_time, text),
+                 one(spark, lambda c: clean.utc_hour(clean.iso_instant(c)), instant))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+    assert before[0] == dt.datetime(2024, 1, 1, 0, 0, 0, 123000)
