@@ -173,6 +173,15 @@ def order_cycle(responses: DataFrame) -> DataFrame:
         *[blank_as_zero(c).alias(c) for c in CYCLE_MEASURES])
 
 
+def report_fields(responses: DataFrame, feed: str = "delivery_consolidated") -> DataFrame:
+    """Every record of every good report response of ``feed`` as a map from
+    child tag to text, unknown tags included: shows fields a report starts
+    sending before any typed schema knows them."""
+    parsed = payloads.xml_map_records(payloads.of_feed(responses, feed), ["rows", "row"])
+    return (parsed.where("good")
+            .select("response_id", "request_date", F.posexplode("records").alias("rec_pos", "fields")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _r(spark, root):
@@ -227,3 +236,7 @@ def feed_delivery_regions(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_order_cycle(spark: SparkSession, root: str) -> DataFrame:
     return order_cycle(_r(spark, root))
+
+
+def src_xml_dynamic_row(spark: SparkSession, root: str) -> DataFrame:
+    return report_fields(_r(spark, root))

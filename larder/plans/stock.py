@@ -39,7 +39,7 @@ def product_keys(menu_products: DataFrame) -> DataFrame:
 
 
 def qualified_balances(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
-                       day=None, by_day: bool = False) -> DataFrame:
+                       day=None, by_day: bool = False, keep_product: bool = False) -> DataFrame:
     """Distinct balance records with sum > 0, a known store and a known
     product; ``day`` optionally restricts to one request day. The request
     day is read only when ``by_day`` asks for it."""
@@ -50,7 +50,7 @@ def qualified_balances(balance_feed: DataFrame, corporate_items: DataFrame, menu
                  uuid_key("store").alias("store_key"), uuid_key("product").alias("product_key"))
     b = (b.join(store_names(corporate_items), "store_key", "inner")
          .join(product_keys(menu_products), "product_key", "left_semi"))
-    return b.distinct()
+    return (b if keep_product else b.drop("product_key")).distinct()
 
 
 # ---------------------------------------------------------------- reports
@@ -80,6 +80,22 @@ def value_by_store_day(balance_feed: DataFrame, corporate_items: DataFrame, menu
             .agg(F.sum("amount").alias("total_amount"), (F.sum("sum") / 1_000_000).alias("sum_x")))
 
 
+def value_by_category_day(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
+                          menu_categories: DataFrame) -> DataFrame:
+    """Daily stock quantity and value in millions per product category name,
+    over the same records as the store value report (sum > 0, a known store
+    and product). Products without a known category form the NULL group."""
+    prods = (menu_products.select(uuid_key("id").alias("product_key"), uuid_key("category").alias("_cat"))
+             .dropDuplicates(["product_key"]))
+    cats = (menu_categories.select(uuid_key("id").alias("_cat"), F.col("name").alias("category_name"))
+            .dropDuplicates(["_cat"]))
+    dims = prods.join(cats, "_cat", "left").drop("_cat")
+    recs = qualified_balances(balance_feed, corporate_items, menu_products, by_day=True, keep_product=True)
+    return (recs.join(dims, "product_key", "left")
+            .groupBy("request_date", "category_name")
+            .agg(F.sum("amount").alias("total_amount"), (F.sum("sum") / 1_000_000).alias("sum_x")))
+
+
 def enriched(balance_feed: DataFrame, menu_products: DataFrame, menu_groups: DataFrame,
              menu_categories: DataFrame, corporate_items: DataFrame) -> DataFrame:
     """Every distinct balance record with product, group, category and
@@ -189,6 +205,11 @@ def stock_value_by_store_day(spark: SparkSession, root: str) -> DataFrame:
                               _t(spark, root, "menu_products"))
 
 
+def stock_value_by_category_day(spark: SparkSession, root: str) -> DataFrame:
+    return value_by_category_day(_t(spark, root, "balance_feed"), _t(spark, root, "corporate_items"),
+                                 _t(spark, root, "menu_products"), _t(spark, root, "menu_categories"))
+
+
 def stock_enriched(spark: SparkSession, root: str) -> DataFrame:
     return enriched(_t(spark, root, "balance_feed"), _t(spark, root, "menu_products"),
                     _t(spark, root, "menu_groups"), _t(spark, root, "menu_categories"),
@@ -392,3 +413,17 @@ SELECT s.storeId, s.request_date, s.prev_date, s.opening_value, s.value AS closi
                      WHERE l.storeId = s.storeId AND l.d > s.prev_date AND l.d <= s.request_date), 0) AS gap
 FROM s WHERE s.prev_date IS NOT NULL
 """
+
+STOCK_VALUE_BY_CATEGORY_DAY_SQL = """
+WITH recs AS (
+  SELECT DISTINCT fetch_id, position, request_date, lower(store) AS store_key, lower(product) AS product_key,
+         amount, sum
+  FROM balance_feed WHERE sum > 0
+), stores AS (SELECT DISTINCT lower(id) AS store_key FROM corporate_items WHERE type = 'STORE')
+SELECT r.request_date, c.name AS category_name, sum(r.amount) AS total_amount, sum(r.sum) / 1000000 AS sum_x
+FROM recs r
+JOIN stores s ON r.store_key = s.store_key
+JOIN menu_products p ON lower(p.id) = r.product_key
+LEFT JOIN menu_categories c ON lower(c.id) = lower(p.category)
+GROUP BY ALL
+"""

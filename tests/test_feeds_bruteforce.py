@@ -62,3 +62,17 @@ def test_generated_ids_unique_and_stable(spark, data_dir, scale):
         ids = [r[0] for r in first]
         assert None not in ids and len(ids) == len(set(ids)), job.__name__
         assert sorted(ids) == sorted(r[0] for r in again), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_fields_keep_every_tag(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    got = delivery.report_fields(read_table(spark, root, "feed_responses")).collect()
+    want = []
+    for r in brute.responses(root, "delivery_consolidated"):
+        doc = brute.parse_xml(r[5]) if r[4] == 200 else None
+        if doc is None:
+            continue
+        for pos, row in enumerate(doc.iter("row")):
+            want.append((r[0], pos, tuple(sorted((c.tag, c.text or "") for c in row))))
+    assert sorted((g.response_id, g.rec_pos, tuple(sorted(g.fields.items()))) for g in got) == sorted(want)
