@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: wall-clock times are read in UTC, adaptive
@@ -36,12 +33,13 @@ def build_session(master: str | None = None, app: str = "larder", conf: dict | N
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staging, from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage. Only when it is unset (a
-    local run or a test) is a fresh local folder created and registered.
+    On a cluster this setting names shared storage. When it is unset, a
+    ``_checkpoints`` folder under the session's warehouse folder is used
+    (shared wherever the warehouse is), never a machine-local temporary one.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not value:
-        value = tempfile.mkdtemp(prefix="larder-checkpoint-")
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
@@ -51,8 +49,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder for the staged tables: ``spark.sql.warehouse.dir`` of the session."""
     return spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(path, exist_ok=True)
-    return path

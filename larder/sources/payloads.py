@@ -171,3 +171,12 @@ def xml_map_records(responses: DataFrame, record_path: Sequence[str]) -> DataFra
     becomes a ``map<string,string>`` from tag to text (an empty tag gives
     ''). Adds ``good`` and ``records`` like :func:`parse_xml`."""
     return parse_xml(responses, record_path, T.MapType(T.StringType(), T.StringType()))
+
+
+def xml_file_records(spark, path: str, row_tag: str, record: T.StructType) -> DataFrame:
+    """Records of XML report files, one row per ``row_tag`` element at any
+    depth. For responses too large to land as one text value: Spark splits
+    the files and parses records in parallel instead of one body per task.
+    Keeps surrounding white space like :func:`parse_xml`."""
+    return (spark.read.format("xml").schema(record).option("rowTag", row_tag)
+            .option("ignoreSurroundingSpaces", "false").option("mode", "PERMISSIVE").load(path))

@@ -80,3 +80,14 @@ def test_fetch_runs_on_executors_and_reports_failures(spark):
     good = requests.fetch(plan, FakeTransport()).where("status = 200")
     failed = requests.failed_days(plan, good).collect()
     assert [r.request_date.day for r in failed] == [31]
+
+
+def test_xml_file_records_any_depth(spark, scratch_dir):
+    body = ("<report><rows><row><courier>A</courier></row><row><courier/></row></rows>"
+            "<extra><row><courier> B </courier></row></extra></report>")
+    path = f"{scratch_dir}/report.xml"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(body)
+    rec = T.StructType([T.StructField("courier", T.StringType())])
+    got = [r.courier for r in payloads.xml_file_records(spark, path, "row", rec).collect()]
+    assert got == ["A", "", " B "]
