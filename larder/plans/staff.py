@@ -17,8 +17,6 @@ from larder.plans.xmlfeeds import last_per_key, non_empty, records_of, stable_id
 from larder.sources.landing import read_table
 
 ATTENDANCE_ORDER = ("landed_at", "fetch_id", "position")
-PAY_MINUTES = ("regularPayedMinutes", "overtimePayedMinutes")
-PAY_SUMS = ("regularPaymentSum", "overtimePayedSum", "otherPaymentsSum")
 
 
 # ---------------------------------------------------------------- attendances
