@@ -118,7 +118,7 @@ def payload_triage_job(spark: SparkSession, root: str) -> DataFrame:
     return payload_triage(read_table(spark, root, "feed_responses"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 
 def _dup_sql(table: str) -> str:

@@ -283,7 +283,7 @@ def stock_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return flow_reconciliation(_t(spark, root, "balance_feed"), store_operations(_t(spark, root, "store_docs")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 # Plain SQL over the landed tables (registered as views under their names)
 # stating what the reports above return; tests compare the jobs with it.
 

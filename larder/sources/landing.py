@@ -78,7 +78,7 @@ RECORD_KEYS: dict[str, tuple[str, ...]] = {
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed or source table ``name`` from the folder ``root``.
 
-    Tables with a declared schema are read with it; others (reference
+    Tables with a declared schema are read with it; others (static
     tables) with the schema stored in the files.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import loads
 from larder.operators.quality import split_rejects
-from larder.plans import stock
+from larder.plans import cash, stock
 from larder.sources.landing import read_table
 
 SCHEMA = "k string, v int, d date"
@@ -90,7 +90,8 @@ def test_split_rejects_counts(spark):
 
 
 def test_daily_stock_loads_equal_one_pass(spark, scratch_dir, sf0001):
-    """Loading every landed day in turn (twice) equals the one-pass table."""
+    """Loading landed days in turn (each twice) equals the one-pass table
+    restricted to those days; the first six days keep the test short."""
     landed = read_table(spark, sf0001, "balance_feed")
     batch = stock.staged_balances(landed).cache()
     schema = batch.schema
@@ -104,3 +105,12 @@ def test_daily_stock_loads_equal_one_pass(spark, scratch_dir, sf0001):
     stored = loads.read_staged(spark, path, schema)
     expected = batch.where(F.col("timestamp").isin(days))
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_sessions_missing_payload_fields_become_null_and_zero(spark):
+    # A made-up session payload that lacks most fields.
+    df = spark.createDataFrame([(1, 0, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 9), "ABC", "OPEN")],
+                               "fetch_id long, position int, request_date date, landed_at timestamp_ntz, "
+                               "id string, sessionStatus string")
+    row = cash.latest_sessions(df).first()
+    assert row.id == "abc" and row.salesCash == 0.0 and row.openDate is None and row.sessionNumber is None
