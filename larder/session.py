@@ -18,6 +18,21 @@ DEFAULT_CONF = {
 }
 
 
+#: Settings for runs over very large landings (hundreds of TB on many
+#: executors): many shuffle partitions that adaptive execution coalesces to
+#: ~256 MB each, scan splits of 512 MB, skewed partitions split above 1 GB,
+#: and dimension broadcasts kept to tables under 64 MB.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app: str = "larder", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults applied."""
     builder = SparkSession.builder.appName(app)
