@@ -3,9 +3,10 @@ responses (see ``tests/brute.py``)."""
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
-from larder.plans import delivery, lists, staff
+from larder.plans import catalog, delivery, lists, staff
 from larder.sources.payloads import payload_triage
 from larder.sources.landing import read_table
 from tests import brute
@@ -76,3 +77,12 @@ def test_report_fields_keep_every_tag(spark, data_dir, scale):
         for pos, row in enumerate(doc.iter("row")):
             want.append((r[0], pos, tuple(sorted((c.tag, c.text or "") for c in row))))
     assert sorted((g.response_id, g.rec_pos, tuple(sorted(g.fields.items()))) for g in got) == sorted(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_store_names_match_plain_strip(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    rows = duckdb.connect().execute(f"SELECT id, parentId, code, name, type FROM '{root}/corporate_items.parquet' "
+                                    "WHERE type = 'STORE'").fetchall()
+    want = [(i.lower(), p.lower() if p else p, c, (n or "").strip(), t) for i, p, c, n, t in rows]
+    assert_same(catalog.stores(read_table(spark, root, "corporate_items")), want)
