@@ -139,12 +139,12 @@ def day_over_day_change(balance_feed: DataFrame) -> DataFrame:
 
 def low_stock(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame) -> DataFrame:
     """Products at or below zero stock per store on the store's latest
-    snapshot day."""
-    recs = _pair_records(balance_feed)
-    latest_day = recs.groupBy("storeId").agg(F.max("request_date").alias("request_date"))
-    totals = (recs.join(latest_day, ["storeId", "request_date"], "left_semi")
-              .groupBy("storeId", "productId", "request_date").agg(F.sum("amount").alias("amount"))
-              .where(F.col("amount") <= 0))
+    snapshot day. Records are first totalled per store, product and day
+    (partial aggregation), so the latest-day join only sees those totals."""
+    daily = (_pair_records(balance_feed).groupBy("storeId", "productId", "request_date")
+             .agg(F.sum("amount").alias("amount")))
+    latest_day = daily.groupBy("storeId").agg(F.max("request_date").alias("request_date"))
+    totals = daily.join(latest_day, ["storeId", "request_date"], "left_semi").where(F.col("amount") <= 0)
     stores = store_names(corporate_items).withColumnRenamed("store_key", "storeId")
     prods = menu_products.select(uuid_key("id").alias("productId"), F.col("name").alias("product_name")) \
         .dropDuplicates(["productId"])
