@@ -14,5 +14,3 @@ Layout:
 * ``larder.plans``     the feed loads, backfills, reports and run entry points
 * ``larder.streaming`` incremental ingestion with Structured Streaming
 """
-
-__all__ = ["session"]

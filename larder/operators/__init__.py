@@ -1,0 +1 @@
+"""De-duplication, reshaping, quality checks and load strategies over DataFrames."""

@@ -1,0 +1 @@
+"""Reading landed tables, parsing response payloads, and planning requests."""

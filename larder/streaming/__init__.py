@@ -1,0 +1 @@
+"""Incremental ingestion with Structured Streaming (file sources, foreachBatch merges)."""
