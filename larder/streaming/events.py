@@ -50,14 +50,15 @@ ATTRIBUTES_TABLE = "pos_event_attributes"
 def merge_events(batch: DataFrame, events_path: str, attributes_path: str) -> None:
     """Insert unseen events, then unseen attributes, of one micro-batch."""
     spark = batch.sparkSession
-    chosen = event_plans.latest_events(batch)
-    ev = event_plans.events(batch)
+    chosen = event_plans.latest_events(batch).persist()
+    ev = event_plans.event_columns(chosen)
     loads.insert_absent(spark, ev, events_path, ev.schema, ["event_id"], ["event_id"])
     attrs = event_plans.attributes_of(chosen)
     stored = loads.read_staged(spark, events_path, ev.schema).select("event_id")
     attrs = attrs.join(stored, "event_id", "left_semi")
     loads.insert_absent(spark, attrs, attributes_path, attrs.schema, ["event_id", "attr_index"],
                         ["event_id", "attr_index"])
+    chosen.unpersist()
 
 
 def ingest_events(spark: SparkSession, root: str, tables: str, checkpoint: str,
