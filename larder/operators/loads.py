@@ -105,8 +105,12 @@ def replace_day(batch: DataFrame, path: str, schema: T.StructType, date_col: str
 
 def replace_dates(batch: DataFrame, path: str, schema: T.StructType, date_col: str) -> None:
     """Replace only the dates present in the batch (dynamic partition
-    overwrite). An empty batch leaves every stored date as it was."""
-    (conform(batch, schema).repartition(date_col).write.mode("overwrite")
+    overwrite). An empty batch leaves every stored date as it was.
+
+    The batch is not shuffled by date first: each task writes its own slice
+    of each date it holds, so a date holding a large share of the rows is
+    written by many tasks instead of one."""
+    (conform(batch, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
 
 

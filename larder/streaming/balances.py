@@ -39,7 +39,7 @@ def merge_balances(batch: DataFrame, table: str) -> None:
     stored = (loads.read_staged(spark, table, schema).join(days, "timestamp", "left_semi")
               .select("fetch_id", "position"))
     new = recs.join(stored, ["fetch_id", "position"], "left_anti")
-    new.repartition("timestamp").write.mode("append").partitionBy("timestamp").parquet(table)
+    new.write.mode("append").partitionBy("timestamp").parquet(table)
 
 
 def ingest_balances(spark: SparkSession, root: str, table: str, checkpoint: str) -> None:
