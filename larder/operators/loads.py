@@ -143,11 +143,16 @@ def absent_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order:
 
 
 def insert_absent(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
-                  order: Sequence[str], partition_by: str | None = None) -> None:
+                  order: Sequence[str], partition_by: str | None = None, key_in_partition: bool = False) -> None:
     """Append the first batch row of every key not yet stored. Stored rows
-    are never changed, so running it twice adds nothing."""
+    are never changed, so running it twice adds nothing.
+
+    With ``key_in_partition`` (a key always lands in the same partition),
+    only the stored partitions the batch touches are read for the check."""
     ensure_table(spark, path, schema, partition_by)
     target = read_staged(spark, path, schema)
+    if key_in_partition and partition_by:
+        target = target.join(batch.select(partition_by).distinct(), partition_by, "left_semi")
     new = absent_rows(target, batch, keys, order)
     writer = conform(new, schema).write.mode("append")
     if partition_by:

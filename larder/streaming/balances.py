@@ -19,6 +19,7 @@ from larder.functions.clean import uuid_key
 from larder.operators import loads
 from larder.session import checkpoint_dir
 from larder.sources.landing import LANDING_SCHEMAS
+from larder.streaming.events import STATE_LAYOUT
 
 COLUMNS = ["productId", "storeId", "amount", "sum", "timestamp"]
 
@@ -53,6 +54,6 @@ def stream_balance_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every landed balance record not yet ingested and return the
     staged balance table."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    state = f"{checkpoint_dir(spark).rstrip('/')}/streams/balance_ingest-{tag}"
+    state = f"{checkpoint_dir(spark).rstrip('/')}/streams/balance_ingest-{STATE_LAYOUT}-{tag}"
     ingest_balances(spark, root, f"{state}/stock_balances", f"{state}/checkpoint")
     return spark.read.parquet(f"{state}/stock_balances").select(*COLUMNS)

@@ -10,8 +10,9 @@ keyed inserts the tables are exactly-once.
 
 ``hourly_counts`` keeps distinct event counts per type and UTC hour. Late
 events are included: every batch recomputes the counts of the hours it
-touched from the table of seen events, so state lives in tables, not in
-executor memory, and no watermark drops anything.
+touched from the table of seen events (partitioned by UTC day, read only
+for the days the batch holds), so state lives in tables, not in executor
+memory, and no watermark drops anything.
 """
 
 from __future__ import annotations
@@ -38,9 +39,14 @@ def event_stream(spark: SparkSession, root: str, from_revision: int | None = Non
     return s
 
 
+#: Version of the stream state layout, part of every state folder name, so a
+#: layout change starts fresh state instead of reading an older layout.
+STATE_LAYOUT = "v2"
+
+
 def _state_dir(spark: SparkSession, name: str, root: str) -> str:
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{tag}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{STATE_LAYOUT}-{tag}"
 
 
 EVENTS_TABLE = "pos_events"
@@ -85,12 +91,16 @@ def merge_hourly(batch: DataFrame, seen_path: str, counts_path: str) -> None:
     counts of the hours this batch touched."""
     spark = batch.sparkSession
     chosen = event_plans.latest_events(batch)
-    seen = chosen.select("event_id", F.col("type").alias("event_type"),
-                         utc_hour(iso_instant("date")).alias("hour")).where(F.col("hour").isNotNull())
-    loads.insert_absent(spark, seen, seen_path, seen.schema, ["event_id"], ["event_id"])
+    instant = iso_instant("date")
+    seen = chosen.select("event_id", F.col("type").alias("event_type"), utc_hour(instant).alias("hour"),
+                         F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int")).alias("day")
+                         ).where(F.col("hour").isNotNull())
+    # A replayed event keeps its date, so it can only be stored under the
+    # same UTC day: the check reads only the day partitions this batch holds.
+    loads.insert_absent(spark, seen, seen_path, seen.schema, ["event_id"], ["event_id"], "day", key_in_partition=True)
     stored = loads.read_staged(spark, seen_path, seen.schema)
-    touched = seen.select("hour").distinct()
-    fresh = (stored.join(touched, "hour", "left_semi").groupBy("event_type", "hour")
+    touched = seen.select("day", "hour").distinct()
+    fresh = (stored.join(touched, ["day", "hour"], "left_semi").groupBy("event_type", "hour")
              .agg(F.count(F.lit(1)).alias("events")))
     loads.upsert(spark, fresh, counts_path, fresh.schema, ["event_type", "hour"], ["event_type", "hour"])
 
