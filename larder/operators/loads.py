@@ -67,7 +67,10 @@ def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None) -> bool:
-    """Create the table with its schema when absent. Returns True if created."""
+    """Create the table with its schema when absent. Returns True if created.
+
+    An empty partitioned Parquet folder holds no data file, so readers pass
+    the declared schema (see :func:`read_staged`) rather than inferring it."""
     if table_exists(spark, path):
         return False
     writer = spark.createDataFrame([], schema).write.mode("errorifexists")

@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from larder.__main__ import main
 from larder.operators import loads
 from larder.plans import runs
+from larder.sources.landing import Landing
 
 DAY = dt.date(2024, 3, 10)
 
@@ -41,3 +43,34 @@ def test_backfill_reports_every_table(spark, sf001, scratch_dir):
     assert all(r.status == "loaded" for r in out.values()), out
     stored = spark.read.parquet(f"{scratch_dir}/larder/stock_balances").count()
     assert stored == out["stock_balances"].rows_written
+
+
+def test_create_staged_tables_keeps_existing(spark, sf0001, scratch_dir):
+    first = {r.table_name: r for r in runs.create_staged_tables(spark, sf0001, warehouse=scratch_dir).collect()}
+    assert len(first) == len(runs.STAGED) and all(r.created for r in first.values())
+    for t in runs.STAGED:
+        # An empty partitioned Parquet folder holds no data file to infer a
+        # schema from, so staged tables are read with their declared schema.
+        schema = runs.staged_schema(spark, sf0001, t)
+        assert loads.table_exists(spark, f"{scratch_dir}/larder/{t.name}")
+        assert loads.read_staged(spark, f"{scratch_dir}/larder/{t.name}", schema).count() == 0
+    again = runs.create_staged_tables(spark, sf0001, warehouse=scratch_dir).collect()
+    assert not any(r.created for r in again)
+
+
+def test_jdbc_export_round_trip(spark, sf0001, scratch_dir):
+    url = f"jdbc:derby:{scratch_dir}/derby;create=true"
+    out = {r.table_name: r.stored_rows for r in runs.export_jdbc(spark, sf0001, url, tables=("stores", "products"))
+           .collect()}
+    landing = Landing(spark, sf0001)
+    for name in ("stores", "products"):
+        built = runs.STAGED[[t.name for t in runs.STAGED].index(name)].build(landing)
+        back = spark.read.format("jdbc").option("url", url).option("dbtable", name).load()
+        assert out[name] == built.count()
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, built.collect()))
+
+
+def test_command_line_job(spark, sf0001, scratch_dir):
+    main(["job", "stock.stock_value_having", "--root", sf0001, "--out", f"{scratch_dir}/out"])
+    rows = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert [r.store_name for r in rows] == ["Lumora Central"]
