@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.clean import bad_number, blank_as_zero, dotted_date, dotted_minute, number
+from larder.functions.clean import bad_number, blank_as_zero, default_text, dotted_date, dotted_minute, number
 from larder.operators.dedup import latest
 from larder.plans.xmlfeeds import records_of, stable_id, text_fields
 from larder.sources import payloads
@@ -149,7 +149,7 @@ def loyalty_rows(responses: DataFrame) -> DataFrame:
     return g.select(
         stable_id("request_date", "param", "rec_pos", "g_pos").alias("id"), dotted_date("date").alias("date"),
         "metricType", *[blank_as_zero(c).alias(c) for c in LOYALTY_TOTALS],
-        F.when(name.isNull() | (name == ""), F.lit(UNKNOWN_REGION)).otherwise(name).alias("region"),
+        default_text(name, UNKNOWN_REGION, blank=True).alias("region"),
         blank_as_zero(F.col("g.orderCount")).alias("regionOrderCount"))
 
 
@@ -160,7 +160,7 @@ def delivery_regions(responses: DataFrame) -> DataFrame:
     r = records_of(responses, "delivery_regions", ["rows", "row"], text_fields("region", *REGION_MEASURES))
     return r.where(~_any_bad(REGION_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), *[blank_as_zero(c).alias(c) for c in REGION_MEASURES],
-        F.coalesce(F.col("region"), F.lit("")).alias("region"))
+        default_text("region", "").alias("region"))
 
 
 CYCLE_MEASURES = ("pizzaTime", "cuttingTime", "onShelfTime", "inRestaurantTime", "onTheWayTime", "totalTime")
@@ -169,7 +169,7 @@ CYCLE_MEASURES = ("pizzaTime", "cuttingTime", "onShelfTime", "inRestaurantTime",
 def order_cycle(responses: DataFrame) -> DataFrame:
     r = records_of(responses, "order_cycle", ["rows", "row"], text_fields("metricType", *CYCLE_MEASURES))
     return r.where(~_any_bad(CYCLE_MEASURES)).select(
-        stable_id("response_id", "rec_pos").alias("id"), F.coalesce(F.col("metricType"), F.lit("")).alias("metricType"),
+        stable_id("response_id", "rec_pos").alias("id"), default_text("metricType", "").alias("metricType"),
         *[blank_as_zero(c).alias(c) for c in CYCLE_MEASURES])
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.clean import (bad_number, blank_as_zero, date_prefix, flag, iso_local, nullable_int,
-                                    number, strip, uuid_key)
+from larder.functions.clean import (bad_number, blank_as_zero, date_prefix, default_text, flag, iso_local,
+                                    nullable_int, number, strip, uuid_key)
 from larder.operators.dedup import first
 from larder.plans.xmlfeeds import last_per_key, non_empty, records_of, stable_id, text_fields
 from larder.sources.landing import read_table
@@ -141,7 +141,7 @@ def employees(responses: DataFrame) -> DataFrame:
         "cardNumber", "taxpayerIdNumber", "snils", "preferredDepartmentCode",
         F.get("departmentCodes", 0).alias("departmentCodes"),
         *[flag(c).alias(c) for c in FLAGS],
-        F.coalesce(F.nullif(F.col("publicExternalData"), F.lit("")), F.lit("")).alias("publicExternalData"))
+        default_text("publicExternalData", "", blank=True).alias("publicExternalData"))
 
 
 SUPPLIER_TEXT = ("id", "code", "name", "login", "taxpayerIdNumber", "deleted", "supplier", "employee", "client",
