@@ -110,3 +110,12 @@ def test_time_results_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
     assert before[0] == dt.datetime(2024, 1, 1, 0, 0, 0, 123000)
+
+
+def test_first_present_and_formats(spark):
+    df = spark.createDataFrame([(None, 2.0), (1.0, None), (None, None)], "a double, b double")
+    got = [r[0] for r in df.select(clean.first_present("a", "b", default=0.0)).collect()]
+    assert got == [2.0, 1.0, 0.0]
+    assert one(spark, clean.dotted, dt.date(2024, 3, 9), "date") == "09.03.2024"
+    assert one(spark, partial(clean.default_text, value="x", blank=True), "") == "x"
+    assert one(spark, partial(clean.default_text, value="x"), "") == ""

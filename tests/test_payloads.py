@@ -91,3 +91,17 @@ def test_xml_file_records_any_depth(spark, scratch_dir):
     rec = T.StructType([T.StructField("courier", T.StringType())])
     got = [r.courier for r in payloads.xml_file_records(spark, path, "row", rec).collect()]
     assert got == ["A", "", " B "]
+
+
+def test_answer_plan_from_landed_responses(spark):
+    rows = [(1, "f", D, None, None, None, T0, 200, "<r/>"),
+            (2, "f", D, None, None, None, T0, 500, ""),
+            (3, "f", D + dt.timedelta(days=1), None, None, None, T0, 200, "<r/>"),
+            (4, "g", D, None, None, "AVERAGE", T0, 200, "<r/>")]
+    landed = responses(spark, rows)
+    plan = requests.daily_requests(spark, "f", D, D)
+    assert sorted(r.response_id for r in requests.answer_from_landing(plan, landed).collect()) == [1, 2]
+    swept = requests.sweep(requests.daily_requests(spark, "g", D, D), ["MAXIMUM", "AVERAGE"])
+    assert [r.response_id for r in requests.answer_from_landing(swept, landed).collect()] == [4]
+    parsed = payloads.parse_xml(landed, ["x"], T.StructType([T.StructField("a", T.StringType())]))
+    assert [r.response_id for r in payloads.bad_responses(parsed).collect()] == [2]
