@@ -54,9 +54,25 @@ def _first_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^\s*(\S)", 1)
 
 
+# Prolog before the root element: XML declaration, comments, doctype.
+_PROLOG = r"^\s*(?:<\?[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?"
+_ROOT = _PROLOG + r"<([A-Za-z_][\w.:\-]*)"
+
+
+def xml_single_root(body: Column) -> Column:
+    """The body is one element: it ends with its root's closing tag, or the
+    root closes itself and nothing follows. ``from_xml`` stops reading after
+    the first element, so text or elements after it would pass unnoticed."""
+    root = F.regexp_extract(body, _ROOT, 1)
+    trimmed = F.regexp_replace(body, r"\s+$", "")
+    closes = F.endswith(trimmed, F.concat(F.lit("</"), root, F.lit(">")))
+    self_closed = body.rlike(_PROLOG + r"<[A-Za-z_][\w.:\-]*(?:\s[^<>]*)?/>\s*$")
+    return (root != "") & (closes | self_closed)
+
+
 def xml_well_formed(body: Column) -> Column:
     probe = F.from_xml(body, T.StructType([T.StructField(CORRUPT, T.StringType())]), XML_OPTIONS)
-    return probe.getField(CORRUPT).isNull()
+    return probe.getField(CORRUPT).isNull() & xml_single_root(body)
 
 
 def json_well_formed(body: Column) -> Column:
@@ -110,7 +126,8 @@ def parse_xml(responses: DataFrame, record_path: Sequence[str], record: T.DataTy
     ``record_path`` (NULL when absent)."""
     doc = F.from_xml(F.col("body"), xml_document_schema(record_path, record), XML_OPTIONS)
     parsed = responses.withColumn("_doc", doc)
-    good = (F.col("status") == 200) & F.col("_doc").isNotNull() & F.col("_doc").getField(CORRUPT).isNull()
+    good = ((F.col("status") == 200) & F.col("_doc").isNotNull() & F.col("_doc").getField(CORRUPT).isNull()
+            & xml_single_root(F.col("body")))
     return (parsed.withColumn("good", good)
             .withColumn("records", _path_get(F.col("_doc"), record_path))
             .drop("_doc", "body"))

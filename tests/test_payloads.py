@@ -105,3 +105,11 @@ def test_answer_plan_from_landed_responses(spark):
     assert [r.response_id for r in requests.answer_from_landing(swept, landed).collect()] == [4]
     parsed = payloads.parse_xml(landed, ["x"], T.StructType([T.StructField("a", T.StringType())]))
     assert [r.response_id for r in payloads.bad_responses(parsed).collect()] == [2]
+
+
+def test_xml_needs_one_root(spark):
+    bodies = ['<?xml version="1.0"?><r><a>1</a></r>\n', "<r/>", '<!-- note --><r x="1"/>', "<r><a/></r><junk/>",
+              "<r><a>1</a></r> tail", "<r/><r/>", "", "<r><a>1</a>"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r[0] for r in df.select(payloads.xml_well_formed(F.col("body"))).collect()]
+    assert got == [True, True, True, False, False, False, False, False]
