@@ -53,48 +53,20 @@ def late_landing(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([late_counts(t, df) for t, df in tables.items()])
 
 
-def _check(table: str, column: str, rule: str, violations: DataFrame) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             F.lit(rule).alias("rule"), F.col("violations").cast("bigint"))
-
-
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations"))
-
-
-def _repeated(df: DataFrame, col: str) -> DataFrame:
-    return _count(quality.repeated_keys(df, uuid_key(col)))
-
-
-def _orphans(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    return _count(quality.orphans(df, uuid_key(col), parent, uuid_key(parent_col)))
-
-
-def _too_long(df: DataFrame, col: str, limit: int) -> DataFrame:
-    return _count(quality.too_long(df, col, limit))
-
-
 def constraints_audit(corporate_items: DataFrame, menu_products: DataFrame, menu_groups: DataFrame,
                       menu_categories: DataFrame) -> DataFrame:
     """One row per check (zero counts included): repeated keys, orphan
     references and text longer than the staged column allows."""
-    checks = [
-        _check("corporate_items", "id", "repeated_key", _repeated(corporate_items, "id")),
-        _check("menu_products", "id", "repeated_key", _repeated(menu_products, "id")),
-        _check("menu_groups", "id", "repeated_key", _repeated(menu_groups, "id")),
-        _check("menu_categories", "id", "repeated_key", _repeated(menu_categories, "id")),
-        _check("menu_products", "parent", "orphan", _orphans(menu_products, "parent", menu_groups, "id")),
-        _check("menu_products", "category", "orphan", _orphans(menu_products, "category", menu_categories, "id")),
-        _check("menu_groups", "parent", "orphan", _orphans(menu_groups, "parent", menu_groups, "id")),
-        _check("corporate_items", "parentId", "orphan", _orphans(corporate_items, "parentId", corporate_items, "id")),
-        _check("corporate_items", "name", "too_long", _too_long(corporate_items, "name", 255)),
-        _check("menu_products", "name", "too_long", _too_long(menu_products, "name", 255)),
-        _check("menu_products", "code", "too_long", _too_long(menu_products, "code", 255)),
-        _check("menu_groups", "description", "too_long", _too_long(menu_groups, "description", 255)),
-        _check("menu_groups", "code", "too_long", _too_long(menu_groups, "code", 100)),
-        _check("menu_groups", "num", "too_long", _too_long(menu_groups, "num", 100)),
-    ]
-    return union_all(checks)
+    return union_all([
+        quality.violations(corporate_items, "corporate_items", key="id",
+                           refs={"parentId": (corporate_items, "id")}, lengths={"name": 255}),
+        quality.violations(menu_products, "menu_products", key="id",
+                           refs={"parent": (menu_groups, "id"), "category": (menu_categories, "id")},
+                           lengths={"name": 255, "code": 255}),
+        quality.violations(menu_groups, "menu_groups", key="id", refs={"parent": (menu_groups, "id")},
+                           lengths={"description": 255, "code": 100, "num": 100}),
+        quality.violations(menu_categories, "menu_categories", key="id"),
+    ])
 
 
 LANDED = ("balance_feed", "store_docs", "till_sessions", "attendance_feed", "recipe_charts", "pos_event_feed")
