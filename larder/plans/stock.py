@@ -38,11 +38,23 @@ def product_keys(menu_products: DataFrame) -> DataFrame:
     return menu_products.select(uuid_key("id").alias("product_key"))
 
 
+def from_staged(stock_balances: DataFrame) -> DataFrame:
+    """The staged stock balance table (already one row per record) in the
+    shape of the landed records, for the reports below with
+    ``deduplicated=True``: no record shuffle, and a day filter prunes the
+    table's day partitions."""
+    return stock_balances.select(F.lit(None).cast("long").alias("fetch_id"), F.lit(None).cast("int").alias("position"),
+                                 F.col("timestamp").alias("request_date"), F.col("productId").alias("product"),
+                                 F.col("storeId").alias("store"), "amount", "sum")
+
+
 def qualified_balances(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
-                       day=None, by_day: bool = False, keep_product: bool = False) -> DataFrame:
+                       day=None, by_day: bool = False, keep_product: bool = False,
+                       deduplicated: bool = False) -> DataFrame:
     """Distinct balance records with sum > 0, a known store and a known
     product; ``day`` optionally restricts to one request day. The request
-    day is read only when ``by_day`` asks for it."""
+    day is read only when ``by_day`` asks for it. ``deduplicated`` input
+    (see :func:`from_staged`) skips the record de-duplication."""
     b = balance_feed.where(F.col("sum") > 0)
     if day is not None:
         b = b.where(F.col("request_date") == F.lit(day).cast("date"))
@@ -50,16 +62,17 @@ def qualified_balances(balance_feed: DataFrame, corporate_items: DataFrame, menu
                  uuid_key("store").alias("store_key"), uuid_key("product").alias("product_key"))
     b = (b.join(store_names(corporate_items), "store_key", "inner")
          .join(product_keys(menu_products), "product_key", "left_semi"))
-    return (b if keep_product else b.drop("product_key")).distinct()
+    b = b if keep_product else b.drop("product_key")
+    return b if deduplicated else b.distinct()
 
 
 # ---------------------------------------------------------------- reports
 
 def value_by_store(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
-                   day=None) -> DataFrame:
+                   day=None, deduplicated: bool = False) -> DataFrame:
     """Total quantity and value in millions per store name, largest first.
     Without ``day`` every request day is added together."""
-    return (qualified_balances(balance_feed, corporate_items, menu_products, day)
+    return (qualified_balances(balance_feed, corporate_items, menu_products, day, deduplicated=deduplicated)
             .groupBy("store_name")
             .agg(F.sum("amount").alias("total_amount"), (F.sum("sum") / 1_000_000).alias("sum_x"))
             .orderBy(F.desc("sum_x"), "store_name"))
@@ -72,10 +85,11 @@ def value_having(balance_feed: DataFrame, corporate_items: DataFrame, menu_produ
             .where(F.col("store_name") == F.lit(store_name)))
 
 
-def value_by_store_day(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame) -> DataFrame:
+def value_by_store_day(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
+                       deduplicated: bool = False) -> DataFrame:
     """Daily quantity and value in millions per store name; days are never
     added together."""
-    return (qualified_balances(balance_feed, corporate_items, menu_products, by_day=True)
+    return (qualified_balances(balance_feed, corporate_items, menu_products, by_day=True, deduplicated=deduplicated)
             .groupBy("request_date", "store_name")
             .agg(F.sum("amount").alias("total_amount"), (F.sum("sum") / 1_000_000).alias("sum_x")))
 

@@ -11,6 +11,7 @@ from larder.operators import loads
 from larder.operators.quality import split_rejects
 from larder.plans import cash, stock
 from larder.sources.landing import read_table
+from tests.compare import assert_same
 
 SCHEMA = "k string, v int, d date"
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -114,3 +115,16 @@ def test_sessions_missing_payload_fields_become_null_and_zero(spark):
                                "id string, sessionStatus string")
     row = cash.latest_sessions(df).first()
     assert row.id == "abc" and row.salesCash == 0.0 and row.openDate is None and row.sessionNumber is None
+
+
+def test_reports_from_staged_table_match_landing(spark, scratch_dir, sf001):
+    landed = read_table(spark, sf001, "balance_feed")
+    items, products = read_table(spark, sf001, "corporate_items"), read_table(spark, sf001, "menu_products")
+    staged = stock.staged_balances(landed)
+    path = f"{scratch_dir}/stock_balances"
+    loads.replace_dates(staged, path, staged.schema, "timestamp")
+    stored = stock.from_staged(loads.read_staged(spark, path, staged.schema))
+    for report in (stock.value_by_store, stock.value_by_store_day):
+        got = report(stored, items, products, deduplicated=True)
+        assert_same(got, [tuple(r) for r in report(landed, items, products).collect()])
+        assert "Exchange hashpartitioning(fetch_id" not in got._jdf.queryExecution().executedPlan().toString()
