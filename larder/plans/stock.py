@@ -167,24 +167,52 @@ def low_stock(balance_feed: DataFrame, corporate_items: DataFrame, menu_products
                     F.col("request_date").alias("snapshot_date"), "amount"))
 
 
-def distinct_products_approx(balance_feed: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact record count and approximate distinct products (HyperLogLog++,
-    relative standard deviation ``rsd``) per store and snapshot day."""
-    return (_pair_records(balance_feed).groupBy("storeId", "request_date")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.approx_count_distinct("productId", rsd).alias("products")))
+#: Sub-groups a (store, day) group is split into before its sketches are
+#: merged: a store-day holding a large share of the records is sketched by
+#: this many reducers instead of one.
+SALTS = 16
 
 
-def value_quantiles(balance_feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def _salt() -> F.Column:
+    return F.pmod(F.xxhash64("fetch_id", "position"), F.lit(SALTS))
+
+
+def distinct_products_approx(balance_feed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact record count and approximate distinct products per store and
+    snapshot day.
+
+    Two-level sketching: a mergeable HLL sketch (lgK ``lg_k``) per store,
+    day and salt, then the salted sketches of a store-day are unioned. Hot
+    store-days are spread over ``SALTS`` reducers, and each level aggregates
+    partially before its shuffle.
+    """
+    salted = (_pair_records(balance_feed).groupBy("storeId", "request_date", _salt().alias("_salt"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("productId", lg_k).alias("_hll")))
+    return (salted.groupBy("storeId", "request_date")
+            .agg(F.sum("_n").alias("records"), F.hll_union_agg("_hll").alias("_hll"))
+            .select("storeId", "request_date", "records",
+                    F.hll_sketch_estimate("_hll").cast("bigint").alias("products")))
+
+
+def value_quantiles(balance_feed: DataFrame, k: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of record value per store and
-    snapshot day, from a bounded-memory quantile sketch per group."""
+    snapshot day.
+
+    Two-level sketching: a mergeable KLL sketch (size ``k``; exact while a
+    group holds fewer values than the sketch keeps, and normalised rank
+    error well under 1% beyond) per store, day and salt, then the salted
+    sketches of a store-day are merged and queried. Hot store-days are
+    spread over ``SALTS`` reducers.
+    """
     recs = (balance_feed.where(F.col("store").isNotNull() & (F.col("sum") > 0))
             .select(*RECORD, "request_date", uuid_key("store").alias("storeId"), "sum")
             .distinct())
-    q = F.percentile_approx("sum", [0.5, 0.9], accuracy)
-    return (recs.groupBy("storeId", "request_date")
-            .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
-            .select("storeId", "request_date", "records", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+    salted = (recs.groupBy("storeId", "request_date", _salt().alias("_salt"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_double("sum", k).alias("_kll")))
+    merged = (salted.groupBy("storeId", "request_date")
+              .agg(F.sum("_n").alias("records"), F.kll_merge_agg_double("_kll", k).alias("_kll")))
+    q = F.kll_sketch_get_quantile_double("_kll", F.array(F.lit(0.5), F.lit(0.9)))
+    return merged.select("storeId", "request_date", "records", q[0].alias("p50"), q[1].alias("p90"))
 
 
 def staged_balances(balance_feed: DataFrame, null_ids_as_empty: bool = False) -> DataFrame:
