@@ -1,14 +1,19 @@
 """Stock balances: the staged balance table and the stock reports.
 
 ``balance_feed`` is the largest table. Every report here follows one plan
-shape: prune to the needed columns and apply record-level filters at the
-scan, join the small dimensions (broadcast only under Spark's size
-threshold), drop repeated landings on ``(fetch_id, position)`` with a
-map-side partial de-duplication (copies are equal in every column, so a
-hash ``distinct`` over the projected columns, record keys included, drops
-them), then aggregate with partial (map-side)
-aggregation before the shuffle. A store holding a large share of the rows
-is therefore reduced per map task and never collected into one task.
+shape:
+
+1. prune to the needed columns and apply record-level filters at the scan;
+2. join the small dimensions (broadcast only under Spark's size threshold);
+3. drop repeated landings with a hash ``distinct`` over the projected
+   columns, record keys included (copies are equal in every column), which
+   de-duplicates partially on the map side before the shuffle;
+4. aggregate with partial aggregation before the shuffle; sketches are
+   built per group and salt and then merged.
+
+A store or store-day holding a large share of the rows is thus reduced per
+map task and spread over reducers, never collected into one task. Reports
+can also read the staged table, already de-duplicated (:func:`from_staged`).
 """
 
 from __future__ import annotations
