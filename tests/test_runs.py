@@ -5,6 +5,8 @@ table."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 from larder.__main__ import main
 from larder.operators import loads
@@ -74,3 +76,18 @@ def test_command_line_job(spark, sf0001, scratch_dir):
     main(["job", "stock.stock_value_having", "--root", sf0001, "--out", f"{scratch_dir}/out"])
     rows = spark.read.parquet(f"{scratch_dir}/out").collect()
     assert [r.store_name for r in rows] == ["Lumora Central"]
+
+
+def test_daily_refresh_reports_failures_and_goes_on(spark, sf0001, scratch_dir):
+    # A landing folder holding only some of the tables: loads needing the
+    # missing ones fail, the others still load.
+    root = f"{scratch_dir}/landing"
+    os.makedirs(root)
+    for name in ("balance_feed", "corporate_items", "menu_products", "menu_groups", "menu_categories"):
+        shutil.copy(f"{sf0001}/{name}.parquet", f"{root}/{name}.parquet")
+    out = {r.table_name: r for r in runs.daily_refresh_run(spark, root, run_day=DAY,
+                                                           warehouse=f"{scratch_dir}/wh").collect()}
+    assert out["stock_balances"].status == "loaded"
+    assert out["products"].status == "loaded"
+    assert out["accounts"].status.startswith("failed")
+    assert out["cash_shifts"].status.startswith("failed")
