@@ -91,3 +91,12 @@ def test_daily_refresh_reports_failures_and_goes_on(spark, sf0001, scratch_dir):
     assert out["products"].status == "loaded"
     assert out["accounts"].status.startswith("failed")
     assert out["cash_shifts"].status.startswith("failed")
+
+
+def test_backfill_reports_missing_sources(spark, sf0001, scratch_dir):
+    root = f"{scratch_dir}/landing"
+    os.makedirs(root)
+    shutil.copy(f"{sf0001}/balance_feed.parquet", f"{root}/balance_feed.parquet")
+    out = {r.table_name: r for r in runs.backfill_run(spark, root, warehouse=f"{scratch_dir}/wh").collect()}
+    assert out["stock_balances"].status == "loaded"
+    assert out["delivery_daily"].status.startswith("failed")
