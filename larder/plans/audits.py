@@ -37,10 +37,12 @@ def duplicate_counts(table: str, df: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Landed rows, records, repeats and replayed keys of several landing tables, one row each."""
     return union_all([duplicate_counts(t, df) for t, df in tables.items()])
 
 
 def late_counts(table: str, df: DataFrame) -> DataFrame:
+    """Records per request day of one landing table, how many landed two or more days late, and the longest lag."""
     recs = df.select("fetch_id", "position", "request_date", "landed_at").distinct()
     late = F.col("landed_at") >= F.date_add("request_date", 2).cast("timestamp_ntz")
     return recs.groupBy("request_date").agg(
@@ -50,6 +52,7 @@ def late_counts(table: str, df: DataFrame) -> DataFrame:
 
 
 def late_landing(tables: dict[str, DataFrame]) -> DataFrame:
+    """Late-landing counts of several landing tables, one row per table and request day."""
     return union_all([late_counts(t, df) for t, df in tables.items()])
 
 
@@ -74,19 +77,23 @@ LATE = ("balance_feed", "store_docs", "till_sessions", "attendance_feed")
 
 
 def duplicate_record_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated-landing audit of the six landing tables."""
     return duplicate_audit({t: read_table(spark, root, t) for t in LANDED})
 
 
 def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late-landing report of the four daily landing tables."""
     return late_landing({t: read_table(spark, root, t) for t in LATE})
 
 
 def load_constraints_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Key, reference and length checks of the catalogue and organisation tables."""
     return constraints_audit(read_table(spark, root, "corporate_items"), read_table(spark, root, "menu_products"),
                              read_table(spark, root, "menu_groups"), read_table(spark, root, "menu_categories"))
 
 
 def payload_triage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed response that cannot load, with the reason."""
     return payload_triage(read_table(spark, root, "feed_responses"))
 
 

@@ -74,6 +74,7 @@ def courier_rejects(responses: DataFrame) -> DataFrame:
 
 
 def courier_rows(responses: DataFrame, start=None, end=None) -> DataFrame:
+    """Courier metric rows of each request day's latest good courier report; bad measures reject the row."""
     m = _courier_metrics(responses, start, end)
     return m.where(~_any_bad(COURIER_MEASURES)).select(
         stable_id("request_date", "rec_pos", "m_pos").alias("id"), "courier", "metricType",
@@ -157,6 +158,7 @@ REGION_MEASURES = ("averageDeliveryTime", "deliveredOrdersPercent", "maxOrderCou
 
 
 def delivery_regions(responses: DataFrame) -> DataFrame:
+    """Delivery measures per region from the latest good region report; bad measures reject the row."""
     r = records_of(responses, "delivery_regions", ["rows", "row"], text_fields("region", *REGION_MEASURES))
     return r.where(~_any_bad(REGION_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), *[blank_as_zero(c).alias(c) for c in REGION_MEASURES],
@@ -167,6 +169,7 @@ CYCLE_MEASURES = ("pizzaTime", "cuttingTime", "onShelfTime", "inRestaurantTime",
 
 
 def order_cycle(responses: DataFrame) -> DataFrame:
+    """Order-cycle stage durations per metric type from the latest good report; bad numbers reject the row."""
     r = records_of(responses, "order_cycle", ["rows", "row"], text_fields("metricType", *CYCLE_MEASURES))
     return r.where(~_any_bad(CYCLE_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), default_text("metricType", "").alias("metricType"),
@@ -189,26 +192,32 @@ def _r(spark, root):
 
 
 def feed_delivery_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated delivery table after upserting every landed report on date."""
     return delivery_daily(_r(spark, root))
 
 
 def backfill_delivery_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated delivery table rebuilt from all landed reports."""
     return delivery_daily(_r(spark, root))
 
 
 def feed_courier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Courier metrics after loading every landed request day."""
     return courier_rows(_r(spark, root))
 
 
 def backfill_courier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Courier metrics history rebuilt from all landed daily reports."""
     return courier_rows(_r(spark, root))
 
 
 def courier_performance_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Couriers ranked by order-weighted average delivery time."""
     return courier_ranking(_r(spark, root))
 
 
 def feed_delivery_half_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Half-hourly delivery measures after loading every landed request day."""
     return half_hour_rows(_r(spark, root))
 
 
@@ -219,24 +228,30 @@ def backfill_delivery_half_hour(spark: SparkSession, root: str, run_day=None) ->
 
 
 def delivery_half_hour_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Average orders per weekday, half-hour slot and delivery type."""
     return half_hour_peaks(_r(spark, root))
 
 
 def feed_delivery_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    """Guest loyalty metrics after loading both metric types for every landed request day."""
     return loyalty_rows(_r(spark, root))
 
 
 def backfill_delivery_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    """Guest loyalty history rebuilt from all landed reports."""
     return loyalty_rows(_r(spark, root))
 
 
 def feed_delivery_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery measures per region from the latest good report."""
     return delivery_regions(_r(spark, root))
 
 
 def feed_order_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Order-cycle stage durations per metric type from the latest good report."""
     return order_cycle(_r(spark, root))
 
 
 def src_xml_dynamic_row(spark: SparkSession, root: str) -> DataFrame:
+    """Every consolidated delivery report record as a tag-to-text map, unknown tags included."""
     return report_fields(_r(spark, root))

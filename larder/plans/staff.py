@@ -33,6 +33,7 @@ def first_attendances(attendance_feed: DataFrame, start=None, end=None) -> DataF
 
 
 def clean_attendances(rows: DataFrame) -> DataFrame:
+    """Typed attendance rows: ISO times, pay fields lifted from the optional details, ids lower-cased."""
     pd = F.col("paymentDetails")
     return rows.select(
         uuid_key("id").alias("id"), uuid_key("employeeId").alias("employeeId"), uuid_key("roleId").alias("roleId"),
@@ -47,6 +48,7 @@ def clean_attendances(rows: DataFrame) -> DataFrame:
 
 
 def attendances(attendance_feed: DataFrame, start=None, end=None) -> DataFrame:
+    """Each attendance id's first record, typed."""
     return clean_attendances(first_attendances(attendance_feed, start, end))
 
 
@@ -72,6 +74,7 @@ def labor_cost_daily(attendance_feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- XML staff feeds
 
 def employee_availability(responses: DataFrame) -> DataFrame:
+    """Availability intervals from the latest good list; rows without an employee id are dropped."""
     r = records_of(responses, "employee_availability", ["availability"],
                    text_fields("employeeId", "dateFrom", "dateTo"))
     return (r.where(non_empty("employeeId"))
@@ -80,6 +83,7 @@ def employee_availability(responses: DataFrame) -> DataFrame:
 
 
 def employee_roles(responses: DataFrame) -> DataFrame:
+    """Roles with hourly rate and salary (missing as 0); a repeated id keeps its last element."""
     r = records_of(responses, "employee_roles", ["role"],
                    text_fields("id", "code", "name", "paymentPerHour", "steadySalary", "scheduleType", "deleted"))
     r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
@@ -90,6 +94,7 @@ def employee_roles(responses: DataFrame) -> DataFrame:
 
 
 def salary_rows(responses: DataFrame) -> DataFrame:
+    """Salary rows from the latest good list, with a repeatable id; bad payments reject the row."""
     r = records_of(responses, "employee_salaries", ["salary"], text_fields("employeeId", "dateFrom", "payment"))
     return r.where(~bad_number("payment")).select(
         stable_id("response_id", "rec_pos").alias("id"), uuid_key("employeeId").alias("employeeId"),
@@ -97,6 +102,7 @@ def salary_rows(responses: DataFrame) -> DataFrame:
 
 
 def employee_salaries(responses: DataFrame) -> DataFrame:
+    """Salaries by effective date from the latest good list."""
     return salary_rows(responses)
 
 
@@ -115,6 +121,7 @@ SHIFT_FIELDS = ("id", "employeeId", "roleId", "dateFrom", "dateTo", "scheduleTyp
 
 
 def employee_shifts(responses: DataFrame) -> DataFrame:
+    """Scheduled shifts from the latest good list; a repeated id keeps its last element."""
     r = records_of(responses, "employee_shifts", ["schedule"], text_fields(*SHIFT_FIELDS))
     r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
     r = r.where(~bad_number("nonPaidMinutes"))
@@ -133,6 +140,7 @@ FLAGS = ("deleted", "supplier", "employee", "client", "representsStore")
 
 
 def employees(responses: DataFrame) -> DataFrame:
+    """Staff records with flags and first values of repeated tags; a repeated id keeps its last element."""
     r = records_of(responses, "employees", ["employee"], text_fields(*EMPLOYEE_TEXT, arrays=EMPLOYEE_LISTS))
     r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
     return r.select(
@@ -162,6 +170,7 @@ def suppliers(responses: DataFrame) -> DataFrame:
 
 
 def schedule_types(responses: DataFrame) -> DataFrame:
+    """Shift templates with start time and whole-minute length; a repeated id keeps its last element."""
     r = records_of(responses, "schedule_types", ["scheduleType"],
                    text_fields("id", "code", "name", "startTime", "lengthMinutes", "comment", "overtime", "deleted"))
     r = last_per_key(r.withColumn("_key", uuid_key("id")), "_key")
@@ -171,6 +180,7 @@ def schedule_types(responses: DataFrame) -> DataFrame:
 
 
 def attendance_types(responses: DataFrame) -> DataFrame:
+    """Attendance codes with names and the deleted flag; a repeated code keeps its last element."""
     r = records_of(responses, "attendance_types", ["attendanceType"], text_fields("code", "name", "deleted"))
     r = last_per_key(r, "code")
     return r.select("code", "name", flag("deleted").alias("deleted"))
@@ -203,50 +213,62 @@ def feed_attendances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_attendances(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """The attendance table rebuilt over request days in [start, end] (default: all)."""
     return attendances(read_table(spark, root, "attendance_feed"), start, end)
 
 
 def attendance_labor_cost_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Paid minutes and pay per department and work day."""
     return labor_cost_daily(read_table(spark, root, "attendance_feed"))
 
 
 def attendance_vs_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled against attended minutes per employee and day."""
     return attendance_vs_schedule(_r(spark, root), read_table(spark, root, "attendance_feed"))
 
 
 def feed_employee_availability(spark: SparkSession, root: str) -> DataFrame:
+    """The employee availability table."""
     return employee_availability(_r(spark, root))
 
 
 def feed_employee_roles(spark: SparkSession, root: str) -> DataFrame:
+    """The employee roles table."""
     return employee_roles(_r(spark, root))
 
 
 def feed_employee_salaries(spark: SparkSession, root: str) -> DataFrame:
+    """The employee salaries table."""
     return employee_salaries(_r(spark, root))
 
 
 def employee_current_salary(spark: SparkSession, root: str, as_of="2024-03-31") -> DataFrame:
+    """Each employee's salary in force on ``as_of``."""
     return current_salary(_r(spark, root), as_of)
 
 
 def feed_employee_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The employee shifts table."""
     return employee_shifts(_r(spark, root))
 
 
 def feed_employees(spark: SparkSession, root: str) -> DataFrame:
+    """The employees table."""
     return employees(_r(spark, root))
 
 
 def feed_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """The suppliers table."""
     return suppliers(_r(spark, root))
 
 
 def feed_schedule_types(spark: SparkSession, root: str) -> DataFrame:
+    """The schedule types table."""
     return schedule_types(_r(spark, root))
 
 
 def feed_attendance_types(spark: SparkSession, root: str) -> DataFrame:
+    """The attendance types table."""
     return attendance_types(_r(spark, root))
 
 

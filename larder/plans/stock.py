@@ -238,45 +238,54 @@ def _t(spark, root, name):
 
 
 def stock_value_by_store(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Stock quantity and value in millions per store name (flagship report)."""
     return value_by_store(_t(spark, root, "balance_feed"), _t(spark, root, "corporate_items"),
                           _t(spark, root, "menu_products"), day)
 
 
 def stock_value_having(spark: SparkSession, root: str, store_name: str = "Lumora Central", day=None) -> DataFrame:
+    """The store value row of one store name."""
     return value_having(_t(spark, root, "balance_feed"), _t(spark, root, "corporate_items"),
                         _t(spark, root, "menu_products"), store_name, day)
 
 
 def stock_value_by_store_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stock quantity and value in millions per store name."""
     return value_by_store_day(_t(spark, root, "balance_feed"), _t(spark, root, "corporate_items"),
                               _t(spark, root, "menu_products"))
 
 
 def stock_value_by_category_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stock quantity and value in millions per product category name."""
     return value_by_category_day(_t(spark, root, "balance_feed"), _t(spark, root, "corporate_items"),
                                  _t(spark, root, "menu_products"), _t(spark, root, "menu_categories"))
 
 
 def stock_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock balance record with product, group, category and store names."""
     return enriched(_t(spark, root, "balance_feed"), _t(spark, root, "menu_products"),
                     _t(spark, root, "menu_groups"), _t(spark, root, "menu_categories"),
                     _t(spark, root, "corporate_items"))
 
 
 def stock_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
+    """Daily position per store and product and its change since the previous snapshot."""
     return day_over_day_change(_t(spark, root, "balance_feed"))
 
 
 def low_stock_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Products at or below zero stock on each store's latest snapshot day."""
     return low_stock(_t(spark, root, "balance_feed"), _t(spark, root, "corporate_items"),
                      _t(spark, root, "menu_products"))
 
 
 def distinct_products_per_store_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Records and approximate distinct products per store and snapshot day."""
     return distinct_products_approx(_t(spark, root, "balance_feed"))
 
 
 def stock_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of record value per store and day."""
     return value_quantiles(_t(spark, root, "balance_feed"))
 
 
@@ -327,6 +336,7 @@ def flow_reconciliation(balance_feed: DataFrame, store_lines: DataFrame) -> Data
 
 
 def stock_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stock value change against net document value per store and snapshot day."""
     return flow_reconciliation(_t(spark, root, "balance_feed"), store_operations(_t(spark, root, "store_docs")))
 
 

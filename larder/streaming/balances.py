@@ -25,11 +25,13 @@ COLUMNS = ["productId", "storeId", "amount", "sum", "timestamp"]
 
 
 def balance_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The landed balance records under ``root`` as a file stream."""
     return (spark.readStream.schema(LANDING_SCHEMAS["balance_feed"])
             .parquet(f"{root.rstrip('/')}/balance_feed*"))
 
 
 def merge_balances(batch: DataFrame, table: str) -> None:
+    """Append the unseen records of one micro-batch to the staged balance table."""
     spark = batch.sparkSession
     recs = (batch.select("fetch_id", "position", uuid_key("product").alias("productId"),
                          uuid_key("store").alias("storeId"), "amount", "sum", F.col("request_date").alias("timestamp"))
@@ -44,6 +46,7 @@ def merge_balances(batch: DataFrame, table: str) -> None:
 
 
 def ingest_balances(spark: SparkSession, root: str, table: str, checkpoint: str) -> None:
+    """Ingest every landed balance record not yet ingested, then stop."""
     q = (balance_stream(spark, root).writeStream
          .foreachBatch(lambda df, _epoch: merge_balances(df, table))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
