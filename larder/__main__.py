@@ -24,6 +24,7 @@ def _job(spec: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the chosen entry point."""
     parser = argparse.ArgumentParser(prog="python -m larder", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     sub = parser.add_subparsers(dest="command", required=True)

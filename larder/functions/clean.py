@@ -44,6 +44,7 @@ def is_blank(c) -> Column:
 
 
 def is_number_text(c) -> Column:
+    """True for text shaped like a number (see NUMBER_TEXT)."""
     return _c(c).rlike(NUMBER_TEXT)
 
 
@@ -78,6 +79,7 @@ def plain_decimal(c, dtype: str = "double") -> Column:
 
 
 def bad_plain_decimal(c) -> Column:
+    """True for text that is neither missing, empty, nor a plain decimal."""
     c = _c(c)
     return ~is_blank(c) & ~c.rlike(PLAIN_DECIMAL)
 

@@ -42,6 +42,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table folder exists (any Hadoop file system)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -61,6 +62,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table read with its declared schema; an absent table reads as empty."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return conform(spark.read.schema(schema).parquet(path), schema)

@@ -105,7 +105,9 @@ class Landing:
         self.root = root
 
     def table(self, name: str) -> DataFrame:
+        """The landed table ``name`` of this folder, with its declared schema."""
         return read_table(self.spark, self.root, name)
 
     def records(self, name: str) -> DataFrame:
+        """The landed table ``name`` with repeated landings dropped."""
         return records(self.table(name), name)

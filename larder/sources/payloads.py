@@ -41,10 +41,12 @@ RESPONSE_ORDER = ("fetched_at", "response_id")
 
 
 def of_feed(responses: DataFrame, feed: str) -> DataFrame:
+    """The responses of one feed."""
     return responses.where(F.col("feed") == feed)
 
 
 def feed_format(feed: Column) -> Column:
+    """'json_array', 'json_object' or 'xml': the body format a feed must have."""
     return (F.when(feed.isin(*JSON_ARRAY_FEEDS), F.lit("json_array"))
             .when(feed.isin(*JSON_OBJECT_FEEDS), F.lit("json_object"))
             .otherwise(F.lit("xml")))
@@ -71,6 +73,7 @@ def xml_single_root(body: Column) -> Column:
 
 
 def xml_well_formed(body: Column) -> Column:
+    """One complete, well-formed XML document: no corrupt record and a single root."""
     probe = F.from_xml(body, T.StructType([T.StructField(CORRUPT, T.StringType())]), XML_OPTIONS)
     return probe.getField(CORRUPT).isNull() & xml_single_root(body)
 
