@@ -100,7 +100,7 @@ def value_by_store_day(balance_feed: DataFrame, corporate_items: DataFrame, menu
 
 
 def value_by_category_day(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
-                          menu_categories: DataFrame) -> DataFrame:
+                          menu_categories: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Daily stock quantity and value in millions per product category name,
     over the same records as the store value report (sum > 0, a known store
     and product). Products without a known category form the NULL group."""
@@ -109,18 +109,20 @@ def value_by_category_day(balance_feed: DataFrame, corporate_items: DataFrame, m
     cats = (menu_categories.select(uuid_key("id").alias("_cat"), F.col("name").alias("category_name"))
             .dropDuplicates(["_cat"]))
     dims = prods.join(cats, "_cat", "left").drop("_cat")
-    recs = qualified_balances(balance_feed, corporate_items, menu_products, by_day=True, keep_product=True)
+    recs = qualified_balances(balance_feed, corporate_items, menu_products, by_day=True, keep_product=True,
+                              deduplicated=deduplicated)
     return (recs.join(dims, "product_key", "left")
             .groupBy("request_date", "category_name")
             .agg(F.sum("amount").alias("total_amount"), (F.sum("sum") / 1_000_000).alias("sum_x")))
 
 
 def enriched(balance_feed: DataFrame, menu_products: DataFrame, menu_groups: DataFrame,
-             menu_categories: DataFrame, corporate_items: DataFrame) -> DataFrame:
+             menu_categories: DataFrame, corporate_items: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Every distinct balance record with product, group, category and
     store names attached by left joins; unmatched names are NULL."""
     b = balance_feed.select(*RECORD, uuid_key("product").alias("productId"),
-                            uuid_key("store").alias("storeId"), "amount", "sum").distinct()
+                            uuid_key("store").alias("storeId"), "amount", "sum")
+    b = b if deduplicated else b.distinct()
     prods = menu_products.select(uuid_key("id").alias("productId"), F.col("name").alias("product_name"),
                                  uuid_key("parent").alias("_group"), uuid_key("category").alias("_cat"))
     prods = prods.dropDuplicates(["productId"])
@@ -135,17 +137,17 @@ def enriched(balance_feed: DataFrame, menu_products: DataFrame, menu_groups: Dat
                     "amount", "sum"))
 
 
-def _pair_records(balance_feed: DataFrame) -> DataFrame:
-    return (balance_feed.where(F.col("product").isNotNull() & F.col("store").isNotNull())
+def _pair_records(balance_feed: DataFrame, deduplicated: bool = False) -> DataFrame:
+    recs = (balance_feed.where(F.col("product").isNotNull() & F.col("store").isNotNull())
             .select(*RECORD, "request_date", uuid_key("store").alias("storeId"),
-                    uuid_key("product").alias("productId"), "amount", "sum")
-            .distinct())
+                    uuid_key("product").alias("productId"), "amount", "sum"))
+    return recs if deduplicated else recs.distinct()
 
 
-def day_over_day_change(balance_feed: DataFrame) -> DataFrame:
+def day_over_day_change(balance_feed: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Daily position per store and product, and its change since the
     previous snapshot day holding that pair."""
-    daily = (_pair_records(balance_feed).groupBy("storeId", "productId", "request_date")
+    daily = (_pair_records(balance_feed, deduplicated).groupBy("storeId", "productId", "request_date")
              .agg(F.sum("amount").alias("amount"), F.sum("sum").alias("sum")))
     w = Window.partitionBy("storeId", "productId").orderBy("request_date")
     prev_date = F.lag("request_date").over(w)
@@ -156,11 +158,12 @@ def day_over_day_change(balance_feed: DataFrame) -> DataFrame:
         (F.col("sum") - F.lag("sum").over(w)).alias("sum_change"))
 
 
-def low_stock(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame) -> DataFrame:
+def low_stock(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
+              deduplicated: bool = False) -> DataFrame:
     """Products at or below zero stock per store on the store's latest
     snapshot day. Records are first totalled per store, product and day
     (partial aggregation), so the latest-day join only sees those totals."""
-    daily = (_pair_records(balance_feed).groupBy("storeId", "productId", "request_date")
+    daily = (_pair_records(balance_feed, deduplicated).groupBy("storeId", "productId", "request_date")
              .agg(F.sum("amount").alias("amount")))
     latest_day = daily.groupBy("storeId").agg(F.max("request_date").alias("request_date"))
     totals = daily.join(latest_day, ["storeId", "request_date"], "left_semi").where(F.col("amount") <= 0)
@@ -182,7 +185,7 @@ def _salt() -> F.Column:
     return F.pmod(F.xxhash64("fetch_id", "position"), F.lit(SALTS))
 
 
-def distinct_products_approx(balance_feed: DataFrame, lg_k: int = 14) -> DataFrame:
+def distinct_products_approx(balance_feed: DataFrame, lg_k: int = 14, deduplicated: bool = False) -> DataFrame:
     """Exact record count and approximate distinct products per store and
     snapshot day.
 
@@ -191,7 +194,7 @@ def distinct_products_approx(balance_feed: DataFrame, lg_k: int = 14) -> DataFra
     store-days are spread over ``SALTS`` reducers, and each level aggregates
     partially before its shuffle.
     """
-    salted = (_pair_records(balance_feed).groupBy("storeId", "request_date", _salt().alias("_salt"))
+    salted = (_pair_records(balance_feed, deduplicated).groupBy("storeId", "request_date", _salt().alias("_salt"))
               .agg(F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("productId", lg_k).alias("_hll")))
     return (salted.groupBy("storeId", "request_date")
             .agg(F.sum("_n").alias("records"), F.hll_union_agg("_hll").alias("_hll"))

@@ -124,7 +124,16 @@ def test_reports_from_staged_table_match_landing(spark, scratch_dir, sf001):
     path = f"{scratch_dir}/stock_balances"
     loads.replace_dates(staged, path, staged.schema, "timestamp")
     stored = stock.from_staged(loads.read_staged(spark, path, staged.schema))
-    for report in (stock.value_by_store, stock.value_by_store_day):
-        got = report(stored, items, products, deduplicated=True)
-        assert_same(got, [tuple(r) for r in report(landed, items, products).collect()])
+    groups, cats = read_table(spark, sf001, "menu_groups"), read_table(spark, sf001, "menu_categories")
+    reports = [
+        lambda b, **kw: stock.value_by_store(b, items, products, **kw),
+        lambda b, **kw: stock.value_by_store_day(b, items, products, **kw),
+        lambda b, **kw: stock.value_by_category_day(b, items, products, cats, **kw),
+        lambda b, **kw: stock.enriched(b, products, groups, cats, items, **kw),
+        lambda b, **kw: stock.day_over_day_change(b, **kw),
+        lambda b, **kw: stock.low_stock(b, items, products, **kw),
+    ]
+    for report in reports:
+        got = report(stored, deduplicated=True)
+        assert_same(got, [tuple(r) for r in report(landed).collect()])
         assert "Exchange hashpartitioning(fetch_id" not in got._jdf.queryExecution().executedPlan().toString()
