@@ -145,7 +145,8 @@ def repeated_spans(docs: DataFrame, unit: str, width: int, kmer: int, resolve: C
     list of (start, end) in units; documents without any are absent.
     """
     found = repeated_paths(docs, unit, width, kmer)
-    whole = found.groupBy("path").agg(F.count("*").alias("times")).filter("times > 1").select("path")
+    # Staged, so that both sides of the join are shuffled by path and Spark can split a path that very many documents share.
+    whole = staged(found.groupBy("path").agg(F.count("*").alias("times")).filter("times > 1").select("path"))
     whole = found.select("doc_id", "row_key", "lo", "n", "path").join(whole, "path").select("doc_id", "row_key", "lo", "n")
     branching = found.filter("content is not null").groupBy("anchor", "path", "content").agg(
         F.count("*").alias("times"), F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.min("lo").alias("lo"), F.min("n").alias("n"))
