@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take out lines that many documents share. Documents of which nothing is left but white space go, unless they came so."""
-    kept = line_dedup.drop_shared_lines(docs).filter("n_dropped = 0 or trim(kept_text) <> ''")
+    """Take out lines that many documents share. Every document stays, even if nothing of it is left."""
+    kept = line_dedup.drop_shared_lines(docs)
     length = F.length("kept_text").cast("long")
     return kept.select(*(F.col("kept_text").alias(c) if c == "text" else length.alias(c) if c == "n_chars" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
