@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.spans import slices, text_bytes, word_units
+
 #: Words of half a passage. Passages overlap by half.
 STEP = 24
 #: Items compared in one scan of the corpus; larger benchmarks take several.
@@ -26,24 +28,66 @@ ITEMS = 2000
 RANK = 128
 
 
+#: Share of an item's weight that a passage must have in the item's direction.
+FAR_ENOUGH = 0.4
+#: Letters and digits in lower case, and a space for every other ASCII character.
+PLAIN = np.array([x + 32 if 65 <= x <= 90 else x if x > 127 or 48 <= x <= 57 or 97 <= x <= 122 else 32 for x in range(256)], np.uint8)
+
+
 @dataclass
 class Terms:
-    """The words of some items, numbered, with their inverse document frequency."""
+    """The words of some items, numbered, with their inverse document frequency. ``keys`` are their hashes in order."""
 
     number: dict[bytes, int]
+    keys: np.ndarray
+    order: np.ndarray
     weight: np.ndarray
 
-    def passages(self, words: list[bytes], vectors: np.ndarray) -> np.ndarray:
-        """The sum of the weighted term vectors of each half-overlapping passage of a text."""
-        number = self.number
-        found = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
-        at = np.flatnonzero(found >= 0)
-        halves = np.zeros((-(-len(words) // STEP), vectors.shape[1]), np.float32)
-        if len(at):
-            half = at // STEP
+    @classmethod
+    def of(cls, words: list[bytes]) -> Terms:
+        keys, _ = _hashes(pa.array([w.decode() for w in words], pa.string()))
+        order = np.argsort(keys)
+        return cls({w: k for k, w in enumerate(words)}, keys[order], order, np.ones(len(words)))
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbered words of some texts: their places, their numbers, and the boundaries of the texts in words."""
+        hashes, bounds = _hashes(texts)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        places = np.flatnonzero(self.keys[at] == hashes)
+        return places, self.order[at[places]], bounds
+
+    def passages(self, texts: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Unit vectors and lengths of the half-overlapping passages of some texts, with the text and first word of each."""
+        places, numbers, bounds = self.find(texts)
+        n = -(-np.diff(bounds) // STEP)
+        ends = np.cumsum(n)
+        # Words that most documents hold weigh next to nothing.
+        telling = self.weight[numbers] >= 0.15 * self.weight.max()
+        places, numbers = places[telling], numbers[telling]
+        row = np.searchsorted(bounds, places, "right") - 1
+        half = (ends - n)[row] + (places - bounds[row]) // STEP
+        halves = np.zeros((int(n.sum()), vectors.shape[1]), np.float32)
+        if len(half):
             first = np.flatnonzero(np.diff(half, prepend=-1))
-            halves[half[first]] = np.add.reduceat(vectors[found[at]], first, axis=0)
-        return halves[:-1] + halves[1:] if len(halves) > 1 else halves
+            for a in range(0, len(first), 1 << 12):
+                b = first[a + (1 << 12)] if a + (1 << 12) < len(first) else len(half)
+                halves[half[first[a:a + (1 << 12)]]] = np.add.reduceat(vectors[numbers[first[a]:b]], first[a:a + (1 << 12)] - first[a], axis=0)
+        text_of = np.repeat(np.arange(len(n)), n)
+        last = np.zeros(len(halves), bool)
+        last[ends[n > 0] - 1] = True
+        both = halves.copy()
+        both[:-1] += np.where(last[:-1, None], 0, halves[1:])
+        keep = ~last | (n[text_of] == 1)
+        start = (np.arange(len(halves)) - (ends - n)[text_of]) * STEP
+        both = both[keep]
+        norm = np.linalg.norm(both, axis=1)
+        return both / np.maximum(norm, 1e-9)[:, None], norm, text_of[keep], start[keep]
+
+
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    raw, bounds = text_bytes(texts)
+    units = word_units(PLAIN[raw], bounds)
+    return units.values, units.bounds
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -109,22 +153,23 @@ def latent_space(passages: DataFrame, terms: Terms, rank: int = RANK, rounds: in
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
-def _document_counts(docs: DataFrame, number: dict[bytes, int]) -> tuple[int, np.ndarray]:
+def _document_counts(docs: DataFrame, terms: Terms) -> tuple[int, np.ndarray]:
     """How many documents there are, and how many hold each numbered word."""
+    n = len(terms.keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = np.zeros(len(number) + 1, np.int64), 0
+        seen = np.zeros(n + 1, np.int64)
         for batch in batches:
-            rows += batch.num_rows
-            for text in batch.column(0).to_pylist():
-                at = [k for w in set(words_of(text)) if (k := number.get(w)) is not None]
-                seen[at] += 1
-        seen[-1] = rows
+            for part in slices(batch, 0):
+                places, numbers, bounds = terms.find(part.column(0))
+                row = np.searchsorted(bounds, places, "right") - 1
+                seen += np.bincount(np.unique(row * n + numbers) % n, minlength=n + 1)
+                seen[-1] += part.num_rows
         at = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(at), pa.array(seen[at])], ["term", "docs"])
 
     rows = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).collect()
-    out = np.zeros(len(number) + 1, np.int64)
+    out = np.zeros(n + 1, np.int64)
     for row in rows:
         out[row["term"]] = row["docs"]
     return int(out[-1]), out[:-1]
@@ -156,50 +201,47 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike:
 
 
 def _scan(docs: DataFrame, own: DataFrame, items: list, near: float, alike: float, with_answer: float, schema: str) -> DataFrame:
-    number = {w: k for k, w in enumerate(sorted({w for _, words, _ in items for w in words}))}
-    n, holding = _document_counts(docs, number)
-    terms = Terms(number, np.log((n + 1) / (holding + 0.5)).clip(0.01))
+    terms = Terms.of(sorted({w for _, words, _ in items for w in words}))
+    n, holding = _document_counts(docs, terms)
+    terms.weight = np.log((n + 1) / (holding + 0.5)).clip(0.01)
     vectors = (latent_space(own, terms) * terms.weight[:, None]).astype(np.float32)
     # Long items are compared by each of their passages.
-    parts = [terms.passages(words, vectors) for _, words, _ in items]
-    shared = docs.sparkSession.sparkContext.broadcast((terms, vectors, items, np.repeat(np.arange(len(items)), [len(p) for p in parts]), _unit(np.vstack(parts))))
+    targets, target_norm, item_of, _ = terms.passages(pa.array([b" ".join(words).decode() for _, words, _ in items]), vectors)
+    shared = docs.sparkSession.sparkContext.broadcast((terms, vectors, items, item_of, targets, target_norm))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, vectors, items, item_of, targets = shared.value
+        terms, vectors, items, item_of, targets, target_norm = shared.value
         for batch in batches:
-            out = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = words_of(text)
-                if not words:
-                    continue
-                passages = _unit(terms.passages(words, vectors))
-                best: dict[int, tuple] = {}
-                for start in range(0, len(passages), 1024):
-                    cosine = passages[start:start + 1024] @ targets.T
-                    for row, column in zip(*np.nonzero(cosine >= near), strict=True):
-                        item, at = int(item_of[column]), (start + int(row)) * STEP
-                        id, wanted, answer = items[item]
-                        if item in best and best[item][3] == 1:
+            for part in slices(batch, 1, 1 << 20):
+                passages, norm, text_of, start = terms.passages(part.column(1), vectors)
+                best: dict[tuple[int, int], tuple] = {}
+                words: dict[int, list[bytes]] = {}
+                for a in range(0, len(passages), 4096):
+                    cosine = passages[a:a + 4096] @ targets.T
+                    # A passage of common words alone may point an item's way, but not far.
+                    close = (cosine >= near) & (cosine * norm[a:a + 4096, None] >= FAR_ENOUGH * target_norm)
+                    for row, column in zip(*(x.tolist() for x in np.nonzero(close)), strict=True):
+                        text, item = int(text_of[a + row]), int(item_of[column])
+                        if best.get((text, item), (0,) * 4)[3] == 1:
                             continue
-                        share, place = overlap(wanted, words, at, at + 2 * STEP)
+                        if text not in words:
+                            words[text] = words_of(part.column(1)[text].as_py())
+                        id, wanted, answer = items[item]
+                        share, place = overlap(wanted, words[text], int(start[a + row]), int(start[a + row]) + 2 * STEP)
                         if share < with_answer:
                             continue
-                        around = b" ".join(words[max(0, -place - 2):-place + len(wanted) * 5 // 4 + 3])
+                        around = b" ".join(words[text][max(0, -place - 2):-place + len(wanted) * 5 // 4 + 3])
                         has_answer = b" " + b" ".join(answer) + b" " in b" " + around + b" "
                         if share >= alike or has_answer:
-                            best[item] = max(best.get(item, (doc, id, 0.0, 0.0, False)), (doc, id, float(cosine[row, column]), share, has_answer), key=lambda x: x[3])
-                out += best.values()
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()), strict=True)],
-                                  ["doc_id", "item_id", "similarity", "overlap", "has_answer"])
+                            found = (part.column(0)[text].as_py(), id, float(cosine[row, column]), share, has_answer)
+                            best[text, item] = max(best.get((text, item), found), found, key=lambda x: x[3])
+                columns = list(zip(*best.values(), strict=True)) or [[]] * 5
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()), strict=True)],
+                                      ["doc_id", "item_id", "similarity", "overlap", "has_answer"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, schema)
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-
 def benchmark_decontamination(spark, root: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return find_leaks(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
