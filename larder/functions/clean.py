@@ -94,8 +94,7 @@ def nullable_int(c) -> Column:
 
 def decimal_half_up(c, precision: int, scale: int) -> Column:
     """Number text to ``decimal(precision, scale)`` rounded half up; bad -> NULL."""
-    exact = number(c, "decimal(38,12)")
-    return exact.try_cast(f"decimal({precision},{scale})")
+    return number(_c(c).cast("string"), f"decimal({precision},{scale})")
 
 
 def flag(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.clean import (bad_number, blank_as_zero, date_prefix, default_text, flag, iso_local,
+from larder.functions.clean import (bad_number, blank_as_zero, date_prefix, default_text, flag, is_blank, iso_local,
                                     nullable_int, number, strip, uuid_key)
 from larder.operators.dedup import first
 from larder.plans.xmlfeeds import last_per_key, non_empty, records_of, stable_id, text_fields
@@ -124,11 +124,12 @@ def employee_shifts(responses: DataFrame) -> DataFrame:
     """Scheduled shifts from the latest good list; a repeated id keeps its last element."""
     r = records_of(responses, "employee_shifts", ["schedule"], text_fields(*SHIFT_FIELDS))
     r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
-    r = r.where(~bad_number("nonPaidMinutes"))
+    minutes = F.when(F.col("nonPaidMinutes").rlike(r"^\s*[+-]?\d+\s*$"), F.trim("nonPaidMinutes").try_cast("int"))
+    r = r.where(is_blank("nonPaidMinutes") | minutes.isNotNull())
     return r.select(
         F.col("_key").alias("id"), uuid_key("employeeId").alias("employeeId"), uuid_key("roleId").alias("roleId"),
         iso_local("dateFrom").alias("dateFrom"), iso_local("dateTo").alias("dateTo"), "scheduleTypeCode",
-        "scheduleTypeId", F.coalesce(nullable_int("nonPaidMinutes"), F.lit(0)).alias("nonPaidMinutes"),
+        "scheduleTypeId", F.coalesce(minutes, F.lit(0)).alias("nonPaidMinutes"),
         uuid_key("departmentId").alias("departmentId"), "departmentName")
 
 

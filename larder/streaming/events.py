@@ -41,7 +41,7 @@ def event_stream(spark: SparkSession, root: str, from_revision: int | None = Non
 
 #: Version of the stream state layout, part of every state folder name, so a
 #: layout change starts fresh state instead of reading an older layout.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _state_dir(spark: SparkSession, name: str, root: str) -> str:
@@ -56,7 +56,7 @@ ATTRIBUTES_TABLE = "pos_event_attributes"
 def merge_events(batch: DataFrame, events_path: str, attributes_path: str) -> None:
     """Insert unseen events, then unseen attributes, of one micro-batch."""
     spark = batch.sparkSession
-    chosen = event_plans.latest_events(batch).persist()
+    chosen = event_plans.first_events(batch).persist()
     ev = event_plans.event_columns(chosen)
     loads.insert_absent(spark, ev, events_path, ev.schema, ["event_id"], ["event_id"])
     attrs = event_plans.attributes_of(chosen)
@@ -90,7 +90,7 @@ def merge_hourly(batch: DataFrame, seen_path: str, counts_path: str) -> None:
     """Record unseen events with their type and UTC hour, then recompute the
     counts of the hours this batch touched."""
     spark = batch.sparkSession
-    chosen = event_plans.latest_events(batch)
+    chosen = event_plans.first_events(batch)
     instant = iso_instant("date")
     seen = chosen.select("event_id", F.col("type").alias("event_type"), utc_hour(instant).alias("hour"),
                          F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int")).alias("day")
@@ -115,4 +115,4 @@ def stream_event_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
          .option("checkpointLocation", f"{state}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(counts_path).select("event_type", "hour", "events")
+    return spark.read.parquet(counts_path).select(F.col("hour").alias("hour_start"), "event_type", "events")
