@@ -159,7 +159,7 @@ REGION_MEASURES = ("averageDeliveryTime", "deliveredOrdersPercent", "maxOrderCou
 
 def delivery_regions(responses: DataFrame) -> DataFrame:
     """Delivery measures per region from the latest good region report; bad measures reject the row."""
-    r = records_of(responses, "delivery_regions", ["rows", "row"], text_fields("region", *REGION_MEASURES))
+    r = records_of(responses, "delivery_regions", "row", text_fields("region", *REGION_MEASURES))
     return r.where(~_any_bad(REGION_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), *[blank_as_zero(c).alias(c) for c in REGION_MEASURES],
         default_text("region", "").alias("region"))
@@ -170,7 +170,7 @@ CYCLE_MEASURES = ("pizzaTime", "cuttingTime", "onShelfTime", "inRestaurantTime",
 
 def order_cycle(responses: DataFrame) -> DataFrame:
     """Order-cycle stage durations per metric type from the latest good report; bad numbers reject the row."""
-    r = records_of(responses, "order_cycle", ["rows", "row"], text_fields("metricType", *CYCLE_MEASURES))
+    r = records_of(responses, "order_cycle", "row", text_fields("metricType", *CYCLE_MEASURES))
     return r.where(~_any_bad(CYCLE_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), default_text("metricType", "").alias("metricType"),
         *[blank_as_zero(c).alias(c) for c in CYCLE_MEASURES])

@@ -75,7 +75,7 @@ def labor_cost_daily(attendance_feed: DataFrame) -> DataFrame:
 
 def employee_availability(responses: DataFrame) -> DataFrame:
     """Availability intervals from the latest good list; rows without an employee id are dropped."""
-    r = records_of(responses, "employee_availability", ["availability"],
+    r = records_of(responses, "employee_availability", "availability",
                    text_fields("employeeId", "dateFrom", "dateTo"))
     return (r.where(non_empty("employeeId"))
             .select(uuid_key("employeeId").alias("employeeId"), iso_local("dateFrom").alias("dateFrom"),
@@ -84,7 +84,7 @@ def employee_availability(responses: DataFrame) -> DataFrame:
 
 def employee_roles(responses: DataFrame) -> DataFrame:
     """Roles with hourly rate and salary (missing as 0); a repeated id keeps its last element."""
-    r = records_of(responses, "employee_roles", ["role"],
+    r = records_of(responses, "employee_roles", "role",
                    text_fields("id", "code", "name", "paymentPerHour", "steadySalary", "scheduleType", "deleted"))
     r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
     r = r.where(~bad_number("paymentPerHour") & ~bad_number("steadySalary"))
@@ -95,7 +95,7 @@ def employee_roles(responses: DataFrame) -> DataFrame:
 
 def salary_rows(responses: DataFrame) -> DataFrame:
     """Salary rows from the latest good list, with a repeatable id; bad payments reject the row."""
-    r = records_of(responses, "employee_salaries", ["salary"], text_fields("employeeId", "dateFrom", "payment"))
+    r = records_of(responses, "employee_salaries", "salary", text_fields("employeeId", "dateFrom", "payment"))
     return r.where(~bad_number("payment")).select(
         stable_id("response_id", "rec_pos").alias("id"), uuid_key("employeeId").alias("employeeId"),
         date_prefix("dateFrom").alias("dateFrom"), blank_as_zero("payment").alias("payment"))
@@ -122,7 +122,7 @@ SHIFT_FIELDS = ("id", "employeeId", "roleId", "dateFrom", "dateTo", "scheduleTyp
 
 def employee_shifts(responses: DataFrame) -> DataFrame:
     """Scheduled shifts from the latest good list; a repeated id keeps its last element."""
-    r = records_of(responses, "employee_shifts", ["schedule"], text_fields(*SHIFT_FIELDS))
+    r = records_of(responses, "employee_shifts", "schedule", text_fields(*SHIFT_FIELDS))
     r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
     minutes = F.when(F.col("nonPaidMinutes").rlike(r"^\s*[+-]?\d+\s*$"), F.trim("nonPaidMinutes").try_cast("int"))
     r = r.where(is_blank("nonPaidMinutes") | minutes.isNotNull())
@@ -172,7 +172,7 @@ def suppliers(responses: DataFrame) -> DataFrame:
 
 def schedule_types(responses: DataFrame) -> DataFrame:
     """Shift templates with start time and whole-minute length; a repeated id keeps its last element."""
-    r = records_of(responses, "schedule_types", ["scheduleType"],
+    r = records_of(responses, "schedule_types", "scheduleType",
                    text_fields("id", "code", "name", "startTime", "lengthMinutes", "comment", "overtime", "deleted"))
     r = last_per_key(r.withColumn("_key", uuid_key("id")), "_key")
     return r.select(F.col("_key").alias("id"), "code", "name", "startTime",
@@ -182,7 +182,7 @@ def schedule_types(responses: DataFrame) -> DataFrame:
 
 def attendance_types(responses: DataFrame) -> DataFrame:
     """Attendance codes with names and the deleted flag; a repeated code keeps its last element."""
-    r = records_of(responses, "attendance_types", ["attendanceType"], text_fields("code", "name", "deleted"))
+    r = records_of(responses, "attendance_types", "attendanceType", text_fields("code", "name", "deleted"))
     r = last_per_key(r, "code")
     return r.select("code", "name", flag("deleted").alias("deleted"))
 

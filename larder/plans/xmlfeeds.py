@@ -29,7 +29,7 @@ def text_fields(*names: str, arrays: Sequence[str] = (), nested: dict | None = N
     return T.StructType(fields)
 
 
-def records_of(responses: DataFrame, feed: str, record_path: Sequence[str], record: T.StructType,
+def records_of(responses: DataFrame, feed: str, record_path: str | Sequence[str], record: T.StructType,
                scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """``(response_id, request_date, *carry, rec_pos, rec.*)`` for the
     latest good XML response per ``scope`` of ``feed``."""

@@ -56,37 +56,35 @@ def _first_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^\s*(\S)", 1)
 
 
-# Prolog before the root element: XML declaration, comments, doctype.
-_PROLOG = r"^\s*(?:<\?[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?"
-_ROOT = _PROLOG + r"<([A-Za-z_][\w.:\-]*)"
-
-
-def xml_single_root(body: Column) -> Column:
-    """The body is one element: it ends with its root's closing tag, or the
-    root closes itself and nothing follows. ``from_xml`` stops reading after
-    the first element, so text or elements after it would pass unnoticed."""
-    root = F.regexp_extract(body, _ROOT, 1)
-    trimmed = F.regexp_replace(body, r"\s+$", "")
-    closes = F.endswith(trimmed, F.concat(F.lit("</"), root, F.lit(">")))
-    self_closed = body.rlike(_PROLOG + r"<[A-Za-z_][\w.:\-]*(?:\s[^<>]*)?/>\s*$")
-    return (root != "") & (closes | self_closed)
+def _inside(body: Column) -> Column:
+    """The body as the content of an element ``all``: its XML declaration and document type go."""
+    body = F.regexp_replace(body, r"^\s*<\?xml[^>]*\?>", "")
+    body = F.regexp_replace(body, r"^((?:\s|<!--[\s\S]*?-->)*+)<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>", "$1")
+    return F.concat(F.lit("<all>"), body, F.lit("</all>"))
 
 
 def xml_well_formed(body: Column) -> Column:
-    """One complete, well-formed XML document: no corrupt record and a single root."""
-    probe = F.from_xml(body, T.StructType([T.StructField(CORRUPT, T.StringType())]), XML_OPTIONS)
-    return probe.getField(CORRUPT).isNull() & xml_single_root(body)
+    """One complete, well-formed XML document: a single root element, with at
+    most comments and white space beside it. ``from_xml`` stops reading after
+    the first element, so the body is read as the content of another one."""
+    content = F.from_xml(_inside(body), f"xs_any array<string>, _VALUE string, {CORRUPT} string", XML_OPTIONS)
+    return F.coalesce(F.transform(F.array(content), lambda c: c.getField(CORRUPT).isNull() & c.getField("_VALUE").isNull()
+                                  & (F.size(c.getField("xs_any")) == 1))[0], F.lit(False))
 
 
 def json_well_formed(body: Column) -> Column:
-    """One complete JSON document. ``try_parse_json`` stops after the first
-    value, so an array or object must also end with its own closing
-    bracket (text after it makes the body malformed)."""
-    first = _first_char(body)
-    last = F.regexp_extract(body, r"(\S)\s*$", 1)
-    closed = (((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
-              | ~first.isin("[", "{"))
-    return F.try_parse_json(body).isNotNull() & closed
+    """One complete JSON document of any kind and size. ``from_json`` stops
+    after the first value, so the body is read as the value of a field."""
+    document = F.from_json(F.concat(F.lit('{"document":'), body, F.lit("}")), f"document string, {CORRUPT} string",
+                           {"columnNameOfCorruptRecord": CORRUPT})
+    return body.isNotNull() & document.getField(CORRUPT).isNull()
+
+
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that Spark computes once per row. Filters and
+    projections over a plain column repeat its expression; they do not
+    reach through a generator."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def triage_reason(feed: Column, status: Column, body: Column) -> Column:
@@ -104,56 +102,53 @@ def triage_reason(feed: Column, status: Column, body: Column) -> Column:
 
 def payload_triage(responses: DataFrame) -> DataFrame:
     """One row per landed response that cannot load, with the reason."""
-    reason = triage_reason(F.col("feed"), F.col("status"), F.col("body"))
-    return (responses.select("response_id", "feed", "request_date", "status", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    checked = _once(responses, "reason", triage_reason(F.col("feed"), F.col("status"), F.col("body")))
+    return checked.where(F.col("reason").isNotNull()).select("response_id", "feed", "request_date", "status", "reason")
 
 
-def xml_document_schema(record_path: Sequence[str], record: T.DataType) -> T.StructType:
-    """Schema of the root element for records at ``record_path`` below it."""
+def _records_at(body: Column, record_path: Sequence[str], record: T.DataType) -> Column:
+    """The records at a fixed path below the root element."""
     t: T.DataType = T.ArrayType(record)
     for tag in reversed(record_path):
         t = T.StructType([T.StructField(tag, t)])
-    return T.StructType(list(t.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-
-def _path_get(doc: Column, record_path: Sequence[str]) -> Column:
-    out = doc
+    out = F.from_xml(body, t, XML_OPTIONS)
     for tag in record_path:
         out = out.getField(tag)
     return out
 
 
-def parse_xml(responses: DataFrame, record_path: Sequence[str], record: T.DataType) -> DataFrame:
-    """Parse each body once; add ``good`` and the ``records`` array found at
-    ``record_path`` (NULL when absent)."""
-    doc = F.from_xml(F.col("body"), xml_document_schema(record_path, record), XML_OPTIONS)
-    parsed = responses.withColumn("_doc", doc)
-    good = ((F.col("status") == 200) & F.col("_doc").isNotNull() & F.col("_doc").getField(CORRUPT).isNull()
-            & xml_single_root(F.col("body")))
-    return (parsed.withColumn("good", good)
-            .withColumn("records", _path_get(F.col("_doc"), record_path))
-            .drop("_doc", "body"))
+def _records_named(body: Column, tag: str, record: T.DataType) -> Column:
+    """The elements called ``tag`` at any depth, in document order. Records
+    do not hold further records of their own name."""
+    element = rf"(<{tag}(?:\s[^<>]*|/)?(?:(?<=/)>|(?<!/)>[\s\S]*?</{tag}\s*>))"
+    found = F.regexp_extract_all(F.regexp_replace(body, r"<!--[\s\S]*?-->", ""), F.lit(element), F.lit(1))
+    return _records_at(F.concat(F.lit("<all>"), F.array_join(found, ""), F.lit("</all>")), [tag], record)
+
+
+def parse_xml(responses: DataFrame, records: str | Sequence[str], record: T.DataType) -> DataFrame:
+    """Add ``good`` and the ``records`` array of each body (NULL when absent).
+    ``records`` is the name of the record elements, found at any depth, or
+    their path below the root element."""
+    body = F.col("body")
+    found = _records_named(body, records, record) if isinstance(records, str) else _records_at(body, records, record)
+    checked = _once(responses, "good", F.coalesce((F.col("status") == 200) & xml_well_formed(body), F.lit(False)))
+    return _once(checked, "records", F.when(F.col("good"), found)).drop("body")
 
 
 def parse_json_array(responses: DataFrame, record: T.StructType) -> DataFrame:
     """Parse a body that must be a JSON array of records."""
-    good = ((F.col("status") == 200) & (_first_char(F.col("body")) == "[")
-            & json_well_formed(F.col("body")))
-    return (responses.withColumn("good", good)
-            .withColumn("records", F.when(good, F.from_json(F.col("body"), T.ArrayType(record))))
-            .drop("body"))
+    good = F.coalesce((F.col("status") == 200) & (_first_char(F.col("body")) == "[") & json_well_formed(F.col("body")), F.lit(False))
+    records = F.when(F.col("good"), F.from_json(F.col("body"), T.ArrayType(record)))
+    return _once(_once(responses, "good", good), "records", records).drop("body")
 
 
 def parse_json_envelope(responses: DataFrame, key: str, record: T.StructType) -> DataFrame:
     """Parse a body that must be a JSON object holding the records under
     ``key``; an absent key gives no records."""
-    good = ((F.col("status") == 200) & (_first_char(F.col("body")) == "{")
-            & json_well_formed(F.col("body")))
+    good = F.coalesce((F.col("status") == 200) & (_first_char(F.col("body")) == "{") & json_well_formed(F.col("body")), F.lit(False))
     schema = T.StructType([T.StructField(key, T.ArrayType(record))])
-    return (responses.withColumn("good", good)
-            .withColumn("records", F.when(good, F.from_json(F.col("body"), schema).getField(key)))
-            .drop("body"))
+    records = F.when(F.col("good"), F.from_json(F.col("body"), schema).getField(key))
+    return _once(_once(responses, "good", good), "records", records).drop("body")
 
 
 def latest_good(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -178,9 +173,10 @@ def explode_children(df: DataFrame, array_col: str, carry: Sequence[str], pos_na
     return df.select(*carry, F.posexplode(array_col).alias(pos_name, alias))
 
 
-def feed_records(responses: DataFrame, feed: str, record_path: Sequence[str], record: T.StructType,
+def feed_records(responses: DataFrame, feed: str, record_path: str | Sequence[str], record: T.StructType,
                  scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """Records of the latest good XML response per scope of ``feed``."""
+    """Records of the latest good XML response per scope of ``feed``, by
+    their name (at any depth) or their path below the root element."""
     parsed = parse_xml(of_feed(responses, feed), record_path, record)
     chosen = latest_good(parsed, scope)
     return explode_records(chosen, ["response_id", "request_date", *carry])

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.plans import lists
 from larder.sources import payloads, requests
 
 D = dt.date(2024, 1, 5)
@@ -109,7 +110,46 @@ def test_answer_plan_from_landed_responses(spark):
 
 def test_xml_needs_one_root(spark):
     bodies = ['<?xml version="1.0"?><r><a>1</a></r>\n', "<r/>", '<!-- note --><r x="1"/>', "<r><a/></r><junk/>",
-              "<r><a>1</a></r> tail", "<r/><r/>", "", "<r><a>1</a>"]
+              "<r><a>1</a></r> tail", "<r/><r/>", "", "<r><a>1</a>", "<r>1</r><r>2</r>", "<r>1</r ><!-- end -->"]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r[0] for r in df.select(payloads.xml_well_formed(F.col("body"))).collect()]
-    assert got == [True, True, True, False, False, False, False, False]
+    assert got == [True, True, True, False, False, False, False, False, False, True]
+
+
+def test_xml_records_at_any_depth(spark):
+    body = ('<r><role kind="a"><id>1</id></role><!-- <role><id>0</id></role> --><group><roles><role ><id>2</id></role ></roles>'
+            "<role/></group><roleName>x</roleName></r>")
+    rec = T.StructType([T.StructField("id", T.StringType())])
+    out = payloads.feed_records(responses(spark, [(1, "f", D, None, None, None, T0, 200, body)]), "f", "role", rec)
+    assert [(r.rec_pos, r.rec and r.rec.id) for r in out.orderBy("rec_pos").collect()] == [(0, "1"), (1, "2"), (2, None)]
+
+
+def test_each_xml_body_is_checked_and_read_once(spark):
+    rec = T.StructType([T.StructField("id", T.StringType())])
+    rows = responses(spark, [(1, "f", D, None, None, None, T0, 200, "<r/>")])
+    plan = payloads.feed_records(rows, "f", "role", rec)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml(") == 2
+
+
+def test_large_json_array_and_repeated_keys_are_well_formed(spark):
+    record = F.lit('{"id": "made up for the test"}')
+    large = spark.range(1).select(F.concat(F.lit("["), F.array_join(F.array_repeat(record, 700_000), ","), F.lit("]")).alias("body"))
+    assert large.select(payloads.json_well_formed(F.col("body"))).first()[0]
+    bodies = ['[{"a": 1, "a": 2}]', "[1][2]", "", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(payloads.json_well_formed(F.col("body"))).collect()] == [True, False, False, False]
+
+
+def test_nested_preset_direction_and_replication_times(spark):
+    preset = ("<presets><group><storeReportPreset><id>p</id><name>n</name><filter><dataDirection>IN</dataDirection></filter>"
+              "<transactionTypes><i>A</i><i>B</i></transactionTypes></storeReportPreset></group></presets>")
+    status = ("<all><group><replicationStatusDto><departmentId>AB</departmentId><departmentName>d</departmentName>"
+              "<lastReceiveDate>2024-01-14T19:26:36.123+05:00</lastReceiveDate><lastSendDate/><status>OK</status>"
+              "</replicationStatusDto></group></all>")
+    df = responses(spark, [(1, "report_presets", D, None, None, None, T0, 200, preset),
+                           (2, "replication_status", D, None, None, None, T0, 200, status)])
+    row = lists.report_presets(df).first()
+    assert (row.id, row.name, row.comment, row.dataDirection) == ("p", "n", None, "IN")
+    row = lists.replication_status(df).first()
+    assert (row.department_id, row.department_name, row.last_receive_offset_minutes, row.last_send_date, row.status) == ("ab", "d", 300, None, "OK")
+    assert row.last_receive_date.replace(tzinfo=None) == dt.datetime(2024, 1, 14, 14, 26, 36, 123000)
