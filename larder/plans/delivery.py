@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from larder.functions.clean import bad_number, blank_as_zero, default_text, dotted_date, dotted_minute, number
 from larder.operators.dedup import latest
+from larder.operators.quality import refused
 from larder.plans.xmlfeeds import records_of, stable_id, text_fields
 from larder.sources import payloads
 from larder.sources.landing import read_table
@@ -34,7 +35,7 @@ def _daily_records(responses: DataFrame) -> DataFrame:
 
 def delivery_daily_rejects(responses: DataFrame) -> DataFrame:
     """Records of good reports whose date does not parse."""
-    return _daily_records(responses).where(F.col("day").isNull())
+    return refused(_daily_records(responses), {"bad_date": F.col("day").isNull()})
 
 
 def delivery_daily(responses: DataFrame) -> DataFrame:
@@ -68,9 +69,13 @@ def _any_bad(cols) -> F.Column:
     return bad
 
 
+def _bad(cols) -> dict[str, F.Column]:
+    return {f"bad_{c}": bad_number(c) for c in cols}
+
+
 def courier_rejects(responses: DataFrame) -> DataFrame:
     """Courier metric rows rejected for a non-numeric measure."""
-    return _courier_metrics(responses).where(_any_bad(COURIER_MEASURES))
+    return refused(_courier_metrics(responses), _bad(COURIER_MEASURES))
 
 
 def courier_rows(responses: DataFrame, start=None, end=None) -> DataFrame:
@@ -101,18 +106,26 @@ HALF_HOUR_ROW = text_fields("halfHourDate", nested={"metrics": text_fields(neste
 HALF_HOUR_MEASURES = ("avgDishAmountPerReceipt", "avgReceipt", "dishAmount", "orderCount")
 
 
-def half_hour_rows(responses: DataFrame, before=None) -> DataFrame:
-    """Half-hour metric rows of each request day's latest good report,
-    kept only when the half hour parses and falls on the request day.
-    ``before`` restricts to request days before that day."""
+def _half_hour_metrics(responses: DataFrame, before=None) -> DataFrame:
     r = records_of(responses, "delivery_half_hour", ["rows", "row"], HALF_HOUR_ROW, scope=["request_date"])
     if before is not None:
         r = r.where(F.col("request_date") < F.lit(before).cast("date"))
     r = r.withColumn("halfHourDate", dotted_minute("halfHourDate"))
     r = r.where(F.col("halfHourDate").isNotNull() & (F.to_date("halfHourDate") == F.col("request_date")))
     m = r.select("request_date", "rec_pos", "halfHourDate", F.posexplode("metrics.metric").alias("m_pos", "m"))
-    m = m.select("request_date", "rec_pos", "m_pos", "halfHourDate", "m.*")
-    return m.where(~_any_bad(HALF_HOUR_MEASURES)).select(
+    return m.select("request_date", "rec_pos", "m_pos", "halfHourDate", "m.*")
+
+
+def half_hour_rejects(responses: DataFrame) -> DataFrame:
+    """Half-hour metric rows refused for a measure that is no number."""
+    return refused(_half_hour_metrics(responses), _bad(HALF_HOUR_MEASURES))
+
+
+def half_hour_rows(responses: DataFrame, before=None) -> DataFrame:
+    """Half-hour metric rows of each request day's latest good report,
+    kept only when the half hour parses and falls on the request day.
+    ``before`` restricts to request days before that day."""
+    return _half_hour_metrics(responses, before).where(~_any_bad(HALF_HOUR_MEASURES)).select(
         stable_id("request_date", "rec_pos", "m_pos").alias("id"), "halfHourDate",
         blank_as_zero("avgDishAmountPerReceipt").alias("avgDishAmountPerReceipt"),
         blank_as_zero("avgReceipt").alias("avgReceipt"), "deliveryType",
@@ -135,17 +148,23 @@ LOYALTY_ROW = text_fields("date", "metricType", "newGuestCount", "orderCountPerG
 LOYALTY_TOTALS = ("newGuestCount", "orderCountPerGuest", "totalOrderCount")
 
 
+def _loyalty_regions(responses: DataFrame) -> DataFrame:
+    r = records_of(responses, "delivery_loyalty", ["rows", "row"], LOYALTY_ROW, scope=["request_date", "param"],
+                   carry=["param"])
+    return r.select("request_date", "param", "rec_pos", "date", "metricType", *LOYALTY_TOTALS,
+                    F.posexplode("regions.region").alias("g_pos", "g"))
+
+
+def loyalty_rejects(responses: DataFrame) -> DataFrame:
+    """Region rows refused for a day total or an order count that is no number."""
+    return refused(_loyalty_regions(responses), _bad(LOYALTY_TOTALS) | {"bad_orderCount": bad_number(F.col("g.orderCount"))})
+
+
 def loyalty_rows(responses: DataFrame) -> DataFrame:
     """Loyalty metrics per date, metric type and region from the latest
     good response per request day and swept metric type. Day totals repeat
     on every region row; a row without regions gives nothing."""
-    r = records_of(responses, "delivery_loyalty", ["rows", "row"], LOYALTY_ROW, scope=["request_date", "param"],
-                   carry=["param"])
-    bad_totals = bad_number("newGuestCount") | bad_number("orderCountPerGuest") | bad_number("totalOrderCount")
-    r = r.where(~bad_totals)
-    g = r.select("request_date", "param", "rec_pos", "date", "metricType", *LOYALTY_TOTALS,
-                 F.posexplode("regions.region").alias("g_pos", "g"))
-    g = g.where(~bad_number(F.col("g.orderCount")))
+    g = _loyalty_regions(responses).where(~_any_bad(LOYALTY_TOTALS) & ~bad_number(F.col("g.orderCount")))
     name = F.col("g.region")
     return g.select(
         stable_id("request_date", "param", "rec_pos", "g_pos").alias("id"), dotted_date("date").alias("date"),
@@ -157,10 +176,18 @@ def loyalty_rows(responses: DataFrame) -> DataFrame:
 REGION_MEASURES = ("averageDeliveryTime", "deliveredOrdersPercent", "maxOrderCountDay", "orderCount")
 
 
+def _region_records(responses: DataFrame) -> DataFrame:
+    return records_of(responses, "delivery_regions", "row", text_fields("region", *REGION_MEASURES))
+
+
+def region_rejects(responses: DataFrame) -> DataFrame:
+    """Regions refused for a measure that is no number."""
+    return refused(_region_records(responses), _bad(REGION_MEASURES))
+
+
 def delivery_regions(responses: DataFrame) -> DataFrame:
     """Delivery measures per region from the latest good region report; bad measures reject the row."""
-    r = records_of(responses, "delivery_regions", "row", text_fields("region", *REGION_MEASURES))
-    return r.where(~_any_bad(REGION_MEASURES)).select(
+    return _region_records(responses).where(~_any_bad(REGION_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), *[blank_as_zero(c).alias(c) for c in REGION_MEASURES],
         default_text("region", "").alias("region"))
 
@@ -168,10 +195,18 @@ def delivery_regions(responses: DataFrame) -> DataFrame:
 CYCLE_MEASURES = ("pizzaTime", "cuttingTime", "onShelfTime", "inRestaurantTime", "onTheWayTime", "totalTime")
 
 
+def _cycle_records(responses: DataFrame) -> DataFrame:
+    return records_of(responses, "order_cycle", "row", text_fields("metricType", *CYCLE_MEASURES))
+
+
+def cycle_rejects(responses: DataFrame) -> DataFrame:
+    """Order-cycle rows refused for a duration that is no number."""
+    return refused(_cycle_records(responses), _bad(CYCLE_MEASURES))
+
+
 def order_cycle(responses: DataFrame) -> DataFrame:
     """Order-cycle stage durations per metric type from the latest good report; bad numbers reject the row."""
-    r = records_of(responses, "order_cycle", "row", text_fields("metricType", *CYCLE_MEASURES))
-    return r.where(~_any_bad(CYCLE_MEASURES)).select(
+    return _cycle_records(responses).where(~_any_bad(CYCLE_MEASURES)).select(
         stable_id("response_id", "rec_pos").alias("id"), default_text("metricType", "").alias("metricType"),
         *[blank_as_zero(c).alias(c) for c in CYCLE_MEASURES])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions.clean import (bad_number, blank_as_zero, date_prefix, default_text, flag, is_blank, iso_local,
                                     nullable_int, number, strip, uuid_key)
 from larder.operators.dedup import first
+from larder.operators.quality import refused
 from larder.plans.xmlfeeds import last_per_key, non_empty, records_of, stable_id, text_fields
 from larder.sources.landing import read_table
 
@@ -82,21 +83,37 @@ def employee_availability(responses: DataFrame) -> DataFrame:
                     iso_local("dateTo").alias("dateTo")))
 
 
-def employee_roles(responses: DataFrame) -> DataFrame:
-    """Roles with hourly rate and salary (missing as 0); a repeated id keeps its last element."""
+def _role_records(responses: DataFrame) -> DataFrame:
     r = records_of(responses, "employee_roles", "role",
                    text_fields("id", "code", "name", "paymentPerHour", "steadySalary", "scheduleType", "deleted"))
-    r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
-    r = r.where(~bad_number("paymentPerHour") & ~bad_number("steadySalary"))
+    return last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
+
+
+def employee_role_rejects(responses: DataFrame) -> DataFrame:
+    """Roles refused for a rate or salary that is no number."""
+    return refused(_role_records(responses), {f"bad_{c}": bad_number(c) for c in ("paymentPerHour", "steadySalary")})
+
+
+def employee_roles(responses: DataFrame) -> DataFrame:
+    """Roles with hourly rate and salary (missing as 0); a repeated id keeps its last element."""
+    r = _role_records(responses).where(~bad_number("paymentPerHour") & ~bad_number("steadySalary"))
     return r.select(F.col("_key").alias("id"), "code", "name", blank_as_zero("paymentPerHour").alias("paymentPerHour"),
                     blank_as_zero("steadySalary").alias("steadySalary"), "scheduleType",
                     flag("deleted").alias("deleted"))
 
 
+def _salary_records(responses: DataFrame) -> DataFrame:
+    return records_of(responses, "employee_salaries", "salary", text_fields("employeeId", "dateFrom", "payment"))
+
+
+def employee_salary_rejects(responses: DataFrame) -> DataFrame:
+    """Salary rows refused for a payment that is no number."""
+    return refused(_salary_records(responses), {"bad_payment": bad_number("payment")})
+
+
 def salary_rows(responses: DataFrame) -> DataFrame:
     """Salary rows from the latest good list, with a repeatable id; bad payments reject the row."""
-    r = records_of(responses, "employee_salaries", "salary", text_fields("employeeId", "dateFrom", "payment"))
-    return r.where(~bad_number("payment")).select(
+    return _salary_records(responses).where(~bad_number("payment")).select(
         stable_id("response_id", "rec_pos").alias("id"), uuid_key("employeeId").alias("employeeId"),
         date_prefix("dateFrom").alias("dateFrom"), blank_as_zero("payment").alias("payment"))
 
@@ -120,16 +137,26 @@ SHIFT_FIELDS = ("id", "employeeId", "roleId", "dateFrom", "dateTo", "scheduleTyp
                 "nonPaidMinutes", "departmentId", "departmentName")
 
 
-def employee_shifts(responses: DataFrame) -> DataFrame:
-    """Scheduled shifts from the latest good list; a repeated id keeps its last element."""
+def _shift_records(responses: DataFrame) -> DataFrame:
+    """The last element of each shift id, with its unpaid minutes as ``minutes`` (NULL for other text than an integer)."""
     r = records_of(responses, "employee_shifts", "schedule", text_fields(*SHIFT_FIELDS))
-    r = last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key")
     minutes = F.when(F.col("nonPaidMinutes").rlike(r"^\s*[+-]?\d+\s*$"), F.trim("nonPaidMinutes").try_cast("int"))
-    r = r.where(is_blank("nonPaidMinutes") | minutes.isNotNull())
+    minutes = F.when(is_blank("nonPaidMinutes"), F.lit(0)).otherwise(minutes)
+    return last_per_key(r.where(non_empty("id")).withColumn("_key", uuid_key("id")), "_key").withColumn("minutes", minutes)
+
+
+def employee_shift_rejects(responses: DataFrame) -> DataFrame:
+    """Shifts refused for unpaid minutes that are no integer."""
+    return refused(_shift_records(responses), {"bad_nonPaidMinutes": F.col("minutes").isNull()})
+
+
+def employee_shifts(responses: DataFrame) -> DataFrame:
+    """Scheduled shifts from the latest good list; a repeated id keeps its last element."""
+    r = _shift_records(responses).where(F.col("minutes").isNotNull())
     return r.select(
         F.col("_key").alias("id"), uuid_key("employeeId").alias("employeeId"), uuid_key("roleId").alias("roleId"),
         iso_local("dateFrom").alias("dateFrom"), iso_local("dateTo").alias("dateTo"), "scheduleTypeCode",
-        "scheduleTypeId", F.coalesce(minutes, F.lit(0)).alias("nonPaidMinutes"),
+        "scheduleTypeId", F.col("minutes").alias("nonPaidMinutes"),
         uuid_key("departmentId").alias("departmentId"), "departmentName")
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.plans import lists
+from larder.plans import delivery, lists, staff
 from larder.sources import payloads, requests
 
 D = dt.date(2024, 1, 5)
@@ -153,3 +153,21 @@ def test_nested_preset_direction_and_replication_times(spark):
     row = lists.replication_status(df).first()
     assert (row.department_id, row.department_name, row.last_receive_offset_minutes, row.last_send_date, row.status) == ("ab", "d", 300, None, "OK")
     assert row.last_receive_date.replace(tzinfo=None) == dt.datetime(2024, 1, 14, 14, 26, 36, 123000)
+
+
+def test_refused_records_name_the_broken_rules(spark):
+    # Made-up records for the test.
+    roles = ("<roles><role><id>a</id><paymentPerHour>12x</paymentPerHour><steadySalary>y</steadySalary></role>"
+             "<role><id>b</id><paymentPerHour>5</paymentPerHour></role><role><paymentPerHour>z</paymentPerHour></role></roles>")
+    shifts = ("<list><schedule><id>s</id><nonPaidMinutes>30.5</nonPaidMinutes></schedule>"
+              "<schedule><id>t</id><nonPaidMinutes>30</nonPaidMinutes></schedule><schedule><id>u</id></schedule></list>")
+    loyalty = ("<r><rows><row><date>1.2.2024</date><newGuestCount>many</newGuestCount><regions><region><region>A</region></region>"
+               "<region><region>B</region><orderCount>x</orderCount></region></regions></row></rows></r>")
+    df = responses(spark, [(1, "employee_roles", D, None, None, None, T0, 200, roles),
+                           (2, "employee_shifts", D, None, None, None, T0, 200, shifts),
+                           (3, "delivery_loyalty", D, None, None, "AVERAGE", T0, 200, loyalty)])
+    assert [(r.id, r.reasons) for r in staff.employee_role_rejects(df).collect()] == [("a", ["bad_paymentPerHour", "bad_steadySalary"])]
+    assert [r.id for r in staff.employee_roles(df).collect()] == ["b"]
+    assert [(r.id, r.reasons) for r in staff.employee_shift_rejects(df).collect()] == [("s", ["bad_nonPaidMinutes"])]
+    assert sorted((r.id, r.nonPaidMinutes) for r in staff.employee_shifts(df).collect()) == [("t", 30), ("u", 0)]
+    assert delivery.loyalty_rejects(df).count() == 2 and delivery.loyalty_rows(df).count() == 0

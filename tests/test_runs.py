@@ -60,10 +60,10 @@ def test_create_staged_tables_keeps_existing(spark, sf0001, scratch_dir):
     assert not any(r.created for r in again)
 
 
-def test_jdbc_export_round_trip(spark, sf0001, scratch_dir):
+def test_jdbc_export_writes_every_staged_table(spark, sf0001, scratch_dir):
     url = f"jdbc:derby:{scratch_dir}/derby;create=true"
-    out = {r.table_name: r.stored_rows for r in runs.export_jdbc(spark, sf0001, url, tables=("stores", "products"))
-           .collect()}
+    out = {r.table_name: r.written_rows for r in runs.export_jdbc(spark, sf0001, url).collect()}
+    assert set(out) == {t.name for t in runs.STAGED}
     landing = Landing(spark, sf0001)
     for name in ("stores", "products"):
         built = runs.STAGED[[t.name for t in runs.STAGED].index(name)].build(landing)
