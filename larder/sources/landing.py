@@ -98,14 +98,18 @@ def records(df: DataFrame, table: str) -> DataFrame:
 
 
 class Landing:
-    """The landed tables in one folder."""
+    """The landed tables in one folder. Where a run fetched its own responses,
+    ``fetched`` is the table that holds them, read in place of the landed one."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fetched: str | None = None):
         self.spark = spark
         self.root = root
+        self.fetched = fetched
 
     def table(self, name: str) -> DataFrame:
         """The landed table ``name`` of this folder, with its declared schema."""
+        if name == "feed_responses" and self.fetched:
+            return self.spark.read.schema(LANDING_SCHEMAS[name]).parquet(self.fetched)
         return read_table(self.spark, self.root, name)
 
     def records(self, name: str) -> DataFrame:

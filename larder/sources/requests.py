@@ -13,26 +13,31 @@ Two ways to answer a plan:
   date_from, date_to, param) -> (status, body)``.
 * ``answer_from_landing`` answers the plan from responses already landed,
   with a join; this is how runs replay history.
+
+``land`` stores every answer, failed ones included, before anything parses it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.operators import loads
+from larder.operators.dedup import first
+from larder.sources.landing import LANDING_SCHEMAS
+
 REQUEST_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("request_date", T.DateType()),
     T.StructField("date_from", T.DateType()), T.StructField("date_to", T.DateType()),
     T.StructField("param", T.StringType())])
 
-RESPONSE_SCHEMA = T.StructType(list(REQUEST_SCHEMA.fields) + [
-    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("status", T.IntegerType()),
-    T.StructField("body", T.StringType())])
+ANSWER_FIELDS = [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("status", T.IntegerType()),
+                 T.StructField("body", T.StringType())]
 
 
 def daily_requests(spark: SparkSession, feed: str, start, end, window_days: int = 1,
@@ -64,7 +69,8 @@ def sweep(requests: DataFrame, values: Sequence[str]) -> DataFrame:
 def fetch(requests: DataFrame, transport) -> DataFrame:
     """Run ``transport`` on executors for every request; a failure becomes a
     response row with its status (or 599 for a transport error) so one bad
-    request never stops the others."""
+    request never stops the others. Further columns of the plan are kept."""
+    schema = T.StructType([*requests.schema.fields, *ANSWER_FIELDS])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -76,9 +82,40 @@ def fetch(requests: DataFrame, transport) -> DataFrame:
                     status, body = 599, f"{type(exc).__name__}: {exc}"
                 out.append({**req._asdict(), "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                             "status": int(status), "body": body or ""})
-            yield pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames())
+            yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    return requests.mapInPandas(run, schema)
+
+
+def replay(responses: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transport that gives each request the earliest landed answer for its
+    feed, day and parameter, or status 404 with an empty body."""
+    key = ["feed", "request_date", "param"]
+    landed = first(responses, key, ["fetched_at", "response_id"]).select(
+        *(F.col(c).alias(f"landed_{c}") for c in key), F.col("status").alias("landed_status"), F.col("body").alias("landed_body"))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        same = [F.col(c).eqNullSafe(F.col(f"landed_{c}")) for c in key]
+        return requests.join(landed, same, "left").select(
+            *requests.columns, F.localtimestamp().alias("fetched_at"),
+            F.coalesce("landed_status", F.lit(404)).alias("status"), F.coalesce("landed_body", F.lit("")).alias("body"))
+
+    return answer
+
+
+def land(requests: DataFrame, transport: Callable[[DataFrame], DataFrame], path: str, at_once: int = 32) -> DataFrame:
+    """Send every request, add the answers to the table at ``path`` and return them.
 
-    return requests.select(*REQUEST_SCHEMA.fieldNames()).mapInPandas(run, RESPONSE_SCHEMA)
+    ``transport`` turns requests into answers: ``replay(responses)``, or
+    ``lambda plan: fetch(plan, client)`` for a client called on executors,
+    ``at_once`` requests at a time. Earlier answers stay; later ones get
+    greater ids. One run at a time may write to a table."""
+    spark, schema = requests.sparkSession, LANDING_SCHEMAS["feed_responses"]
+    last = loads.read_staged(spark, path, schema).agg(F.max("response_id")).first()[0] or 0
+    number = F.row_number().over(Window.orderBy("request_date", "feed", "param")) + F.lit(last)
+    numbered = requests.withColumn("response_id", number.cast("long")).repartition(at_once)
+    loads.conform(transport(numbered), schema).write.mode("append").parquet(path)
+    return loads.read_staged(spark, path, schema).where(F.col("response_id") > last)
 
 
 def answer_from_landing(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 LANDED = ("balance_feed", "store_docs", "till_sessions", "attendance_feed", "pos_event_feed", "recipe_charts",
-          "feed_responses", "corporate_items", "menu_categories", "menu_groups", "menu_products")
+          "feed_responses", "stock_moves", "corporate_items", "menu_categories", "menu_groups", "menu_products")
 
 
 def _norm(v, digits: int):
