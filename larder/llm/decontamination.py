@@ -10,6 +10,7 @@ their words and by the item's answer.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +37,11 @@ PLAIN = np.array([x + 32 if 65 <= x <= 90 else x if x > 127 or 48 <= x <= 57 or
 
 @dataclass
 class Terms:
-    """The words of some items, numbered, with their inverse document frequency. ``keys`` are their hashes in order."""
+    """The words of some items, numbered, with their inverse item frequency. ``keys`` are their hashes in order.
+
+    Words are weighed by the items and not by the corpus, where a widely copied
+    item would make its own words common and so hide itself.
+    """
 
     number: dict[bytes, int]
     keys: np.ndarray
@@ -44,10 +49,14 @@ class Terms:
     weight: np.ndarray
 
     @classmethod
-    def of(cls, words: list[bytes]) -> Terms:
+    def of(cls, items: list[list[bytes]]) -> Terms:
+        distinct = {tuple(words) for words in items}
+        holding = Counter(w for words in distinct for w in set(words))
+        words = sorted(holding)
         keys, _ = _hashes(pa.array([w.decode() for w in words], pa.string()))
         order = np.argsort(keys)
-        return cls({w: k for k, w in enumerate(words)}, keys[order], order, np.ones(len(words)))
+        weight = np.log((len(distinct) + 1) / (np.array([holding[w] for w in words]) + 0.5))
+        return cls({w: k for k, w in enumerate(words)}, keys[order], order, weight)
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The numbered words of some texts: their places, their numbers, and the boundaries of the texts in words."""
@@ -61,9 +70,6 @@ class Terms:
         places, numbers, bounds = self.find(texts)
         n = -(-np.diff(bounds) // STEP)
         ends = np.cumsum(n)
-        # Words that most documents hold weigh next to nothing.
-        telling = self.weight[numbers] >= 0.15 * self.weight.max()
-        places, numbers = places[telling], numbers[telling]
         row = np.searchsorted(bounds, places, "right") - 1
         half = (ends - n)[row] + (places - bounds[row]) // STEP
         halves = np.zeros((int(n.sum()), vectors.shape[1]), np.float32)
@@ -153,28 +159,6 @@ def latent_space(passages: DataFrame, terms: Terms, rank: int = RANK, rounds: in
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
-def _document_counts(docs: DataFrame, terms: Terms) -> tuple[int, np.ndarray]:
-    """How many documents there are, and how many hold each numbered word."""
-    n = len(terms.keys)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(n + 1, np.int64)
-        for batch in batches:
-            for part in slices(batch, 0):
-                places, numbers, bounds = terms.find(part.column(0))
-                row = np.searchsorted(bounds, places, "right") - 1
-                seen += np.bincount(np.unique(row * n + numbers) % n, minlength=n + 1)
-                seen[-1] += part.num_rows
-        at = np.flatnonzero(seen)
-        yield pa.record_batch([pa.array(at), pa.array(seen[at])], ["term", "docs"])
-
-    rows = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).collect()
-    out = np.zeros(n + 1, np.int64)
-    for row in rows:
-        out[row["term"]] = row["docs"]
-    return int(out[-1]), out[:-1]
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike: float = 0.8, with_answer: float = 0.65) -> DataFrame:
     """Find the benchmark items that documents contain, exactly or reworded.
 
@@ -201,9 +185,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike:
 
 
 def _scan(docs: DataFrame, own: DataFrame, items: list, near: float, alike: float, with_answer: float, schema: str) -> DataFrame:
-    terms = Terms.of(sorted({w for _, words, _ in items for w in words}))
-    n, holding = _document_counts(docs, terms)
-    terms.weight = np.log((n + 1) / (holding + 0.5)).clip(0.01)
+    terms = Terms.of([words for _, words, _ in items])
     vectors = (latent_space(own, terms) * terms.weight[:, None]).astype(np.float32)
     # Long items are compared by each of their passages.
     targets, target_norm, item_of, _ = terms.passages(pa.array([b" ".join(words).decode() for _, words, _ in items]), vectors)

@@ -132,6 +132,17 @@ def test_leaks_are_found_exact_and_reworded(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 0), (1, 1)]
 
 
+def test_an_item_in_a_third_of_the_documents_is_found(spark):
+    rng = random.Random(4)
+    prose = lambda n: [f"{rng.choice(WORDS)}{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(n)]
+    items = [prose(30) for _ in range(20)]
+    reworded = lambda: [w if k not in other else "other" for other in [rng.sample(range(30), 3)] for k, w in enumerate(items[0])]
+    docs = [(k, " ".join(prose(20) + ([] if k % 3 else items[0] if k % 2 else reworded()) + prose(20))) for k in range(3000)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, 0) for k in range(0, 3000, 3)]
+
+
 def test_phrase_fingerprints_tell_edits_from_others():
     a, b = " ".join(random.Random(1).choices(WORDS, k=300)), " ".join(random.Random(2).choices([w + "q" for w in WORDS], k=300))
     one, edited, other, empty = (phrases.fingerprint(x) for x in (a, a[:-200] + b[:200], b, None))
