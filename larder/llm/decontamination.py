@@ -2,9 +2,12 @@
 
 Benchmark items and corpus passages become TF-IDF vectors over the benchmark's
 words. A distributed randomised singular value decomposition finds the latent
-space of these vectors. Every passage of the corpus is compared there with
+space of the items. It has a dimension for each of their passages, so it holds
+every item's whole vector, and a corpus passage is at least as near to an item
+there as among all words. Every passage of the corpus is compared there with
 every item, and near ones are checked by the longest common subsequence of
-their words and by the item's answer.
+their words and by the item's answer. Word-for-word copies are also found by
+their hashes, however far the search puts them.
 """
 
 from __future__ import annotations
@@ -19,22 +22,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.spans import slices, text_bytes, word_units
+from larder.llm.spans import Rolling, slices, text_bytes, word_units
 
 #: Words of half a passage. Passages overlap by half.
 STEP = 24
-#: Items compared in one scan of the corpus; larger benchmarks take several.
-ITEMS = 2000
-#: Dimensions of the latent space.
-RANK = 128
-
-
+#: Benchmark passages, about, that share a latent space and a scan of the corpus; larger benchmarks take several.
+PASSAGES = 512
 #: Share of an item's weight that a passage must have in the item's direction.
 FAR_ENOUGH = 0.4
 #: Letters and digits in lower case, and a space for every other ASCII character.
 PLAIN = np.array([x + 32 if 65 <= x <= 90 else x if x > 127 or 48 <= x <= 57 or 97 <= x <= 122 else 32 for x in range(256)], np.uint8)
 
 
+@dataclass
+class Found:
+    """The words of some texts: their hashes, the boundaries of the texts, and the places and numbers of the numbered ones."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    numbers: np.ndarray
+
+
 @dataclass
 class Terms:
     """The words of some items, numbered, with their inverse item frequency. ``keys`` are their hashes in order.
@@ -58,26 +67,26 @@ class Terms:
         weight = np.log((len(distinct) + 1) / (np.array([holding[w] for w in words]) + 0.5))
         return cls({w: k for k, w in enumerate(words)}, keys[order], order, weight)
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The numbered words of some texts: their places, their numbers, and the boundaries of the texts in words."""
+    def find(self, texts: pa.Array) -> Found:
         hashes, bounds = _hashes(texts)
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
         places = np.flatnonzero(self.keys[at] == hashes)
-        return places, self.order[at[places]], bounds
+        return Found(hashes, bounds, places, self.order[at[places]])
 
-    def passages(self, texts: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def passages(self, found: Found, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors and lengths of the half-overlapping passages of some texts, with the text and first word of each."""
-        places, numbers, bounds = self.find(texts)
+        places, numbers, bounds = found.places, found.numbers, found.bounds
         n = -(-np.diff(bounds) // STEP)
         ends = np.cumsum(n)
         row = np.searchsorted(bounds, places, "right") - 1
-        half = (ends - n)[row] + (places - bounds[row]) // STEP
-        halves = np.zeros((int(n.sum()), vectors.shape[1]), np.float32)
-        if len(half):
-            first = np.flatnonzero(np.diff(half, prepend=-1))
-            for a in range(0, len(first), 1 << 12):
-                b = first[a + (1 << 12)] if a + (1 << 12) < len(first) else len(half)
-                halves[half[first[a:a + (1 << 12)]]] = np.add.reduceat(vectors[numbers[first[a]:b]], first[a:a + (1 << 12)] - first[a], axis=0)
+        # Word by word over many half passages at once; the last vector, of zeros, stands for words that no item has.
+        slots = np.full((STEP, int(n.sum())), len(vectors))
+        slots[(places - bounds[row]) % STEP, (ends - n)[row] + (places - bounds[row]) // STEP] = numbers
+        vectors = np.concatenate([vectors, np.zeros((1, vectors.shape[1]), np.float32)])
+        halves = np.zeros((slots.shape[1], vectors.shape[1]), np.float32)
+        for a in range(0, len(halves), 512):
+            for slot in slots[:, a:a + 512]:
+                halves[a:a + 512] += vectors.take(slot, 0)
         text_of = np.repeat(np.arange(len(n)), n)
         last = np.zeros(len(halves), bool)
         last[ends[n > 0] - 1] = True
@@ -100,6 +109,37 @@ def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
+class Copies:
+    """Finds items word for word: by the place of their heaviest word, then by the hash of all their words."""
+
+    def __init__(self, items: list[list[bytes]], terms: Terms):
+        numbers = [np.array([terms.number[w] for w in words]) for words in items]
+        offset = np.array([int(np.argmax(terms.weight[x])) for x in numbers])
+        anchor = np.array([x[k] for x, k in zip(numbers, offset, strict=True)])
+        self.item = np.argsort(anchor, kind="stable")
+        self.offset = offset[self.item]
+        self.size = np.array([len(x) for x in numbers])[self.item]
+        self.times = np.bincount(anchor, minlength=len(terms.weight))
+        self.first = np.cumsum(self.times) - self.times
+        hashes, bounds = _hashes(pa.array([b" ".join(words).decode() for words in items], pa.large_string()))
+        self.whole = Rolling(hashes).of(bounds[:-1], bounds[1:])[self.item]
+
+    def find(self, found: Found) -> set[tuple[int, int]]:
+        """Each text and item in it."""
+        places, numbers, bounds = found.places, found.numbers, found.bounds
+        some = self.times[numbers] > 0
+        places, numbers = places[some], numbers[some]
+        times = self.times[numbers]
+        place = np.repeat(places, times)
+        k = np.arange(len(place)) + np.repeat(self.first[numbers] - np.cumsum(times) + times, times)
+        text = np.searchsorted(bounds, place, "right") - 1
+        start = place - self.offset[k]
+        inside = np.flatnonzero((start >= bounds[text]) & (start + self.size[k] <= bounds[text + 1]))
+        start, k, text = start[inside], k[inside], text[inside]
+        same = Rolling(found.hashes).of(start, start + self.size[k]) == self.whole[k]
+        return set(zip(text[same].tolist(), self.item[k[same]].tolist(), strict=True))
+
+
 def common(item: list[bytes], passage: list[bytes]) -> int:
     """Length of the longest common subsequence, by bit-parallel dynamic programming."""
     places: dict[bytes, int] = {}
@@ -129,7 +169,12 @@ def overlap(item: list[bytes], words: list[bytes], start: int, end: int) -> tupl
     return max((common(item, words[a:a + size]) / len(item), -a) for a in range(start, max(start + 1, end - size + hop), hop))
 
 
-def latent_space(passages: DataFrame, terms: Terms, rank: int = RANK, rounds: int = 3, seed: int = 5) -> np.ndarray:
+def starts(n: int) -> range:
+    """The first words of the passages of a text of ``n`` words."""
+    return range(0, max(1, n - STEP), STEP)
+
+
+def latent_space(passages: DataFrame, terms: Terms, rank: int, rounds: int = 3, seed: int = 5) -> np.ndarray:
     """An orthonormal basis (terms by rank) of the main directions of the passages' TF-IDF vectors.
 
     Each round multiplies a random basis by the matrix and its transpose, in
@@ -147,7 +192,7 @@ def latent_space(passages: DataFrame, terms: Terms, rank: int = RANK, rounds: in
             for batch in batches:
                 for text in batch.column(0).to_pylist():
                     words = words_of(text)
-                    for start in range(0, max(1, len(words) - STEP), STEP):
+                    for start in starts(len(words)):
                         at = np.array([k for w in words[start:start + 2 * STEP] if (k := terms.number.get(w)) is not None], int)
                         weight = terms.weight[at]
                         weight = weight / max(1e-9, float(np.sqrt((weight ** 2).sum())))
@@ -169,12 +214,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike:
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``similarity``, ``overlap`` and ``has_answer``.
 
+    An item that a document holds word for word is always a leak, with a
+    ``similarity`` and ``overlap`` of 1.
+
     Null and empty texts and items match nothing. Rows that repeat an id report
     their leaks once. An empty benchmark or corpus gives an empty result.
     """
     schema = "doc_id long, item_id long, similarity double, overlap double, has_answer boolean"
     spark = docs.sparkSession
-    blocks = -(-benchmark.count() // ITEMS)
+    passages = F.greatest(F.ceil(F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")) / STEP) - 1, F.lit(1))
+    blocks = -(-(benchmark.agg(F.sum(passages)).first()[0] or 0) // PASSAGES)
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         own = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -186,17 +235,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike:
 
 def _scan(docs: DataFrame, own: DataFrame, items: list, near: float, alike: float, with_answer: float, schema: str) -> DataFrame:
     terms = Terms.of([words for _, words, _ in items])
-    vectors = (latent_space(own, terms) * terms.weight[:, None]).astype(np.float32)
+    rank = sum(len(starts(len(words))) for _, words, _ in items)
+    vectors = (latent_space(own, terms, rank) * terms.weight[:, None]).astype(np.float32)
     # Long items are compared by each of their passages.
-    targets, target_norm, item_of, _ = terms.passages(pa.array([b" ".join(words).decode() for _, words, _ in items]), vectors)
-    shared = docs.sparkSession.sparkContext.broadcast((terms, vectors, items, item_of, targets, target_norm))
+    targets, target_norm, item_of, _ = terms.passages(terms.find(pa.array([b" ".join(words).decode() for _, words, _ in items])), vectors)
+    copies = Copies([words for _, words, _ in items], terms)
+    shared = docs.sparkSession.sparkContext.broadcast((terms, vectors, items, item_of, targets, target_norm, copies))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, vectors, items, item_of, targets, target_norm = shared.value
+        terms, vectors, items, item_of, targets, target_norm, copies = shared.value
         for batch in batches:
             for part in slices(batch, 1, 1 << 20):
-                passages, norm, text_of, start = terms.passages(part.column(1), vectors)
-                best: dict[tuple[int, int], tuple] = {}
+                known = terms.find(part.column(1))
+                passages, norm, text_of, start = terms.passages(known, vectors)
+                best: dict[tuple[int, int], tuple] = {
+                    (text, item): (part.column(0)[text].as_py(), items[item][0], 1.0, 1.0, True) for text, item in copies.find(known)}
                 words: dict[int, list[bytes]] = {}
                 for a in range(0, len(passages), 4096):
                     cosine = passages[a:a + 4096] @ targets.T
