@@ -5,8 +5,9 @@ of the ``DEPTH`` bytes before it, and of each shorter context, by
 Krichevsky-Trofimov estimates from the counts of the training corpus. Context-
 tree weighting mixes the depths: a node's weight compares how well it codes the
 corpus by itself with how well the longer contexts below it do. Counting and
-weighting are Spark aggregations over the whole corpus. The tree is then
-packed into a table of fixed size, with which every task scores its texts.
+weighting are Spark aggregations over the whole corpus, and the whole tree
+stays a Spark table. The chance of each byte in its context is worked out once.
+Every task holds the chances of the commonest; the others are joined.
 """
 
 from __future__ import annotations
@@ -21,17 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.repeats import staged
-from larder.llm.spans import mix, slices, text_bytes, word_units
+from larder.llm.spans import slices, text_bytes, word_units
 
 #: Bytes of context. With the byte itself they fit a 64-bit number.
 DEPTH = 5
 #: The byte that ends a text and stands before its start; UTF-8 never uses it.
 END = 0xFF
-#: Slots of the packed tree: five bytes each, whatever the corpus size.
-SLOT_BITS = 24
+#: Bytes in context whose chances every task holds, at most: 12 bytes each.
+COMMON_KEYS = 1 << 22
 #: Words whose counts every task holds; the counts of the others are joined.
 COMMON_WORDS = 1 << 19
-_TOP = np.uint64(0xFFFFFFFF)
 
 
 def normal(text: str) -> bytes:
@@ -95,17 +95,24 @@ def _log_gamma(x: Column) -> Column:
     return series - F.log(x * (x + 1) * (x + 2))
 
 
-def tree(counts: DataFrame) -> DataFrame:
-    """The weighted context tree of ``counts`` (key, n): level, node, ones, total and stop.
+def _decisions(keys: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """The eight decisions of each key's byte: their node in the context of ``depth`` bytes, and whether the bit is one."""
+    byte = F.col("key").bitwiseAND(255)
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * depth) - 1)
+    steps = F.array(*(F.struct((F.shiftleft(context, 8) + F.shiftright(byte, 8 - bits) + (1 << bits)).alias("node"),
+                               F.shiftright(byte, 7 - bits).bitwiseAND(1).alias("one"), F.lit(bits).alias("bit")) for bits in range(8)))
+    return keys.select("*", F.explode(steps).alias("step")).select(*keys.columns, "step.*")
+
+
+def tree(counts: DataFrame) -> list[DataFrame]:
+    """The weighted context tree of ``counts`` (key, n), by context length: ``node`` and the ``chance`` of a one.
 
-    A node is a context and the bits of the next byte so far. ``stop`` is the
-    weight of its own estimate against those of the longer contexts below.
+    A node is a context and the bits of the next byte so far. Its chance mixes
+    the estimates of its own and all shorter contexts, and holds where no
+    longer context is known.
     """
-    byte = F.col("key").bitwiseAND(255)
-    steps = F.array(*(F.struct((F.shiftright(byte, 8 - bits) + (1 << bits)).alias("bits"), F.shiftright(byte, 7 - bits).bitwiseAND(1).alias("one")) for bits in range(8)))
-    level = (counts.select(F.shiftright("key", 8).alias("context"), "n", F.explode(steps).alias("step"))
-             .groupBy((F.shiftleft("context", 8) + F.col("step.bits")).alias("node"))
-             .agg(F.sum(F.col("n") * F.col("step.one")).alias("ones"), F.sum("n").alias("total")).withColumn("below", F.lit(None).cast("double")))
+    level = (_decisions(counts).groupBy("node")
+             .agg(F.sum(F.col("n") * F.col("one")).alias("ones"), F.sum("n").alias("total")).withColumn("below", F.lit(None).cast("double")))
     levels = []
     for depth in range(DEPTH, -1, -1):
         ones, zeros = F.col("ones"), F.col("total") - F.col("ones")
@@ -113,90 +120,68 @@ def tree(counts: DataFrame) -> DataFrame:
         both = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below")))) - math.log(2)
         level = staged(level.withColumn("own", own).select(
             "node", "ones", "total", F.coalesce(1 / (1 + F.exp(F.least(F.col("below") - F.col("own"), F.lit(700.0)))), F.lit(1.0)).alias("stop"), F.coalesce(both, "own").alias("coded")))
-        levels.append(level.select(F.lit(depth).alias("level"), "node", "ones", "total", "stop"))
+        levels.append(level.select("node", ((F.col("ones") + 0.5) / (F.col("total") + 1)).alias("own"), "stop"))
         if depth:
             shorter = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
             level = level.groupBy(shorter.alias("node")).agg(F.sum("ones").alias("ones"), F.sum("total").alias("total"), F.sum("coded").alias("below"))
-    return reduce(DataFrame.unionByName, levels)
+    # From the empty context on: what the shorter contexts add up to, and the weight they leave.
+    mixed = [levels.pop().withColumns({"past": F.lit(0.0), "left": F.lit(1.0)})]
+    for depth in range(1, DEPTH + 1):
+        shorter = mixed[-1].select(F.col("node").alias("shorter"), (F.col("past") + F.col("left") * F.col("stop") * F.col("own")).alias("past"),
+                                   (F.col("left") * (1 - F.col("stop"))).alias("left"))
+        mixed.append(staged(levels.pop().withColumn("shorter", F.col("node").bitwiseAND((1 << 8 * depth) - 1)).join(shorter, "shorter").drop("shorter")))
+    return [level.select("node", (F.col("past") + F.col("left") * F.col("own")).alias("chance")) for level in mixed]
+
 
+def _score() -> Column:
+    return F.log10(F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance")))
 
-def _place(level: int | np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A node's slot in the packed tree, and a mark that tells it from most others there."""
-    h = mix(node + (np.uint64(level + 1) << np.uint64(56)))
-    return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (h & np.uint64(0xFF)).astype(np.uint8)
 
+def known_scores(counts: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The log10 chance of each counted byte in its context: key, n and score."""
+    return _decisions(counts).join(levels[DEPTH], "node").groupBy("key").agg(F.first("n").alias("n"), F.sum(_score()).alias("score"))
 
-def pack(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Put the tree into fixed tables: marks, chances of a one, and stop weights.
 
-    Where nodes meet in a slot, the one seen most often has it; texts in the
-    others' contexts are predicted from shorter ones. At most 2 ** SLOT_BITS
-    rows of 12 bytes reach the driver.
+def new_scores(keys: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The log10 chance of bytes in contexts that were not counted: key and score.
+
+    Each bit is predicted in the longest context known for it, and has an even
+    chance where there is none.
     """
+    met = []
+    for depth, level in enumerate(levels):
+        # The shortest contexts are few, and every key asks for them.
+        level = F.broadcast(level) if depth < 2 else level
+        met.append(_decisions(keys, depth).join(level, "node").select("key", "bit", F.struct(F.lit(depth).alias("depth"), _score().alias("score")).alias("met")))
+    bits = reduce(DataFrame.unionByName, met).groupBy("key", "bit").agg(F.max("met").alias("met"))
+    found = bits.groupBy("key").agg(F.sum("met.score").alias("score"), F.count("*").alias("n"))
+    even = (8 - F.coalesce("n", F.lit(0))) * math.log10(0.5)
+    return keys.join(found, "key", "left").select("key", (F.coalesce("score", F.lit(0.0)) + even).alias("score"))
+
+
+def _commonest(scores: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys counted most often, in order, and their scores; at most ``limit`` reach the driver."""
+    size = F.floor(F.log2("n") * 8)
+    least, held = math.inf, 0
+    for row in sorted(scores.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > limit:
+            break
+        least = row["size"]
+    rows = scores.filter(size >= F.lit(float(least))).select("key", F.col("score").cast("float").alias("score")).toArrow()
+    keys = rows.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows.column("score").to_numpy()[order]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            level, node, ones, total, stop = (c.to_numpy() for c in batch.columns)
-            slot, mark = np.zeros(len(level), np.int64), np.zeros(len(level), np.uint8)
-            for depth in np.unique(level):
-                some = level == depth
-                slot[some], mark[some] = _place(int(depth), node[some].view(np.uint64))
-            chance = np.clip((ones + 0.5) / (total + 1) * 65536, 1, 65535).astype(np.int64)
-            packed = mark.astype(np.int64) << 32 | chance << 16 | np.clip(stop * 65535, 0, 65535).astype(np.int64)
-            yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(total), pa.array(packed)], ["slot", "total", "packed"])
-
-    rows = (nodes.mapInArrow(place, "slot int, total long, packed long").groupBy("slot")
-            .agg(F.max(F.struct("total", "packed")).alias("top")).select("slot", "top.packed").toArrow())
-    tables = np.zeros(1 << SLOT_BITS, np.uint8), np.zeros(1 << SLOT_BITS, np.uint16), np.zeros(1 << SLOT_BITS, np.uint16)
-    for batch in rows.to_batches():
-        slot, packed = (c.to_numpy() for c in batch.columns)
-        for table, shift in zip(tables, (32, 16, 0), strict=True):
-            table[slot] = (packed >> shift).astype(table.dtype)
-    return tables
-
-
-class Scorer:
-    """Log10 chances of bytes in context; the last ones worked out are kept in a table of fixed size."""
-
-    def __init__(self, tables: tuple[np.ndarray, np.ndarray, np.ndarray], kept_bits: int = 21):
-        self.marks, self.chances, self.stops = tables
-        self.mask = np.uint64((1 << kept_bits) - 1)
-        self.keys, self.values = np.full(1 << kept_bits, 2 ** 64 - 1, np.uint64), np.zeros(1 << kept_bits, np.float32)
-
-    def _work_out(self, keys: np.ndarray) -> np.ndarray:
-        byte, total = keys & np.uint64(255), np.zeros(len(keys))
-        for bits in range(8):
-            so_far = (byte >> np.uint64(8 - bits)) + np.uint64(1 << bits)
-            chance = np.full(len(keys), 0.5)
-            own, stop, met = [], [], []
-            for depth in range(DEPTH + 1):
-                node = ((keys >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8) | so_far
-                slot, mark = _place(depth, node)
-                own.append(self.chances[slot] / 65536)
-                stop.append(self.stops[slot] / 65535)
-                met.append((self.marks[slot] == mark) & (self.chances[slot] > 0))
-            longer = np.zeros(len(keys), bool)  # whether a longer context was met
-            for depth in range(DEPTH, -1, -1):
-                mixed = np.where(longer, stop[depth] * own[depth] + (1 - stop[depth]) * chance, own[depth])
-                chance = np.where(met[depth], mixed, chance)
-                longer |= met[depth]
-            one = (byte >> np.uint64(7 - bits)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        place = (mix(keys) & self.mask).astype(np.int64)
-        out = self.values[place].astype(float)
-        missed = np.flatnonzero(self.keys[place] != keys)
-        if len(missed):
-            new, where = np.unique(keys[missed], return_inverse=True)
-            value = self._work_out(new)
-            out[missed] = value[where]
-            place = (mix(new) & self.mask).astype(np.int64)
-            self.keys[place], self.values[place] = new, value
-            # Two new keys may meet in one place; the value must belong to the key that stayed.
-            self.values[place] = np.where(self.keys[place] == new, value, self.values[place])
-        return out
+
+def _look_up(keys: np.ndarray, common: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The score of each key, zero where it is not among the common ones, and whether it is."""
+    new, where = np.unique(keys, return_inverse=True)
+    if not len(common):
+        return np.zeros(len(keys)), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(common, new), len(common) - 1)
+    found = common[at] == new
+    return np.where(found, scores[at].astype(float), 0.0)[where], found[where]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -220,11 +205,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     keys = common.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((pack(tree(counts.filter("not word").select("key", "n"))), keys[order], common.column("n").to_numpy()[order]))
+    grams_seen = counts.filter("not word").select("key", "n")
+    levels = tree(grams_seen)
+    scores = staged(known_scores(grams_seen, levels))
+    shared = context.broadcast((_commonest(scores, COMMON_KEYS), keys[order], common.column("n").to_numpy()[order]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, known, times = shared.value
-        scorer = Scorer(tables)
+        chances, known, times = shared.value
+        lists = lambda x, at, bounds: pa.ListArray.from_arrays(pa.array(np.searchsorted(at, bounds), pa.int32()), pa.array(x[at].view(np.int64)))
         sums = lambda x, bounds: np.diff(np.concatenate([[0.0], np.cumsum(x)])[bounds])
         for batch in batches:
             for part in slices(batch, 1, 2 << 20):
@@ -233,19 +221,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
                 found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
                 count = np.where(found, times[at] if len(known) else 0, 0)
-                rare = np.flatnonzero(~found)
-                row = np.searchsorted(bounds, rare, "right") - 1
-                offsets = np.searchsorted(row, np.arange(part.num_rows + 1))
+                score, held = _look_up(symbols, *chances)
                 yield pa.record_batch(
                     [part.column(0), pa.array(np.diff(bounds) + 1), pa.array(sums(found, bounds).astype(np.int64)), pa.array(sums(np.log10(count + 1.0), bounds)),
-                     pa.array(sums(scorer.of(symbols), ends)), pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                    ["doc_id", "n_tokens", "known", "base", "score", "bytes", "rare"])
+                     pa.array(sums(score, ends)), pa.array(np.diff(ends)), lists(hashes, np.flatnonzero(~found), bounds), lists(symbols, np.flatnonzero(~held), ends)],
+                    ["doc_id", "n_tokens", "known", "base", "score", "bytes", "rare", "unscored"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        scan, "doc_id long, n_tokens long, known long, base double, score double, bytes long, rare array<long>")
+        scan, "doc_id long, n_tokens long, known long, base double, score double, bytes long, rare array<long>, unscored array<long>")
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
     rare = (rows.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times")).join(words, "key")
             .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base")))
+    asked = staged(rows.select("row", F.explode("unscored").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times")))
+    new = staged(asked.select("key").distinct().join(scores, "key", "left_anti"))
+    others = (asked.join(scores.select("key", "score").unionByName(new_scores(new, levels)), "key")
+              .groupBy("row").agg(F.sum(F.col("times") * F.col("score")).alias("more_score")))
+    rows = rows.join(others, "row", "left").withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0)))
     known = F.col("known") + F.coalesce("more", F.lit(0)) + (1 if n_docs else 0)
     base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) + math.log10(n_docs + 1) - F.col("n_tokens") * math.log10(total + distinct + 1)
     return rows.join(rare, "row", "left").select(

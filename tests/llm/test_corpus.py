@@ -103,14 +103,23 @@ def test_chats_of_several_layouts_read_back(spark):
 
 
 def test_context_tree_gives_probabilities(spark, docs):
-    tables = context_tree.pack(context_tree.tree(spark.createDataFrame(
-        [(int(k), n) for k, n in Counter(context_tree.grams([r[1] or "" for r in ROWS])[0].view(np.int64).tolist()).items()], "key long, n long")))
-    context = np.uint64(int.from_bytes(b"ka lo", "big")) << np.uint64(8)
-    assert np.isclose((10 ** context_tree.Scorer(tables).of(context + np.arange(256, dtype=np.uint64))).sum(), 1, atol=1e-4)
+    levels = context_tree.tree(spark.createDataFrame(
+        [(int(k), n) for k, n in Counter(context_tree.grams([r[1] or "" for r in ROWS])[0].view(np.int64).tolist()).items()], "key long, n long"))
+    context = int.from_bytes(b"ka lo", "big") << 8
+    chances = context_tree.new_scores(spark.createDataFrame([(context + k,) for k in range(256)], "key long"), levels).collect()
+    assert len(chances) == 256 and np.isclose(sum(10 ** r["score"] for r in chances), 1, atol=1e-4)
     found = context_tree.score_texts(docs, docs).collect()
     assert len(found) == len(ROWS) and all(r["score"] < 0 and r["n_known"] == r["n_tokens"] for r in found)
 
 
+def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch):
+    training = docs.filter("doc_id % 2 = 0")
+    scores = lambda: sorted(((r["doc_id"] or -1, r["score"]) for r in context_tree.score_texts(docs, training).collect()))
+    held = scores()
+    monkeypatch.setattr(context_tree, "COMMON_KEYS", 50)
+    assert np.allclose(held, scores(), rtol=1e-5)
+
+
 def test_toxic_words_are_tagged():
     rng = random.Random(5)
     prose = lambda: [rng.choice(WORDS) for _ in range(40)]
