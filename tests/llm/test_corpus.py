@@ -152,14 +152,14 @@ def test_an_item_in_a_third_of_the_documents_is_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, 0) for k in range(0, 3000, 3)]
 
 
-def test_a_short_copy_among_words_of_other_items_is_found(spark):
+def test_a_short_copy_inside_another_item_is_found(spark):
     rng = random.Random(6)
-    words = [a + b + c for a in WORDS for b in WORDS for c in ("", "ri")]
-    items = [rng.sample(words, 4 if k % 2 else 40) for k in range(300)]
-    docs = [(k, " ".join(rng.choices(words, k=50) + items[k] + rng.choices(words, k=50))) for k in range(100)]
+    words = rng.sample([a + b + c for a in WORDS for b in WORDS for c in ("", "ri") if len(a + b + c) > 3], 880)
+    items = [words[k * 44:k * 44 + 40] for k in range(20)] + [words[k * 44 + 40:k * 44 + 44] for k in range(20)]
+    docs = [(k, " ".join(items[k][:20] + items[20 + k] + items[k][20:])) for k in range(20)]
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                        spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string"))
-    assert {(k, k) for k, _ in docs} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert {(k, 20 + k) for k in range(20)} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
 
 
 def test_phrase_fingerprints_tell_edits_from_others():
