@@ -9,13 +9,14 @@ so a rerun on the same input gives the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.clean import bad_number, blank_as_zero, default_text, dotted_date, dotted_minute, number
 from larder.operators.dedup import latest
 from larder.operators.quality import refused
+from larder.operators.ranking import dense_ranked
 from larder.plans.xmlfeeds import records_of, stable_id, text_fields
 from larder.sources import payloads
 from larder.sources.landing import read_table
@@ -89,16 +90,14 @@ def courier_rows(responses: DataFrame, start=None, end=None) -> DataFrame:
 
 def courier_ranking(responses: DataFrame) -> DataFrame:
     """Couriers ranked by order-weighted average delivery time (AVERAGE
-    metric rows over all loaded days). The ranking is one global order over
-    couriers, one row each after the aggregation."""
+    metric rows over all loaded days)."""
     c = courier_rows(responses).where(F.col("metricType") == "AVERAGE")
     agg = (c.groupBy("courier")
            .agg(F.count_distinct("date").alias("days"), F.sum("orderCount").alias("orders"),
                 F.sum(F.col("totalTime") * F.col("orderCount")).alias("_weighted")))
     avg = F.when(F.col("orders") != 0, F.col("_weighted") / F.col("orders"))
     agg = agg.select("courier", "days", "orders", avg.alias("avg_total_time"))
-    rank = F.dense_rank().over(Window.orderBy(F.col("avg_total_time").asc_nulls_last()))
-    return agg.withColumn("rank", F.when(F.col("avg_total_time").isNotNull(), rank).cast("int"))
+    return dense_ranked(agg, "avg_total_time", "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 HALF_HOUR_METRIC = text_fields("deliveryType", "avgDishAmountPerReceipt", "avgReceipt", "dishAmount", "orderCount")
