@@ -25,6 +25,9 @@ from larder.session import checkpoint_dir
 #: Bits of each table that a scan receives: 16 MB, whatever the corpus size.
 TABLE_BITS = 27
 
+#: Bytes of text that a task cuts at a time. Every unit takes some arrays of 8 bytes, and a word holds several bytes.
+SLICE = {"words": 4 << 20, "bytes": 1 << 20}
+
 UNITS = {"words": spans.word_units, "bytes": spans.byte_units}
 
 
@@ -69,7 +72,7 @@ def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _cut(batches: Iterator[pa.RecordBatch], unit: str, width: int, kmer: int):
     for batch in batches:
-        for part in spans.slices(batch, batch.num_columns - 1):
+        for part in spans.slices(batch, batch.num_columns - 1, SLICE[unit]):
             raw, bounds = spans.text_bytes(part.column(part.num_columns - 1))
             units = UNITS[unit](raw, bounds)
             rolling = spans.Rolling(units.values)
