@@ -164,9 +164,10 @@ class Recogniser:
 def fit(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> Recogniser:
     """Learn from rows with ``lang`` and ``text``, about ``fit_texts`` of each language; a fifth of them calibrate."""
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
+    # One row for each language, like the models that every task receives.
     sizes = labelled.groupBy("lang").agg((fit_texts / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
-    chosen = staged(labelled.withColumn("draw", draw).join(sizes, "lang").filter("draw < share").select("lang", "text", (F.col("draw") / F.least("share", F.lit(1.0))).alias("draw")))
+    chosen = staged(labelled.withColumn("draw", draw).join(F.broadcast(sizes), "lang").filter("draw < share").select("lang", "text", (F.col("draw") / F.least("share", F.lit(1.0))).alias("draw")))
     counts = chosen.filter("draw >= 0.2").select("lang", "text").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rows = counts.groupBy("lang").applyInArrow(_learn, "lang string, keys array<binary>, chances array<binary>, contexts array<binary>, left array<binary>").toArrow().to_pylist()
     rows.sort(key=lambda r: r["lang"])
