@@ -181,6 +181,11 @@ def utc_hour(instant) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_c(instant)) / 3600) * 3600)
 
 
+def utc_day(instant) -> Column:
+    """The UTC day holding an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(instant)) / 86400).cast("int"))
+
+
 def date_prefix(c) -> Column:
     """The first ten characters read as a date, with no zone shift."""
     head = F.substring(_c(c), 1, 10)

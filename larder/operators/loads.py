@@ -10,24 +10,28 @@ function from (stored rows, batch) to the next table state plus a writer:
                      clears that day
 * ``replace_dates``  dynamic overwrite of the dates present in the batch;
                      an empty batch leaves every date as stored
-* ``upsert``         last batch row per key replaces the stored row
+* ``upsert``         last batch row per key replaces the stored row; only the
+                     partitions that hold either are rewritten
 * ``insert_absent``  first batch row per unseen key is appended; stored rows
                      always win
+* ``insert_earliest`` unseen keys are appended; a stored record gives way to
+                     an earlier one, by an explicit order
 * ``refresh_family`` parent and child tables from one parse, no orphans
 * ``load``           any of the above behind an empty-batch guard
 
-A strategy that must read the table it rewrites (``upsert``) first writes
-the next state to a staging folder under the session's checkpoint folder,
-then overwrites the table from it, so files are never overwritten while
-being read. Retrying any strategy with the same batch gives the same table.
+A strategy that must read what it rewrites first writes the next state to a
+staging folder under the session's checkpoint folder, then overwrites the
+table or its partitions from it, so files are never overwritten while being
+read. Retrying any strategy with the same batch gives the same table.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,26 +123,86 @@ def replace_dates(batch: DataFrame, path: str, schema: T.StructType, date_col: s
      .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
 
 
-def next_upsert_state(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is not in the batch, plus the last batch row
-    per key (every column replaced, NULLs included)."""
-    last = latest(batch, list(keys), list(order)).select(*target.columns)
-    kept = target.join(last.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(last)
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct partition values of ``df``; one for each day of a table at most."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(column: str, values: Sequence) -> Column:
+    """Whether a row lies in one of the partitions ``values``, NULL included. Prunes the scan."""
+    known = F.col(column).isNotNull() & F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
+def replace_partitions(spark: SparkSession, state: DataFrame, path: str, schema: T.StructType, partition_by: str,
+                       values: Sequence) -> None:
+    """Make ``state`` the whole content of the partitions ``values``; no file of another partition is touched.
+
+    ``state`` may read the table itself. New rows are in place before a
+    partition that is left empty is cleared, so a row that moves is never missing."""
+    staging = f"{checkpoint_dir(spark).rstrip('/')}/staging-{uuid.uuid4().hex}"
+    recreate(state, staging, partition_by)
+    staged = read_staged(spark, staging, schema)
+    replace_dates(staged, path, schema, partition_by)
+    filled = partition_values(staged, partition_by)
+    for value in (v for v in values if v not in filled):
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        staged.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={folder}")
+    _remove_own(spark, staging)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
            order: Sequence[str], partition_by: str | None = None) -> None:
     """Update every column on a key match, else insert; last batch row per
-    key wins. The next state is staged first, then swapped in."""
+    key wins. The next state is staged first, then swapped in.
+
+    In a partitioned table only the partitions of the batch are rewritten, and
+    those its keys were stored in before, which are found by reading the keys
+    alone. A table without partitions is rewritten whole."""
     ensure_table(spark, path, schema, partition_by)
     target = read_staged(spark, path, schema)
     last = conform(latest(batch, list(keys), list(order)), schema)
-    state = target.join(last.select(*keys), list(keys), "left_anti").unionByName(last)
-    staging = f"{checkpoint_dir(spark).rstrip('/')}/staging-{uuid.uuid4().hex}"
-    recreate(state, staging, partition_by)
-    recreate(read_staged(spark, staging, schema), path, partition_by)
-    _remove_own(spark, staging)
+    if not partition_by:
+        staging = f"{checkpoint_dir(spark).rstrip('/')}/staging-{uuid.uuid4().hex}"
+        recreate(target.join(last.select(*keys), list(keys), "left_anti").unionByName(last), staging)
+        recreate(read_staged(spark, staging, schema), path)
+        _remove_own(spark, staging)
+        return
+    last = last.persist()
+    before = target.select(*keys, partition_by).join(last.select(*keys), list(keys), "left_semi")
+    touched = partition_values(before.select(partition_by).union(last.select(partition_by)), partition_by)
+    if touched:
+        kept = target.where(in_partitions(partition_by, touched)).join(last.select(*keys), list(keys), "left_anti")
+        replace_partitions(spark, kept.unionByName(last), path, schema, partition_by, touched)
+    last.unpersist()
+
+
+def insert_earliest(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
+                    order: Sequence[str], partition_by: str) -> None:
+    """Keep the record of each key that is least by ``order``, in whatever order batches arrive.
+
+    The batch holds one record per key, which may span several rows with the
+    same ``order``. Unseen keys are appended. Only where the batch brings an
+    earlier record than the stored one is a partition rewritten. Keys are
+    looked for in the partitions of the batch alone."""
+    ensure_table(spark, path, schema, partition_by)
+    keys, rows = list(keys), conform(batch, schema).persist()
+    days = partition_values(rows, partition_by)
+    target = read_staged(spark, path, schema).where(in_partitions(partition_by, days))
+    stored = target.groupBy(partition_by, *keys).agg(F.min(F.struct(*order)).alias("_stored")).withColumnRenamed(partition_by, "_part")
+    same = [F.col(f"n.{k}") == F.col(f"s.{k}") for k in keys]
+    met = rows.alias("n").join(stored.alias("s"), reduce(Column.__and__, same, F.col(f"n.{partition_by}").eqNullSafe(F.col("s._part"))), "left")
+    earlier = met.where(F.struct(*(F.col(f"n.{c}") for c in order)) < F.col("s._stored")).select("n.*")
+    new = met.where(F.col("s._stored").isNull()).select("n.*")
+    changed = partition_values(earlier, partition_by)
+    new.where(~in_partitions(partition_by, changed)).write.mode("append").partitionBy(partition_by).parquet(path)
+    if changed:
+        kept = target.where(in_partitions(partition_by, changed)).alias("t").join(
+            earlier.alias("e"), reduce(Column.__and__, [F.col(f"t.{k}") == F.col(f"e.{k}") for k in keys],
+                                       F.col(f"t.{partition_by}").eqNullSafe(F.col(f"e.{partition_by}"))), "left_anti")
+        more = new.where(in_partitions(partition_by, changed))
+        replace_partitions(spark, kept.unionByName(earlier).unionByName(more), path, schema, partition_by, changed)
+    rows.unpersist()
 
 
 def absent_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -157,7 +221,7 @@ def insert_absent(spark: SparkSession, batch: DataFrame, path: str, schema: T.St
     ensure_table(spark, path, schema, partition_by)
     target = read_staged(spark, path, schema)
     if key_in_partition and partition_by:
-        target = target.join(batch.select(partition_by).distinct(), partition_by, "left_semi")
+        target = target.where(in_partitions(partition_by, partition_values(batch, partition_by)))
     new = absent_rows(target, batch, keys, order)
     writer = conform(new, schema).write.mode("append")
     if partition_by:

@@ -38,9 +38,8 @@ def merge_balances(batch: DataFrame, table: str) -> None:
             .distinct())
     schema = recs.schema
     loads.ensure_table(spark, table, schema, "timestamp")
-    days = recs.select("timestamp").distinct()
-    stored = (loads.read_staged(spark, table, schema).join(days, "timestamp", "left_semi")
-              .select("fetch_id", "position"))
+    days = loads.partition_values(batch.select(F.col("request_date").alias("timestamp")), "timestamp")
+    stored = loads.read_staged(spark, table, schema).where(loads.in_partitions("timestamp", days)).select("fetch_id", "position")
     new = recs.join(stored, ["fetch_id", "position"], "left_anti")
     new.write.mode("append").partitionBy("timestamp").parquet(table)
 

@@ -4,6 +4,7 @@ days, empty batches, last-wins and first-wins."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from larder.sources.landing import read_table
 from tests.compare import assert_same
 
 SCHEMA = "k string, v int, d date"
-D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+D1, D2, D3 = (dt.date(2024, 1, k) for k in (1, 2, 3))
 
 
 def rows(spark, path, schema):
@@ -62,6 +63,18 @@ def test_upsert_last_wins_and_insert_absent_first_wins(spark, scratch_dir):
     assert rows(spark, ins, schema_txt) == [("k", 1), ("n", 4)]
 
 
+def test_upsert_leaves_files_of_other_partitions(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/t", spark.createDataFrame([], SCHEMA).schema
+    loads.full_refresh(spark.createDataFrame([("a", 1, D1), ("b", 2, D2), ("c", 3, None), ("d", 4, D3)], SCHEMA), path, schema, "d")
+    files = lambda: {str(f.relative_to(path)): f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+    before = files()
+    # "a" moves to the day of "b", and "c" gets a day; the partitions that they leave are empty.
+    loads.upsert(spark, spark.createDataFrame([("a", 9, D2), ("c", 5, D2)], SCHEMA), path, schema, ["k"], ["v"], "d")
+    assert rows(spark, path, SCHEMA) == [("a", 9, D2), ("b", 2, D2), ("c", 5, D2), ("d", 4, D3)]
+    same = {name for name, time in files().items() if before.get(name) == time}
+    assert same == {name for name in before if str(D3) in name}
+
+
 def test_ensure_table_keeps_rows_and_empty_guard(spark, scratch_dir):
     schema_txt = "k string, v int"
     schema = spark.createDataFrame([], schema_txt).schema
