@@ -66,18 +66,27 @@ def _inside(body: Column) -> Column:
 def xml_well_formed(body: Column) -> Column:
     """One complete, well-formed XML document: a single root element, with at
     most comments and white space beside it. ``from_xml`` stops reading after
-    the first element, so the body is read as the content of another one."""
-    content = F.from_xml(_inside(body), f"xs_any array<string>, _VALUE string, {CORRUPT} string", XML_OPTIONS)
+    the first element, so the body is read as the content of another one. That
+    ends in a checksum of the body, which no body can hold itself, so all of it
+    has been read where the checksum is found."""
+    check = F.sha2(body, 256)
+    whole = F.regexp_replace(_inside(body), "</all>$", F.concat(F.lit("<body_ends>"), check, F.lit("</body_ends></all>")))
+    content = F.from_xml(whole, f"xs_any array<string>, body_ends string, _VALUE string, {CORRUPT} string", XML_OPTIONS)
     return F.coalesce(F.transform(F.array(content), lambda c: c.getField(CORRUPT).isNull() & c.getField("_VALUE").isNull()
-                                  & (F.size(c.getField("xs_any")) == 1))[0], F.lit(False))
+                                  & (c.getField("body_ends") == check) & (F.size(c.getField("xs_any")) == 1))[0], F.lit(False))
+
+
+#: What Spark's JSON reader accepts beyond the standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_well_formed(body: Column) -> Column:
     """One complete JSON document of any kind and size. ``from_json`` stops
-    after the first value, so the body is read as the value of a field."""
-    document = F.from_json(F.concat(F.lit('{"document":'), body, F.lit("}")), f"document string, {CORRUPT} string",
-                           {"columnNameOfCorruptRecord": CORRUPT})
-    return body.isNotNull() & document.getField(CORRUPT).isNull()
+    after the first value, so the body is read as the first of two elements, of
+    which the second is a checksum of the body, which no body can hold itself."""
+    check = F.sha2(body, 256)
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), check, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(F.transform(F.array(both), lambda x: (F.size(x) == 2) & (F.try_element_at(x, F.lit(2)) == check))[0], F.lit(False))
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -117,11 +126,20 @@ def _records_at(body: Column, record_path: Sequence[str], record: T.DataType) ->
     return out
 
 
+def _plain_text(body: Column) -> Column:
+    """The body without comments, and with escapes in place of CDATA sections, so that every ``<`` opens or closes a tag."""
+    parts = F.regexp_extract_all(body, F.lit(r"(<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>|<|[^<]+)"), F.lit(1))
+    text = lambda x: F.replace(F.replace(F.substr(x, F.lit(10), F.length(x) - 12), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+    plain = F.transform(parts, lambda x: F.when(x.startswith("<!--"), "").when(x.startswith("<![CDATA["), text(x)).otherwise(x))
+    return F.when(body.contains("<!"), F.array_join(plain, "")).otherwise(body)
+
+
 def _records_named(body: Column, tag: str, record: T.DataType) -> Column:
     """The elements called ``tag`` at any depth, in document order. Records
     do not hold further records of their own name."""
-    element = rf"(<{tag}(?:\s[^<>]*|/)?(?:(?<=/)>|(?<!/)>[\s\S]*?</{tag}\s*>))"
-    found = F.regexp_extract_all(F.regexp_replace(body, r"<!--[\s\S]*?-->", ""), F.lit(element), F.lit(1))
+    attributes = r"""(?:\s(?:[^<>"']++|"[^"]*+"|'[^']*+')*+|/)?"""
+    element = rf"(<{tag}{attributes}(?:(?<=/)>|(?<!/)>[\s\S]*?</{tag}\s*>))"
+    found = F.regexp_extract_all(_plain_text(body), F.lit(element), F.lit(1))
     return _records_at(F.concat(F.lit("<all>"), F.array_join(found, ""), F.lit("</all>")), [tag], record)
 
 
@@ -156,11 +174,6 @@ def latest_good(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return latest(parsed.where(F.col("good")), ["feed", *scope], list(RESPONSE_ORDER))
 
 
-def bad_responses(parsed: DataFrame) -> DataFrame:
-    """Responses that were skipped, for reporting."""
-    return parsed.where(~F.col("good")).select("response_id", "feed", "request_date", "status")
-
-
 def explode_records(chosen: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per record of the chosen responses, with its 0-based place
     ``rec_pos`` and the response columns in ``carry``."""

@@ -104,16 +104,21 @@ def test_answer_plan_from_landed_responses(spark):
     assert sorted(r.response_id for r in requests.answer_from_landing(plan, landed).collect()) == [1, 2]
     swept = requests.sweep(requests.daily_requests(spark, "g", D, D), ["MAXIMUM", "AVERAGE"])
     assert [r.response_id for r in requests.answer_from_landing(swept, landed).collect()] == [4]
-    parsed = payloads.parse_xml(landed, ["x"], T.StructType([T.StructField("a", T.StringType())]))
-    assert [r.response_id for r in payloads.bad_responses(parsed).collect()] == [2]
 
 
 def test_xml_needs_one_root(spark):
     bodies = ['<?xml version="1.0"?><r><a>1</a></r>\n', "<r/>", '<!-- note --><r x="1"/>', "<r><a/></r><junk/>",
-              "<r><a>1</a></r> tail", "<r/><r/>", "", "<r><a>1</a>", "<r>1</r><r>2</r>", "<r>1</r ><!-- end -->"]
+              "<r><a>1</a></r> tail", "<r/><r/>", "", "<r><a>1</a>", "<r>1</r><r>2</r>", "<r>1</r ><!-- end -->", "<a/></all><all><b/>", "<a/></all>", None]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r[0] for r in df.select(payloads.xml_well_formed(F.col("body"))).collect()]
-    assert got == [True, True, True, False, False, False, False, False, False, True]
+    assert got == [True, True, True, False, False, False, False, False, False, True, False, False, False]
+
+
+def test_records_hold_any_text(spark):
+    body = """<r><role note="a > b"><id><![CDATA[x </role> & <!-- y -->]]></id></role><!-- <![CDATA[ --><role><id>007</id></role><!-- ]]> --><role note='/'><id>1 &lt; 2</id></role></r>"""
+    rec = T.StructType([T.StructField("id", T.StringType())])
+    out = payloads.feed_records(responses(spark, [(1, "f", D, None, None, None, T0, 200, body)]), "f", "role", rec)
+    assert [r.rec.id for r in out.orderBy("rec_pos").collect()] == ["x </role> & <!-- y -->", "007", "1 < 2"]
 
 
 def test_xml_records_at_any_depth(spark):
@@ -135,9 +140,9 @@ def test_large_json_array_and_repeated_keys_are_well_formed(spark):
     record = F.lit('{"id": "made up for the test"}')
     large = spark.range(1).select(F.concat(F.lit("["), F.array_join(F.array_repeat(record, 700_000), ","), F.lit("]")).alias("body"))
     assert large.select(payloads.json_well_formed(F.col("body"))).first()[0]
-    bodies = ['[{"a": 1, "a": 2}]', "[1][2]", "", None]
+    bodies = ['[{"a": 1, "a": 2}]', "[1][2]", "", None, "['a']", "[NaN]", '[1],"x":[2]', "1],[2", '{"a": [1, "]"]} ', "1,2"]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    assert [r[0] for r in df.select(payloads.json_well_formed(F.col("body"))).collect()] == [True, False, False, False]
+    assert [r[0] for r in df.select(payloads.json_well_formed(F.col("body"))).collect()] == [True, False, False, False, False, False, False, False, True, False]
 
 
 def test_nested_preset_direction_and_replication_times(spark):
