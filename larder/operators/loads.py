@@ -10,6 +10,8 @@ function from (stored rows, batch) to the next table state plus a writer:
                      clears that day
 * ``replace_dates``  dynamic overwrite of the dates present in the batch;
                      an empty batch leaves every date as stored
+* ``replace_groups`` replace the stored rows that share a key with the batch,
+                     such as one kind of row on a day; all others stay
 * ``upsert``         last batch row per key replaces the stored row; only the
                      partitions that hold either are rewritten
 * ``insert_absent``  first batch row per unseen key is appended; stored rows
@@ -134,6 +136,14 @@ def in_partitions(column: str, values: Sequence) -> Column:
     return known | F.col(column).isNull() if None in values else known
 
 
+def clear_partitions(batch: DataFrame, path: str, partition_by: str, values: Sequence) -> None:
+    """Leave no rows in those of the partitions ``values`` for which ``batch`` has none."""
+    filled = partition_values(batch, partition_by)
+    for value in (v for v in values if v not in filled):
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        batch.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={folder}")
+
+
 def replace_partitions(spark: SparkSession, state: DataFrame, path: str, schema: T.StructType, partition_by: str,
                        values: Sequence) -> None:
     """Make ``state`` the whole content of the partitions ``values``; no file of another partition is touched.
@@ -144,13 +154,24 @@ def replace_partitions(spark: SparkSession, state: DataFrame, path: str, schema:
     recreate(state, staging, partition_by)
     staged = read_staged(spark, staging, schema)
     replace_dates(staged, path, schema, partition_by)
-    filled = partition_values(staged, partition_by)
-    for value in (v for v in values if v not in filled):
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        staged.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={folder}")
+    clear_partitions(staged, path, partition_by, values)
     _remove_own(spark, staging)
 
 
+def replace_groups(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
+                   partition_by: str) -> None:
+    """Replace the stored rows that share ``keys`` with a batch row by the batch's rows. ``keys`` include the partition column."""
+    ensure_table(spark, path, schema, partition_by)
+    rows = conform(batch, schema).persist()
+    days = partition_values(rows, partition_by)
+    if days:
+        stored = read_staged(spark, path, schema).where(in_partitions(partition_by, days)).alias("t")
+        same = reduce(Column.__and__, (F.col(f"t.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys))
+        kept = stored.join(rows.select(*keys).distinct().alias("n"), same, "left_anti")
+        replace_partitions(spark, kept.unionByName(rows), path, schema, partition_by, days)
+    rows.unpersist()
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str],
            order: Sequence[str], partition_by: str | None = None) -> None:
     """Update every column on a key match, else insert; last batch row per

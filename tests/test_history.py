@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.clean import decimal_half_up
 from larder.plans import events, runs
+from larder.sources import requests
+from larder.sources.landing import Landing, read_table
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,36 @@ def test_running_an_older_day_again_restores_no_older_session(spark, stored):
     assert read()[first["id"]] == late[first["id"]]
 
 
+DAYS = {"courier_metrics": "date", "delivery_daily": "date", "delivery_half_hour": "request_day", "delivery_loyalty": "date", "counterparty_balances": "request_day"}
+
+
+def test_a_failed_request_keeps_the_stored_day(spark, data_dir, tmp_path):
+    root, warehouse = f"{data_dir}/sf0.001", str(tmp_path)
+    rows = lambda: {t: {tuple(r) for r in spark.read.parquet(f"{warehouse}/larder/{t}").groupBy(day).count().collect()} for t, day in DAYS.items()}
+    runs.rebuild_history(spark, root, warehouse)
+    before = rows()
+    responses = read_table(spark, root, "feed_responses")
+    lost = responses.where("feed = 'delivery_couriers' and status = 200").agg(F.max("request_date")).first()[0]
+    answer = requests.replay(responses)
+    # Half of the answers are landed failures; on one more day every request fails.
+    down = lambda plan: answer(plan).withColumn("status", F.when(F.col("request_date") == lost, 503).otherwise(F.col("status")))
+    outcome = {r["table_name"]: r for r in runs.rebuild_history(spark, root, warehouse, transport=down).collect()}
+    for table, days in rows().items():
+        assert days == before[table] and days, table
+        assert outcome[table]["failed_days"] > 0 and not outcome[table]["status"].startswith("failed"), outcome[table]
+
+
+def test_rejected_records_are_stored(spark, data_dir, tmp_path):
+    table, landing = next(t for t in runs.STAGED if t.name == "store_operations"), Landing(spark, f"{data_dir}/sf0.01")
+    bad = " or ".join(f"{c} rlike '[^0-9.+-]'" for c in ("sum", "cost", "documentSum"))
+    want = landing.table("store_docs").where(bad).select("fetch_id", "position").distinct().count()
+    for _ in range(2):
+        assert runs.store_rejects(table, landing, str(tmp_path), "all") == want > 0
+    found = spark.read.parquet(f"{tmp_path}/{runs.REJECTED}").where("table_name = 'store_operations' and run = 'all' and size(reasons) > 0")
+    records = found.select(F.from_json("record", "fetch_id long, position int, sum string, cost string, documentSum string").alias("r")).select("r.*")
+    assert records.where(bad).select("fetch_id", "position").distinct().count() == want == records.count()
+
+
 def test_half_up_rounds_once(spark):
     row = spark.createDataFrame([("1234.5649999999999", "0.005")], "a string, b string").select(decimal_half_up("a", 18, 2), decimal_half_up("b", 18, 2)).first()
     assert [str(x) for x in row] == ["1234.56", "0.01"]

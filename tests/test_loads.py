@@ -19,7 +19,7 @@ D1, D2, D3 = (dt.date(2024, 1, k) for k in (1, 2, 3))
 
 
 def rows(spark, path, schema):
-    return sorted(tuple(r) for r in loads.read_staged(spark, path, spark.createDataFrame([], schema).schema).collect())
+    return sorted((tuple(r) for r in loads.read_staged(spark, path, spark.createDataFrame([], schema).schema).collect()), key=str)
 
 
 def test_replace_day_clears_only_that_day(spark, scratch_dir):
@@ -63,6 +63,15 @@ def test_upsert_last_wins_and_insert_absent_first_wins(spark, scratch_dir):
     assert rows(spark, ins, schema_txt) == [("k", 1), ("n", 4)]
 
 
+def test_replace_groups_keeps_other_rows_of_the_day(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/t", spark.createDataFrame([], SCHEMA).schema
+    write = lambda rows_: loads.replace_groups(spark, spark.createDataFrame(rows_, SCHEMA), path, schema, ["d", "k"], "d")
+    write([("a", 1, D1), ("a", 2, D1), ("b", 3, D1), ("a", 4, D2)])
+    write([("a", 5, D1), (None, 6, D1)])
+    write([(None, 7, D1)])
+    assert sorted(rows(spark, path, SCHEMA), key=str) == sorted([("a", 5, D1), (None, 7, D1), ("b", 3, D1), ("a", 4, D2)], key=str)
+
+
 def test_upsert_leaves_files_of_other_partitions(spark, scratch_dir):
     path, schema = f"{scratch_dir}/t", spark.createDataFrame([], SCHEMA).schema
     loads.full_refresh(spark.createDataFrame([("a", 1, D1), ("b", 2, D2), ("c", 3, None), ("d", 4, D3)], SCHEMA), path, schema, "d")
