@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions.clean import (bad_number, blank_as_zero, date_prefix, default_text, flag, is_blank, iso_local,
                                     nullable_int, number, strip, uuid_key)
 from larder.operators.dedup import first
+from larder.operators.intervals import spans_within, split_by_day
 from larder.operators.quality import refused
 from larder.plans.xmlfeeds import last_per_key, non_empty, records_of, stable_id, text_fields
 from larder.sources.landing import read_table
@@ -234,6 +235,26 @@ def _r(spark, root):
     return read_table(spark, root, "feed_responses")
 
 
+def outside_availability(responses: DataFrame) -> DataFrame:
+    """Per employee and day, the scheduled minutes and those of them in which the employee is not available.
+
+    Without any availability, all scheduled time is outside."""
+    valid = non_empty("employeeId") & (F.col("dateFrom") < F.col("dateTo"))
+    shifts = employee_shifts(responses).where(valid).select("employeeId", "dateFrom", "dateTo")
+    available = employee_availability(responses).where(valid)
+    spans = split_by_day(spans_within(shifts, available, "employeeId", "dateFrom", "dateTo"), "dateFrom", "dateTo", "work_date")
+    minutes = F.expr("timestampdiff(MICROSECOND, dateFrom, dateTo) / 60000000")
+    days = spans.groupBy("employeeId", "work_date").agg(F.sum(minutes).alias("scheduled_minutes"), F.sum(F.when(F.col("inside"), 0.0).otherwise(minutes)).alias("outside_minutes"))
+    known = available.select("employeeId", F.lit(True).alias("_known")).distinct()
+    return days.join(known, "employeeId", "left").select(
+        "employeeId", "work_date", "scheduled_minutes", "outside_minutes", F.coalesce("_known", F.lit(False)).alias("has_availability"))
+
+
+def shifts_outside_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled time outside the hours that employees are available, by employee and day."""
+    return outside_availability(read_table(spark, root, "feed_responses"))
+
+
 def feed_attendances(spark: SparkSession, root: str) -> DataFrame:
     """Attendance table after the daily insert-if-absent loads: each id's
     first record."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clean import strip, uuid_key
-from larder.plans.store_ops import store_operations
+from larder.plans.store_ops import lines_with
 from larder.sources.landing import read_table
 
 RECORD = ["fetch_id", "position"]
@@ -161,12 +161,13 @@ def day_over_day_change(balance_feed: DataFrame, deduplicated: bool = False) ->
 def low_stock(balance_feed: DataFrame, corporate_items: DataFrame, menu_products: DataFrame,
               deduplicated: bool = False) -> DataFrame:
     """Products at or below zero stock per store on the store's latest
-    snapshot day. Records are first totalled per store, product and day
-    (partial aggregation), so the latest-day join only sees those totals."""
-    daily = (_pair_records(balance_feed, deduplicated).groupBy("storeId", "productId", "request_date")
-             .agg(F.sum("amount").alias("amount")))
-    latest_day = daily.groupBy("storeId").agg(F.max("request_date").alias("request_date"))
-    totals = daily.join(latest_day, ["storeId", "request_date"], "left_semi").where(F.col("amount") <= 0)
+    snapshot day. That day is found first, from two columns, so only its
+    records are compared to drop repeated landings and totalled."""
+    records = _pair_records(balance_feed, deduplicated=True)
+    latest_day = records.groupBy("storeId").agg(F.max("request_date").alias("request_date"))
+    last = records.join(latest_day, ["storeId", "request_date"], "left_semi")
+    totals = ((last if deduplicated else last.distinct()).groupBy("storeId", "productId", "request_date")
+              .agg(F.sum("amount").alias("amount")).where(F.col("amount") <= 0))
     stores = store_names(corporate_items).withColumnRenamed("store_key", "storeId")
     prods = menu_products.select(uuid_key("id").alias("productId"), F.col("name").alias("product_name")) \
         .dropDuplicates(["productId"])
@@ -340,7 +341,7 @@ def flow_reconciliation(balance_feed: DataFrame, store_lines: DataFrame) -> Data
 
 def stock_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Stock value change against net document value per store and snapshot day."""
-    return flow_reconciliation(_t(spark, root, "balance_feed"), store_operations(_t(spark, root, "store_docs")))
+    return flow_reconciliation(_t(spark, root, "balance_feed"), lines_with(_t(spark, root, "store_docs"), "date", "incoming", "primaryStore"))
 
 
 # ---------------------------------------------------------------- the same results in plain SQL

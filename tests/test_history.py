@@ -64,7 +64,7 @@ def test_a_failed_request_keeps_the_stored_day(spark, data_dir, tmp_path):
 
 def test_rejected_records_are_stored(spark, data_dir, tmp_path):
     table, landing = next(t for t in runs.STAGED if t.name == "store_operations"), Landing(spark, f"{data_dir}/sf0.01")
-    bad = " or ".join(f"{c} rlike '[^0-9.+-]'" for c in ("sum", "cost", "documentSum"))
+    bad = " or ".join(f"({c} <> '' and try_cast({c} as double) is null)" for c in ("sum", "cost", "documentSum"))
     want = landing.table("store_docs").where(bad).select("fetch_id", "position").distinct().count()
     for _ in range(2):
         assert runs.store_rejects(table, landing, str(tmp_path), "all") == want > 0
