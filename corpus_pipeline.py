@@ -17,7 +17,9 @@ from larder.session import checkpoint_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that are likelier toxic than not. The model learns from the labelled documents."""
+    """Leave out documents that are likelier toxic than not. The model learns from the labelled documents.
+
+    Null and empty texts are not toxic and stay."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     field = toxicity.fit_field(docs.select("doc_id", "text").join(labels, "doc_id"))
     found = toxicity.score_toxicity(docs.withColumn("text_is_null", F.col("text").isNull()), field).filter("score < 0.5")
@@ -33,20 +35,22 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the least id. Documents without an id stay."""
+    """Keep one document of each near-duplicate group, that with the least id. Documents without an id stay, as do different texts that share one."""
     first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     return kept.union(docs.filter("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that contain a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents that contain a benchmark item. Null and empty texts contain none and stay."""
+    # Found by id and text, since ids may be missing or shared.
+    key = F.xxhash64("doc_id", "text")
+    leaks = decontamination.find_leaks(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return docs.join(leaks.select(F.col("doc_id").alias("_leak")).distinct(), key == F.col("_leak"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take documents of each source up to its target, in shuffled shards."""
+    """Take documents of each source up to its target, in shuffled shards. Null and empty texts take up nothing of a target."""
     return mixing.mix_sources(docs)
 
 
