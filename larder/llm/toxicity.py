@@ -103,7 +103,9 @@ def word_labels(texts: list[set[str]], toxic: list[bool], slots: dict[str, list[
 def fit(texts: Iterable[str], toxic: Iterable[bool], rounds: int = 18, rate: float = 0.5) -> Field:
     """Fit a field to labelled texts by gradient steps on its likelihood."""
     field = Field(np.zeros(SLOTS), np.zeros((2, 2)))
-    rows = [(words, bool(label)) for text, label in dict(zip(texts, toxic, strict=True)).items() if (words := text.lower().split())]
+    # Every word is held once, however often it occurs.
+    known: dict[str, str] = {}
+    rows = [(words, bool(label)) for text, label in dict(zip(texts, toxic, strict=True)).items() if (words := [known.setdefault(w, w) for w in text.lower().split()])]
     if not rows:
         return field
     slot_of = {w: features(w) for w in set().union(*(x for x, _ in rows))}
