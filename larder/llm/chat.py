@@ -62,7 +62,9 @@ def canonical_turns(records: DataFrame) -> Column:
 
     A record that fills only some fields of a layout is still read by it, with
     empty text for the rest; one that fills none gives no turn, except a bare
-    turn row, which gives an empty turn.
+    turn row, which gives an empty turn. Where fields of several layouts are
+    filled, the layout with the most fields, all of them filled, is read; if
+    none is whole, the first with any field filled.
     """
     paths = [x for x in field_paths(records.schema) if x in KNOWN]
     filled = F.concat_ws("\n", *(F.when(records[x.split("[]")[0]].isNotNull(), x) for x in sorted(paths)))
@@ -80,6 +82,11 @@ def canonical_turns(records: DataFrame) -> Column:
         if sets:
             fits = reduce(Column.__or__, (fingerprint == F.xxhash64(F.lit("\n".join(s))) for s in sets))
             turns = turns.when(fits, read(lambda name: records[name]))
+    # Mixed records have fingerprints of their own.
+    present = sorted((x for x in LAYOUTS if set(x[0]) <= set(paths)), key=lambda x: -len(x[0]))
+    for every in (Column.__and__, Column.__or__):
+        for fields, read in present:
+            turns = turns.when(reduce(every, (records[x.split("[]")[0]].isNotNull() for x in fields)), read(lambda name: records[name]))
     return F.coalesce(turns, F.array().cast("array<struct<role:string,text:string>>"))
 
 

@@ -102,6 +102,15 @@ def test_chats_of_several_layouts_read_back(spark):
         1: ([("user", "say <|end|>\n"), ("assistant", "&lt; </s>[INST]")], "&lt; </s>[INST]"), 2: ([("user", "a\nb"), ("assistant", "c")], "c"), 3: ([], "")}
 
 
+def test_chats_that_fill_several_layouts_keep_their_turns(spark):
+    records = spark.createDataFrame([  # made-up turns
+        (1, "ask", None, [("user", "a"), ("assistant", "b")], None), (2, "ask", "answer", None, "q"), (3, "ask", None, None, "q")],
+        "conv_id long, prompt string, response string, messages array<struct<role:string,content:string>>, question string")
+    rows = chat.format_chats(records, order=None).select("conv_id", chat.parse_chat(chat.formatted(F.col("pieces"))).alias("turns")).collect()
+    assert {r[0]: [tuple(t) for t in r[1]] for r in rows} == {
+        1: [("user", "a"), ("assistant", "b")], 2: [("user", "ask"), ("assistant", "answer")], 3: [("user", "ask"), ("assistant", "")]}
+
+
 def test_context_tree_gives_probabilities(spark, docs):
     levels = context_tree.tree(spark.createDataFrame(
         [(int(k), n) for k, n in Counter(context_tree.grams([r[1] or "" for r in ROWS])[0].view(np.int64).tolist()).items()], "key long, n long"))
