@@ -11,8 +11,7 @@ Two ways to answer a plan:
   (one Arrow batch of requests at a time) and yields landing rows; the
   transport is any picklable object with ``fetch(feed, request_date,
   date_from, date_to, param) -> (status, body)``.
-* ``answer_from_landing`` answers the plan from responses already landed,
-  with a join; this is how runs replay history.
+* ``replay`` answers the plan from responses already landed, with a join.
 
 ``land`` stores every answer, failed ones included, before anything parses it.
 """
@@ -66,6 +65,15 @@ def sweep(requests: DataFrame, values: Sequence[str]) -> DataFrame:
     return requests.withColumn("param", F.explode(F.array(*[F.lit(v) for v in values])))
 
 
+def ask(transport, feed, request_date, date_from, date_to, param) -> tuple:
+    """One answer of ``transport``: when it came, its status (599 for a transport error) and its body."""
+    try:
+        status, body = transport.fetch(feed, request_date, date_from, date_to, param)
+    except Exception as exc:  # the request failed; record it and go on
+        status, body = 599, f"{type(exc).__name__}: {exc}"
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(status), body or ""
+
+
 def fetch(requests: DataFrame, transport) -> DataFrame:
     """Run ``transport`` on executors for every request; a failure becomes a
     response row with its status (or 599 for a transport error) so one bad
@@ -76,12 +84,8 @@ def fetch(requests: DataFrame, transport) -> DataFrame:
         for batch in batches:
             out = []
             for req in batch.itertuples(index=False):
-                try:
-                    status, body = transport.fetch(req.feed, req.request_date, req.date_from, req.date_to, req.param)
-                except Exception as exc:  # the request failed; record it and go on
-                    status, body = 599, f"{type(exc).__name__}: {exc}"
-                out.append({**req._asdict(), "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                            "status": int(status), "body": body or ""})
+                answer = ask(transport, req.feed, req.request_date, req.date_from, req.date_to, req.param)
+                out.append({**req._asdict(), **dict(zip(("fetched_at", "status", "body"), answer, strict=True))})
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return requests.mapInPandas(run, schema)
@@ -118,15 +122,6 @@ def land(requests: DataFrame, transport: Callable[[DataFrame], DataFrame], path:
     return loads.read_staged(spark, path, schema).where(F.col("response_id") > last)
 
 
-def answer_from_landing(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Responses already landed for the planned requests (retries included),
-    matched on feed, request day and parameter."""
-    keys = requests.select("feed", "request_date", "param").distinct()
-    cond = ((responses["feed"] == keys["feed"]) & (responses["request_date"] == keys["request_date"])
-            & responses["param"].eqNullSafe(keys["param"]))
-    return responses.join(keys, cond, "left_semi")
-
-
 def failed_days(requests: DataFrame, good: DataFrame) -> DataFrame:
     """Planned (feed, day, param) with no good response, for retry."""
     got = good.select("feed", "request_date", "param").distinct()

@@ -93,16 +93,20 @@ def stored_attributes(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{ATTRIBUTES_TABLE}").join(kept, ["event_id", *RECORD], "left_semi").drop(*RECORD, "event_day")
 
 
-def ingest_events(spark: SparkSession, root: str, tables: str, checkpoint: str,
-                  from_revision: int | None = None) -> None:
-    """Process every landed response not yet seen, then stop."""
-    q = (event_stream(spark, root, from_revision).writeStream
-         .foreachBatch(lambda df, _epoch: merge_events(df, tables))
+def ingest(stream: DataFrame, tables: str, checkpoint: str) -> None:
+    """Merge whatever an event stream holds that was not yet merged, then stop."""
+    q = (stream.writeStream.foreachBatch(lambda df, _epoch: merge_events(df, tables))
          .option("checkpointLocation", f"{checkpoint}/events")
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def ingest_events(spark: SparkSession, root: str, tables: str, checkpoint: str,
+                  from_revision: int | None = None) -> None:
+    """Process every landed response not yet seen, then stop."""
+    ingest(event_stream(spark, root, from_revision), tables, checkpoint)
+
+
 def stream_revision_events(spark: SparkSession, root: str, from_revision: int | None = None) -> DataFrame:
     """Run the incremental ingestion over the landed revision feed, optionally
     from a revision onward, and return the events table (one row per event)."""

@@ -94,18 +94,6 @@ def test_xml_file_records_any_depth(spark, scratch_dir):
     assert got == ["A", "", " B "]
 
 
-def test_answer_plan_from_landed_responses(spark):
-    rows = [(1, "f", D, None, None, None, T0, 200, "<r/>"),
-            (2, "f", D, None, None, None, T0, 500, ""),
-            (3, "f", D + dt.timedelta(days=1), None, None, None, T0, 200, "<r/>"),
-            (4, "g", D, None, None, "AVERAGE", T0, 200, "<r/>")]
-    landed = responses(spark, rows)
-    plan = requests.daily_requests(spark, "f", D, D)
-    assert sorted(r.response_id for r in requests.answer_from_landing(plan, landed).collect()) == [1, 2]
-    swept = requests.sweep(requests.daily_requests(spark, "g", D, D), ["MAXIMUM", "AVERAGE"])
-    assert [r.response_id for r in requests.answer_from_landing(swept, landed).collect()] == [4]
-
-
 def test_xml_needs_one_root(spark):
     bodies = ['<?xml version="1.0"?><r><a>1</a></r>\n', "<r/>", '<!-- note --><r x="1"/>', "<r><a/></r><junk/>",
               "<r><a>1</a></r> tail", "<r/><r/>", "", "<r><a>1</a>", "<r>1</r><r>2</r>", "<r>1</r ><!-- end -->", "<a/></all><all><b/>", "<a/></all>", None]
