@@ -207,16 +207,6 @@ def join_list(c, sep: str = ", ") -> Column:
     return F.coalesce(F.array_join(F.array_remove(_c(c), ""), sep), F.lit(""))
 
 
-def first_of(c) -> Column:
-    """First value of a repeated tag parsed as an array."""
-    return F.get(_c(c), 0)
-
-
-def first_present(*cols, default=0) -> Column:
-    """First non-NULL value, decided per row, else ``default``."""
-    return F.coalesce(*[_c(c) for c in cols], F.lit(default))
-
-
 def end_of_day(day) -> Column:
     """23:59:59 on the given date, as a wall-clock timestamp."""
     return _c(day).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59))

@@ -19,7 +19,6 @@ function from (stored rows, batch) to the next table state plus a writer:
 * ``insert_earliest`` unseen keys are appended; a stored record gives way to
                      an earlier one, by an explicit order
 * ``refresh_family`` parent and child tables from one parse, no orphans
-* ``load``           any of the above behind an empty-batch guard
 
 A strategy that must read what it rewrites first writes the next state to a
 staging folder under the session's checkpoint folder, then overwrites the
@@ -261,15 +260,6 @@ def refresh_family(spark: SparkSession, parent: DataFrame, child: DataFrame, par
     full_refresh(checked, child_path, child_schema)
 
 
-def load(batch: DataFrame, write, on_empty: str = "write") -> bool:
-    """Run ``write(batch)`` unless the batch is empty and ``on_empty`` is
-    'keep'. Returns True when the write ran."""
-    if on_empty == "keep" and batch.isEmpty():
-        return False
-    write(batch)
-    return True
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", column_types: str | None = None,
                batchsize: int = 10_000, properties: dict | None = None) -> None:
     """Write typed rows to a relational table in batches. ``overwrite``

@@ -1,87 +1,12 @@
-"""Reshaping operators shared by the feed jobs.
-
-All are single ``select``/``where``/``posexplode`` steps over DataFrames, so
-they stay inside whole-stage code generation and add no shuffle.
-"""
+"""Reshaping steps shared by the feed jobs. They add no shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from larder.operators.loads import conform
-
-
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Pick and rename fields: ``{output name: source column}``; the rest
-    are dropped."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()])
-
-
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Declared columns in order, cast; absent ones added as NULL."""
-    return conform(df, schema)
-
-
-def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
-    """Nested structs become ``parent<sep>child`` columns (recursively)."""
-    def cols(schema: T.StructType, prefix: list[str]):
-        for f in schema.fields:
-            path = prefix + [f.name]
-            if isinstance(f.dataType, T.StructType):
-                yield from cols(f.dataType, path)
-            else:
-                c = F.col(path[0])
-                for p in path[1:]:
-                    c = c.getField(p)
-                yield c.alias(sep.join(path))
-    return df.select(*cols(df.schema, []))
-
-
-def lift(df: DataFrame, child: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Lift fields of an optional child struct; an absent child gives NULLs
-    and the row stays."""
-    return df.select(*keep, *[F.col(child).getField(f).alias(f) for f in fields])
-
-
-def children(df: DataFrame, array_col: str, carry: Sequence[str], pos: str = "pos", alias: str = "child") -> DataFrame:
-    """One row per child with its 0-based position, repeating ``carry``;
-    childless parents give no rows."""
-    return df.select(*carry, F.posexplode(array_col).alias(pos, alias))
-
-
-def split(df: DataFrame, array_col: str, key: str, pos: str = "pos", alias: str = "child") -> tuple:
-    """One document into a parent table (childless parents stay) and a
-    child table keyed by the parent key and position."""
-    parent = df.drop(array_col)
-    child = df.select(key, F.posexplode(array_col).alias(pos, alias))
-    return parent, child
-
-
-def require_key(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose key is NULL or ''."""
-    return df.where(F.col(col).isNotNull() & (F.col(col) != ""))
-
-
-def require_time(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose timestamp did not parse."""
-    return df.where(F.col(col).isNotNull())
-
-
-def on_day(col: str, day) -> Column:
-    """True for rows whose timestamp or date falls on ``day``."""
-    return F.to_date(F.col(col)) == F.lit(str(day)).cast("date")
-
-
-def stamp(df: DataFrame, **cols) -> DataFrame:
-    """Add context columns (request day, snapshot instant, revision)."""
-    for name, value in cols.items():
-        df = df.withColumn(name, value if isinstance(value, Column) else F.lit(value))
-    return df
 
 
 def surrogate_key(*cols) -> Column:

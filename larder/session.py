@@ -48,12 +48,13 @@ def build_session(master: str | None = None, app: str = "larder", conf: dict | N
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staging, from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage. When it is unset, a
-    ``_checkpoints`` folder under the session's warehouse folder is used
-    (shared wherever the warehouse is), never a machine-local temporary one.
+    On a cluster this setting must name shared storage. A local session may
+    leave it unset and then uses a folder beside its staged tables.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -89,7 +89,7 @@ def json_well_formed(body: Column) -> Column:
     return F.coalesce(F.transform(F.array(both), lambda x: (F.size(x) == 2) & (F.try_element_at(x, F.lit(2)) == check))[0], F.lit(False))
 
 
-def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that Spark computes once per row. Filters and
     projections over a plain column repeat its expression; they do not
     reach through a generator."""
@@ -111,7 +111,7 @@ def triage_reason(feed: Column, status: Column, body: Column) -> Column:
 
 def payload_triage(responses: DataFrame) -> DataFrame:
     """One row per landed response that cannot load, with the reason."""
-    checked = _once(responses, "reason", triage_reason(F.col("feed"), F.col("status"), F.col("body")))
+    checked = computed_once(responses, "reason", triage_reason(F.col("feed"), F.col("status"), F.col("body")))
     return checked.where(F.col("reason").isNotNull()).select("response_id", "feed", "request_date", "status", "reason")
 
 
@@ -149,15 +149,15 @@ def parse_xml(responses: DataFrame, records: str | Sequence[str], record: T.Data
     their path below the root element."""
     body = F.col("body")
     found = _records_named(body, records, record) if isinstance(records, str) else _records_at(body, records, record)
-    checked = _once(responses, "good", F.coalesce((F.col("status") == 200) & xml_well_formed(body), F.lit(False)))
-    return _once(checked, "records", F.when(F.col("good"), found)).drop("body")
+    checked = computed_once(responses, "good", F.coalesce((F.col("status") == 200) & xml_well_formed(body), F.lit(False)))
+    return computed_once(checked, "records", F.when(F.col("good"), found)).drop("body")
 
 
 def parse_json_array(responses: DataFrame, record: T.StructType) -> DataFrame:
     """Parse a body that must be a JSON array of records."""
     good = F.coalesce((F.col("status") == 200) & (_first_char(F.col("body")) == "[") & json_well_formed(F.col("body")), F.lit(False))
     records = F.when(F.col("good"), F.from_json(F.col("body"), T.ArrayType(record)))
-    return _once(_once(responses, "good", good), "records", records).drop("body")
+    return computed_once(computed_once(responses, "good", good), "records", records).drop("body")
 
 
 def parse_json_envelope(responses: DataFrame, key: str, record: T.StructType) -> DataFrame:
@@ -166,7 +166,7 @@ def parse_json_envelope(responses: DataFrame, key: str, record: T.StructType) ->
     good = F.coalesce((F.col("status") == 200) & (_first_char(F.col("body")) == "{") & json_well_formed(F.col("body")), F.lit(False))
     schema = T.StructType([T.StructField(key, T.ArrayType(record))])
     records = F.when(F.col("good"), F.from_json(F.col("body"), schema).getField(key))
-    return _once(_once(responses, "good", good), "records", records).drop("body")
+    return computed_once(computed_once(responses, "good", good), "records", records).drop("body")
 
 
 def latest_good(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -180,12 +180,6 @@ def explode_records(chosen: DataFrame, carry: Sequence[str]) -> DataFrame:
     return chosen.select(*carry, F.posexplode("records").alias("rec_pos", "rec"))
 
 
-def explode_children(df: DataFrame, array_col: str, carry: Sequence[str], pos_name: str, alias: str) -> DataFrame:
-    """One row per child element, repeating parent columns; childless
-    parents give no rows."""
-    return df.select(*carry, F.posexplode(array_col).alias(pos_name, alias))
-
-
 def feed_records(responses: DataFrame, feed: str, record_path: str | Sequence[str], record: T.StructType,
                  scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Records of the latest good XML response per scope of ``feed``, by
@@ -200,12 +194,3 @@ def xml_map_records(responses: DataFrame, record_path: Sequence[str]) -> DataFra
     becomes a ``map<string,string>`` from tag to text (an empty tag gives
     ''). Adds ``good`` and ``records`` like :func:`parse_xml`."""
     return parse_xml(responses, record_path, T.MapType(T.StringType(), T.StringType()))
-
-
-def xml_file_records(spark, path: str, row_tag: str, record: T.StructType) -> DataFrame:
-    """Records of XML report files, one row per ``row_tag`` element at any
-    depth. For responses too large to land as one text value: Spark splits
-    the files and parses records in parallel instead of one body per task.
-    Keeps surrounding white space like :func:`parse_xml`."""
-    return (spark.read.format("xml").schema(record).option("rowTag", row_tag)
-            .option("ignoreSurroundingSpaces", "false").option("mode", "PERMISSIVE").load(path))

@@ -83,7 +83,6 @@ def test_date_prefix_and_lists(spark):
     assert one(spark, clean.join_list, [], "array<string>") == ""
     assert one(spark, clean.join_list, ["A", "", "B"], "array<string>") == "A, B"
     assert one(spark, clean.join_list, None, "array<string>") == ""
-    assert one(spark, clean.first_of, ["1", "2"], "array<string>") == "1"
 
 
 def test_decimal_half_up(spark):
@@ -112,10 +111,7 @@ def test_time_results_do_not_depend_on_session_zone(spark):
     assert before[0] == dt.datetime(2024, 1, 1, 0, 0, 0, 123000)
 
 
-def test_first_present_and_formats(spark):
-    df = spark.createDataFrame([(None, 2.0), (1.0, None), (None, None)], "a double, b double")
-    got = [r[0] for r in df.select(clean.first_present("a", "b", default=0.0)).collect()]
-    assert got == [2.0, 1.0, 0.0]
+def test_formats(spark):
     assert one(spark, clean.dotted, dt.date(2024, 3, 9), "date") == "09.03.2024"
     assert one(spark, partial(clean.default_text, value="x", blank=True), "") == "x"
     assert one(spark, partial(clean.default_text, value="x"), "") == ""

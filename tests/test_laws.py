@@ -22,7 +22,7 @@ def test_daily_upserts_replayed_equal_backfill(spark, sf001, scratch_dir):
     path = f"{scratch_dir}/delivery_daily"
     for rid in order:
         batch = delivery.delivery_daily(responses.where(F.col("response_id") == rid))
-        loads.load(batch, lambda b: loads.upsert(spark, b, path, expected.schema, ["date"], ["date"]), on_empty="keep")
+        loads.upsert(spark, batch, path, expected.schema, ["date"], ["date"])
     assert _sorted(loads.read_staged(spark, path, expected.schema)) == _sorted(expected)
 
 

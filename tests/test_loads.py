@@ -84,16 +84,14 @@ def test_upsert_leaves_files_of_other_partitions(spark, scratch_dir):
     assert same == {name for name in before if str(D3) in name}
 
 
-def test_ensure_table_keeps_rows_and_empty_guard(spark, scratch_dir):
+def test_ensure_table_keeps_rows(spark, scratch_dir):
     schema_txt = "k string, v int"
     schema = spark.createDataFrame([], schema_txt).schema
     path = f"{scratch_dir}/t"
     assert loads.ensure_table(spark, path, schema)
     loads.full_refresh(spark.createDataFrame([("a", 1)], schema_txt), path, schema)
     assert not loads.ensure_table(spark, path, schema)
-    empty = spark.createDataFrame([], schema_txt)
-    wrote = loads.load(empty, lambda b: loads.full_refresh(b, path, schema), on_empty="keep")
-    assert not wrote and rows(spark, path, schema_txt) == [("a", 1)]
+    assert rows(spark, path, schema_txt) == [("a", 1)]
 
 
 def test_refresh_family_leaves_no_orphans(spark, scratch_dir):

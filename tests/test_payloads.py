@@ -83,17 +83,6 @@ def test_fetch_runs_on_executors_and_reports_failures(spark):
     assert [r.request_date.day for r in failed] == [31]
 
 
-def test_xml_file_records_any_depth(spark, scratch_dir):
-    body = ("<report><rows><row><courier>A</courier></row><row><courier/></row></rows>"
-            "<extra><row><courier> B </courier></row></extra></report>")
-    path = f"{scratch_dir}/report.xml"
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(body)
-    rec = T.StructType([T.StructField("courier", T.StringType())])
-    got = [r.courier for r in payloads.xml_file_records(spark, path, "row", rec).collect()]
-    assert got == ["A", "", " B "]
-
-
 def test_xml_needs_one_root(spark):
     bodies = ['<?xml version="1.0"?><r><a>1</a></r>\n', "<r/>", '<!-- note --><r x="1"/>', "<r><a/></r><junk/>",
               "<r><a>1</a></r> tail", "<r/><r/>", "", "<r><a>1</a>", "<r>1</r><r>2</r>", "<r>1</r ><!-- end -->", "<a/></all><all><b/>", "<a/></all>", None]

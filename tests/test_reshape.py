@@ -1,39 +1,17 @@
-"""Reshaping operators on small made-up rows, odd ones included."""
+"""Reshaping steps on small made-up rows, odd ones included."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder.operators import reshape
 
 
-def test_flatten_lift_and_project(spark):
-    df = spark.createDataFrame([("a", ("t", ("5", None))), ("b", None)],
-                               "id string, strategy struct<type:string, v:struct<percent:string, delta:string>>")
-    assert reshape.flatten(df).columns == ["id", "strategy_type", "strategy_v_percent", "strategy_v_delta"]
-    lifted = reshape.lift(df, "strategy", ["type"], keep=["id"]).orderBy("id").collect()
-    assert [tuple(r) for r in lifted] == [("a", "t"), ("b", None)]
-    assert reshape.project(df, {"key": "id"}).columns == ["key"]
-
-
-def test_children_split_and_keys(spark):
-    df = spark.createDataFrame([("p1", ["x", "y"]), ("p2", []), ("", ["z"]), (None, None)],
-                               "id string, items array<string>")
-    kids = reshape.children(df, "items", ["id"]).collect()
-    assert [(r.id, r.pos, r.child) for r in kids] == [("p1", 0, "x"), ("p1", 1, "y"), ("", 0, "z")]
-    parent, child = reshape.split(df, "items", "id")
-    assert parent.count() == 4 and child.count() == 3
-    assert [r.id for r in reshape.require_key(df, "id").collect()] == ["p1", "p2"]
-
-
-def test_conform_union_and_surrogate(spark):
+def test_union_and_surrogate_key(spark):
     a = spark.createDataFrame([("1", 1)], "k string, v int")
     b = spark.createDataFrame([("2",)], "k string")
     u = reshape.union_all([a, b, a]).orderBy("k").collect()
     assert [tuple(r) for r in u] == [("1", 1), ("1", 1), ("2", None)]
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("w", T.DoubleType())])
-    assert reshape.conform_schema(a, schema).schema == schema
-    ids = a.union(b.withColumn("v", F.lit(None).cast("int"))).select(reshape.surrogate_key("k", "v").alias("id"))
-    again = a.union(b.withColumn("v", F.lit(None).cast("int"))).select(reshape.surrogate_key("k", "v").alias("id"))
-    assert sorted(r.id for r in ids.collect()) == sorted(r.id for r in again.collect())
+    rows = a.union(b.withColumn("v", F.lit(None).cast("int")))
+    ids, again = ({r.id for r in rows.select(reshape.surrogate_key("k", "v").alias("id")).collect()} for _ in range(2))
+    assert ids == again and len(ids) == 2
