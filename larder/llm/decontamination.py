@@ -5,8 +5,8 @@ words. A distributed randomised singular value decomposition finds the latent
 space of the items. It has a dimension for each of their passages, so it holds
 every item's whole vector, and a corpus passage is at least as near to an item
 there as among all words. Every passage of the corpus is compared there with
-every item, and near ones are checked by the longest common subsequence of
-their words and by the item's answer. Word-for-word copies are also found by
+every item, and near ones are checked by the longest common subsequences of parts of
+the item and by the item's answer. Word-for-word copies are also found by
 their hashes, however far the search puts them.
 """
 
@@ -26,10 +26,16 @@ from larder.llm.spans import Rolling, slices, text_bytes, word_units
 
 #: Words of half a passage. Passages overlap by half.
 STEP = 24
-#: Benchmark passages, about, that share a latent space and a scan of the corpus; larger benchmarks take several.
+#: Benchmark passages, about, that share a latent space; larger benchmarks take several.
 PASSAGES = 512
+#: Latent spaces that share a scan of the corpus.
+SPACES = 8
+#: A short item is left out when its words would meet this often by chance.
+MOST_BY_CHANCE = 0.01
 #: Share of an item's weight that a passage must have in the item's direction.
 FAR_ENOUGH = 0.4
+#: Words of an item that must keep their order.
+PART = 8
 #: Letters and digits in lower case, and a space for every other ASCII character.
 PLAIN = np.array([x + 32 if 65 <= x <= 90 else x if x > 127 or 48 <= x <= 57 or 97 <= x <= 122 else 32 for x in range(256)], np.uint8)
 
@@ -160,13 +166,16 @@ def answer_of(text: str) -> list[bytes]:
     return sentences[-1] if sentences else []
 
 
-def overlap(item: list[bytes], words: list[bytes], start: int, end: int) -> tuple[float, int]:
-    """The greatest share of an item's words that a stretch of about its length holds in order, near a passage, and where."""
+def overlap(item: list[bytes], words: list[bytes], start: int, end: int) -> tuple[float, int, int]:
+    """The share of an item's words that a text holds around a passage, and the stretch looked at.
+
+    Words must keep their order within parts of ``PART`` words. The parts
+    themselves may stand in any order, as when sentences were moved.
+    """
     start, end = max(0, start - len(item)), min(len(words), end + len(item))
-    if common(item, words[start:end]) < 0.6 * len(item):
-        return 0.0, start
-    size, hop = len(item) + len(item) // 4 + 1, max(1, len(item) // 8)
-    return max((common(item, words[a:a + size]) / len(item), -a) for a in range(start, max(start + 1, end - size + hop), hop))
+    near = words[start:end]
+    windows = [near[a:a + 2 * PART] for a in range(0, max(1, len(near) - PART), PART)]
+    return sum(max(common(item[a:a + PART], w) for w in windows) for a in range(0, len(item), PART)) / len(item), start, end
 
 
 def starts(n: int) -> range:
@@ -204,77 +213,127 @@ def latent_space(passages: DataFrame, terms: Terms, rank: int, rounds: int = 3,
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike: float = 0.8, with_answer: float = 0.65) -> DataFrame:
+@dataclass
+class Search:
+    """The latent space of some items, given as (id, words, words of the answer), and what finds them there."""
+
+    items: list[tuple[int, list[bytes], list[bytes]]]
+    terms: Terms
+    vectors: np.ndarray
+    targets: np.ndarray
+    norm: np.ndarray
+    item_of: np.ndarray
+    copies: Copies
+
+    @classmethod
+    def of(cls, own: DataFrame, items: list[tuple[int, list[bytes], list[bytes]]]) -> Search:
+        words = [w for _, w, _ in items]
+        terms = Terms.of(words)
+        vectors = (latent_space(own, terms, sum(len(starts(len(w))) for w in words)) * terms.weight[:, None]).astype(np.float32)
+        # Long items are compared by each of their passages.
+        targets, norm, item_of, _ = terms.passages(terms.find(pa.array([b" ".join(w).decode() for w in words])), vectors)
+        return cls(items, terms, vectors, targets, norm, item_of, Copies(words, terms))
+
+    def find(self, texts: pa.Array, words: dict[int, list[bytes]], near: float, alike: float, with_answer: float) -> Iterator[tuple]:
+        """The number of each text that holds an item, with the item's id, cosine, overlap and whether its answer is there.
+
+        ``words`` keeps the words of texts that were looked at."""
+        known = self.terms.find(texts)
+        passages, norm, text_of, start = self.terms.passages(known, self.vectors)
+        best = {(text, item): (1.0, 1.0, True) for text, item in self.copies.find(known)}
+        for a in range(0, len(passages), 4096):
+            cosine = passages[a:a + 4096] @ self.targets.T
+            # A passage of common words alone may point an item's way, but not far.
+            close = (cosine >= near) & (cosine * norm[a:a + 4096, None] >= FAR_ENOUGH * self.norm)
+            for row, column in zip(*(x.tolist() for x in np.nonzero(close)), strict=True):
+                text, item = int(text_of[a + row]), int(self.item_of[column])
+                if best.get((text, item), (0, 0))[1] == 1:
+                    continue
+                if text not in words:
+                    words[text] = words_of(texts[text].as_py())
+                _, wanted, answer = self.items[item]
+                share, first, last = overlap(wanted, words[text], int(start[a + row]), int(start[a + row]) + 2 * STEP)
+                if share < with_answer:
+                    continue
+                has_answer = b" " + b" ".join(answer) + b" " in b" " + b" ".join(words[text][first:last]) + b" "
+                if share >= alike or has_answer:
+                    found = (float(cosine[row, column]), share, has_answer)
+                    best[text, item] = max(best.get((text, item), found), found, key=lambda x: x[1])
+        return ((text, self.items[item][0], *found) for (text, item), found in best.items())
+
+
+def chance_copies(docs: DataFrame, items: list[list[bytes]]) -> list[float]:
+    """How often each item would stand in the corpus if its words were strewn at random, each as often as it occurs."""
+    keys = np.unique(_hashes(pa.array([w.decode() for x in items for w in x], pa.string()))[0])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, total = np.zeros(len(keys), np.int64), 0
+        for batch in batches:
+            for part in slices(batch, 0, 1 << 20):
+                hashes, _ = _hashes(part.column(0))
+                at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+                times += np.bincount(at[keys[at] == hashes], minlength=len(keys))
+                total += len(hashes)
+        yield pa.record_batch([pa.array([-1, *range(len(keys))], pa.int64()), pa.array([total, *times.tolist()], pa.int64())], ["word", "n"])
+
+    times = {r["word"]: r["n"] for r in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    total = max(1, times.get(-1, 0))
+    share = lambda x: np.array([times.get(int(k), 0) for k in np.searchsorted(keys, _hashes(pa.array([b" ".join(x).decode()]))[0])]) / total
+    return [float(total * share(x).prod()) for x in items]
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, alike: float = 0.6, with_answer: float = 0.5) -> DataFrame:
     """Find the benchmark items that documents contain, exactly or reworded.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``. A passage whose latent cosine to an item is at least ``near`` is a
-    candidate. It is a leak when it holds ``alike`` of the item's words in
-    order, or ``with_answer`` of them and the item's answer word for word.
-    Returns one row per document and item: ``doc_id``, ``item_id``,
-    ``similarity``, ``overlap`` and ``has_answer``.
+    candidate. It is a leak when it holds ``alike`` of the item's words, in order
+    within parts of the item, or ``with_answer`` of them and the item's answer
+    word for word. Returns one row per document and item: ``doc_id``,
+    ``item_id``, ``similarity``, ``overlap`` and ``has_answer``.
 
     An item that a document holds word for word is always a leak, with a
-    ``similarity`` and ``overlap`` of 1.
+    ``similarity`` and ``overlap`` of 1. Items of less than ``PART`` words
+    whose words would also meet by chance, such as "yes", say nothing about
+    where a text comes from and match nothing.
 
     Null and empty texts and items match nothing. Rows that repeat an id report
     their leaks once. An empty benchmark or corpus gives an empty result.
     """
     schema = "doc_id long, item_id long, similarity double, overlap double, has_answer boolean"
-    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     passages = F.greatest(F.ceil(F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")) / STEP) - 1, F.lit(1))
     blocks = -(-(benchmark.agg(F.sum(passages)).first()[0] or 0) // PASSAGES)
-    found = spark.createDataFrame([], schema)
-    for block in range(blocks):
-        own = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        items = [(r["item_id"], words, answer_of(r["text"])) for r in own.collect() if (words := words_of(r["text"]))]
-        if items:
-            found = found.union(_scan(docs, own, items, near, alike, with_answer, schema))
+    found = docs.sparkSession.createDataFrame([], schema)
+    for first in range(0, blocks, SPACES):
+        searches = []
+        for block in range(first, min(blocks, first + SPACES)):
+            own = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+            items = [(r["item_id"], words, answer_of(r["text"])) for r in own.collect() if (words := words_of(r["text"]))]
+            if short := [words for _, words, _ in items if len(words) < PART]:
+                common_ones = {tuple(x) for x, n in zip(short, chance_copies(docs, short), strict=True) if n > MOST_BY_CHANCE}
+                items = [x for x in items if tuple(x[1]) not in common_ones]
+            if items:
+                searches.append(Search.of(own, items))
+        if searches:
+            found = found.union(_scan(docs, searches, (near, alike, with_answer), schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.max("overlap").alias("overlap"), F.max("has_answer").alias("has_answer"))
 
 
-def _scan(docs: DataFrame, own: DataFrame, items: list, near: float, alike: float, with_answer: float, schema: str) -> DataFrame:
-    terms = Terms.of([words for _, words, _ in items])
-    rank = sum(len(starts(len(words))) for _, words, _ in items)
-    vectors = (latent_space(own, terms, rank) * terms.weight[:, None]).astype(np.float32)
-    # Long items are compared by each of their passages.
-    targets, target_norm, item_of, _ = terms.passages(terms.find(pa.array([b" ".join(words).decode() for _, words, _ in items])), vectors)
-    copies = Copies([words for _, words, _ in items], terms)
-    shared = docs.sparkSession.sparkContext.broadcast((terms, vectors, items, item_of, targets, target_norm, copies))
+def _scan(docs: DataFrame, searches: list[Search], limits: tuple[float, float, float], schema: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(searches)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, vectors, items, item_of, targets, target_norm, copies = shared.value
         for batch in batches:
             for part in slices(batch, 1, 1 << 20):
-                known = terms.find(part.column(1))
-                passages, norm, text_of, start = terms.passages(known, vectors)
-                best: dict[tuple[int, int], tuple] = {
-                    (text, item): (part.column(0)[text].as_py(), items[item][0], 1.0, 1.0, True) for text, item in copies.find(known)}
                 words: dict[int, list[bytes]] = {}
-                for a in range(0, len(passages), 4096):
-                    cosine = passages[a:a + 4096] @ targets.T
-                    # A passage of common words alone may point an item's way, but not far.
-                    close = (cosine >= near) & (cosine * norm[a:a + 4096, None] >= FAR_ENOUGH * target_norm)
-                    for row, column in zip(*(x.tolist() for x in np.nonzero(close)), strict=True):
-                        text, item = int(text_of[a + row]), int(item_of[column])
-                        if best.get((text, item), (0,) * 4)[3] == 1:
-                            continue
-                        if text not in words:
-                            words[text] = words_of(part.column(1)[text].as_py())
-                        id, wanted, answer = items[item]
-                        share, place = overlap(wanted, words[text], int(start[a + row]), int(start[a + row]) + 2 * STEP)
-                        if share < with_answer:
-                            continue
-                        around = b" ".join(words[text][max(0, -place - 2):-place + len(wanted) * 5 // 4 + 3])
-                        has_answer = b" " + b" ".join(answer) + b" " in b" " + around + b" "
-                        if share >= alike or has_answer:
-                            found = (part.column(0)[text].as_py(), id, float(cosine[row, column]), share, has_answer)
-                            best[text, item] = max(best.get((text, item), found), found, key=lambda x: x[3])
-                columns = list(zip(*best.values(), strict=True)) or [[]] * 5
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()), strict=True)],
+                found = [x for one in shared.value for x in one.find(part.column(1), words, *limits)]
+                text, *columns = list(zip(*found, strict=True)) or [[]] * 5
+                yield pa.record_batch([part.column(0).take(pa.array(text, pa.int64())),
+                                       *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.float64(), pa.bool_()), strict=True))],
                                       ["doc_id", "item_id", "similarity", "overlap", "has_answer"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, schema)
+    return docs.mapInArrow(search, schema)
 
 
 def benchmark_decontamination(spark, root: str) -> DataFrame:

@@ -171,6 +171,36 @@ def test_a_short_copy_inside_another_item_is_found(spark):
     assert {(k, 20 + k) for k in range(20)} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
 
 
+def test_heavily_reworded_and_reordered_items_are_found(spark):
+    rng = random.Random(9)
+    prose = lambda n: [f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(n)]
+    items = [prose(rng.randint(15, 60)) for _ in range(100)]
+    reworded = [[w if rng.random() > 0.2 else prose(1)[0] for w in x] for x in items]
+    swapped = [x[len(x) // 2:] + x[:len(x) // 2] for x in items]
+    docs = [(k, " ".join(prose(100) + x + prose(100))) for k, x in enumerate(reworded + swapped)] + [(k, " ".join(prose(200))) for k in range(200, 400)]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")).collect()}
+    right = {(k, k % 100) for k in range(200)}
+    assert len(found & {(k, k) for k in range(100)}) >= 90 and len(found & {(100 + k, k) for k in range(100)}) >= 90 and len(found - right) <= 2
+
+
+def test_short_items_match_only_where_their_words_are_rare(spark):
+    rng = random.Random(10)
+    docs = [(k, " ".join(rng.choice(WORDS) for _ in range(200)) + (" yes" if k % 2 else "") + (" zeppelin over vladivostok" if k == 7 else "")) for k in range(50)]
+    items = [(0, "Yes."), (1, f"{WORDS[0]} {WORDS[1]}"), (2, "Zeppelin over Vladivostok!")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(7, 2)]
+
+
+def test_benchmarks_of_many_latent_spaces_are_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASSAGES", 4)
+    monkeypatch.setattr(decontamination, "SPACES", 2)
+    rng = random.Random(11)
+    items = [(k, " ".join(f"{rng.choice(WORDS)}{rng.choice(WORDS)}{k}" for _ in range(30))) for k in range(20)]
+    found = decontamination.find_leaks(spark.createDataFrame(items, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(20)]
+
+
 def test_phrase_fingerprints_tell_edits_from_others():
     a, b = " ".join(random.Random(1).choices(WORDS, k=300)), " ".join(random.Random(2).choices([w + "q" for w in WORDS], k=300))
     one, edited, other, empty = (phrases.fingerprint(x) for x in (a, a[:-200] + b[:200], b, None))
