@@ -108,10 +108,10 @@ def repeated_paths(docs: DataFrame, unit: str, width: int, kmer: int) -> DataFra
 
     def anchors(batches):
         for *_, found in _cut(batches, unit, width, kmer):
-            yield pa.record_batch([pa.array(found.anchor.view(np.int64)), pa.array((found.content & np.uint64(0x7FFFFFFF)).astype(np.int32))],
+            yield pa.record_batch([pa.array(found.anchor.view(np.int64)), pa.array(found.content.view(np.int64))],
                                   ["anchor", "path"])
 
-    counted = (docs.select("text").mapInArrow(anchors, "anchor long, path int").groupBy("anchor")
+    counted = (docs.select("text").mapInArrow(anchors, "anchor long, path long").groupBy("anchor")
                .agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).filter("n > 1")
                .select("anchor", (F.col("low") != F.col("high")).alias("branches")))
     counted = staged(counted)
