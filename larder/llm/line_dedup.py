@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.repeats import identified
+from larder.llm.repeats import identified, staged
 
 #: Characters stripped from both ends of a line before it is compared.
 WHITE = " \t\n\x0b\f\r"
@@ -38,8 +38,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
                            F.struct(F.xxhash64(F.btrim(x, F.lit(WHITE))).alias("h"), F.xxhash64(F.lit(1), F.btrim(x, F.lit(WHITE))).alias("g")))
     lines = (rows.select("doc_id", "row_key", F.posexplode(F.transform(_split(ascii_lower(F.col("text"))), key)).alias("line", "key"))
              .filter("key is not null").select("doc_id", "row_key", "line", "key.h", "key.g"))
-    shared = (lines.groupBy("h", "g").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last"))
-              .filter(F.col("docs") >= min_docs).select("h", "g", "last"))
+    # Staged, so that the join has a shuffle of its own, or none, and Spark can split a line that very many documents share.
+    shared = staged(lines.groupBy("h", "g").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last"))
+                    .filter(F.col("docs") >= min_docs).select("h", "g", "last"))
     dropped = (lines.join(shared, ["h", "g"]).filter(~F.col("doc_id").eqNullSafe(F.col("last")))
                .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).agg(F.collect_set("line").alias("dropped")))
     all_lines = _split(F.col("text"))
