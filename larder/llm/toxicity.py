@@ -4,8 +4,8 @@ Documents carry labels, words do not. Words of toxic documents are therefore
 labelled first: a word is toxic when one of its features (the word, or its
 first letters) occurs almost only in toxic documents, and in many of them. The
 field learns from those labels, in sequences of ``STEPS`` words. Scoring runs
-forward-backward over every whole text; words with a high marginal form the
-toxic spans, and the spans give the document's score.
+forward-backward over every whole text, its sequences joined; words with a high
+marginal form the toxic spans, and the spans give the document's score.
 """
 
 from __future__ import annotations
@@ -53,13 +53,11 @@ class Field:
     weights: np.ndarray
     steps: np.ndarray
 
-    def marginals(self, emission: np.ndarray, used: np.ndarray, pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
-        """For sequences of word scores, how likely each word is toxic and, if asked, the expected steps between states."""
-        n, length = emission.shape
-        odds = np.exp(np.clip(emission, -30, 30)).astype(np.float32)
-        step = np.exp(self.steps).astype(np.float32)
-        forward, backward = np.empty((length, n, 2), np.float32), np.ones((length, n, 2), np.float32)
-        now = np.ones((n, 2), np.float32)
+    def _messages(self, odds: np.ndarray, step: np.ndarray, used: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the words before and after each word say of its state, given what stands before and after the sequences."""
+        n, length = odds.shape
+        forward, backward = np.empty((length, n, 2), np.float32), np.empty((length, n, 2), np.float32)
+        now, backward[-1] = first.copy(), last
         for t in range(length):
             now = now @ step if t else now
             now[:, 1] *= odds[:, t]
@@ -71,6 +69,23 @@ class Field:
             after = after @ step.T
             after /= after.sum(axis=1, keepdims=True)
             backward[t] = np.where(used[:, t + 1, None], after, 1.0)
+        return forward, backward
+
+    def marginals(self, emission: np.ndarray, used: np.ndarray, follows: np.ndarray | None = None, pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """For sequences of word scores, how likely each word is toxic and, if asked, the expected steps between states.
+
+        ``follows`` marks sequences that continue the one before them. Their
+        chains are joined by what a first pass finds at the cuts.
+        """
+        odds = np.exp(np.clip(emission, -30, 30)).astype(np.float32)
+        step = np.exp(self.steps).astype(np.float32)
+        first, last = np.ones((2, len(odds), 2), np.float32)
+        if follows is not None and (later := np.flatnonzero(follows[1:]) + 1).size:
+            forward, backward = self._messages(odds, step, used, first, last)
+            after = backward[0, later]
+            after[:, 1] *= odds[later, 0]
+            first[later], last[later - 1] = forward[-1, later - 1] @ step, after @ step.T
+        forward, backward = self._messages(odds, step, used, first, last)
         both = forward * backward
         toxic = (both[..., 1] / both.sum(axis=2)).T
         if not pairs:
@@ -142,11 +157,14 @@ def fit(texts: Iterable[str], toxic: Iterable[bool], rounds: int = 18, rate: flo
 def fit_field(labelled: DataFrame, most_docs: int = 2000, most_chars: int = 20_000) -> Field:
     """Fit a field to a bounded sample of ``labelled`` (doc_id, text, toxic).
 
-    Up to ``most_docs`` documents of either label are drawn by hash, among texts
-    of at most ``most_chars`` characters; rows without a label are left out.
+    Up to ``most_docs`` documents of either label are drawn by hash. A text of
+    more than ``most_chars`` characters gives a stretch of that length, at a
+    place drawn by hash. Rows without a label or text are left out.
     """
-    usable = labelled.filter("toxic is not null and text is not null").filter(F.length("text") <= most_chars)
-    samples = [usable.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most_docs).select("text", "toxic") for label in (0, 1)]
+    stretch = F.substr("text", F.pmod(F.xxhash64("text"), F.length("text") - most_chars + 1).cast("int") + 1, F.lit(most_chars))
+    usable = labelled.filter("toxic is not null and text is not null").select(
+        "doc_id", "toxic", F.xxhash64("doc_id", "text").alias("place"), F.when(F.length("text") > most_chars, stretch).otherwise(F.col("text")).alias("text"))
+    samples = [usable.filter(F.col("toxic") == label).orderBy("place", "doc_id").limit(most_docs).select("text", "toxic") for label in (0, 1)]
     rows = samples[0].union(samples[1]).collect()
     return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows])
 
@@ -195,11 +213,16 @@ def _score(texts: list[str], model: Field, scores: _Scores) -> tuple[pa.Array, p
     emission, used = np.zeros(n * STEPS), np.zeros(n * STEPS, bool)
     emission[place] = np.fromiter((scores[w] for text in words for w in text), float, int(lengths.sum()))
     used[place] = True
-    toxic = np.empty(n * STEPS)
+    emission, used = emission.reshape(n, STEPS), used.reshape(n, STEPS)
+    rows = -(-lengths // STEPS)
+    follows = np.ones(n, bool)
+    follows[(np.cumsum(rows) - rows)[rows > 0]] = False
+    toxic = np.empty((n, STEPS))
     for a in range(0, n, 1 << 12):
-        rows = slice(a * STEPS, (a + (1 << 12)) * STEPS)
-        toxic[rows] = model.marginals(emission[rows].reshape(-1, STEPS), used[rows].reshape(-1, STEPS))[0].ravel()
-    toxic, ends = toxic[place], np.cumsum(lengths)
+        # With a neighbour on either side, so that chains go on from block to block.
+        before, b = max(0, a - 1), a + (1 << 12)
+        toxic[a:b] = model.marginals(emission[before:b + 1], used[before:b + 1], follows[before:b + 1])[0][a - before:b - before]
+    toxic, ends = toxic.ravel()[place], np.cumsum(lengths)
     result, spans = [], []
     for text, end, size in zip(texts, ends.tolist(), lengths.tolist(), strict=True):
         chance = toxic[end - size:end]

@@ -93,6 +93,14 @@ def test_mix_nears_its_targets(docs):
     assert mixing.targets(np.array([10, 100, 0]), np.array([5.0, 2.0, 1.0])).tolist() == [30.0, 80.0, 0.0]
 
 
+def test_shards_grow_with_the_corpus(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARDS", 2)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1000)
+    words = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in ROWS)
+    used = {r["mix_shard"] for r in mixing.mix_sources(docs).select("mix_shard").collect()}
+    assert max(used) < -(-words // 1000) and len(used) > 2
+
+
 def test_chats_of_several_layouts_read_back(spark):
     records = spark.createDataFrame([  # made-up turns that hold control strings
         (1, "say <|end|>\n", "&lt; </s>[INST]", None), (2, None, None, [("human", "a\nb"), ("gpt", "c")]), (3, None, None, None)],
@@ -139,6 +147,24 @@ def test_toxic_words_are_tagged():
     assert texts[201][0][spans[1][0]["start"].as_py():spans[1][0]["end"].as_py()].startswith("grumf")
 
 
+def test_chains_go_on_from_sequence_to_sequence(monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(WORDS, n)) for n in (700, 0, 1, 64, 65, 300, 8)]
+    field = toxicity.Field(rng.normal(0, 1, toxicity.SLOTS), np.array([[2.0, -2], [-2, 2]]))
+    monkeypatch.setattr(toxicity, "STEPS", 1000)
+    whole = toxicity._score(texts, field, toxicity._Scores(field.weights))
+    monkeypatch.setattr(toxicity, "STEPS", 64)
+    parts = toxicity._score(texts, field, toxicity._Scores(field.weights))
+    assert np.allclose(whole[0].to_numpy(), parts[0].to_numpy(), atol=1e-4) and whole[1] == parts[1] and len(whole[1][0]) > 1
+
+
+def test_long_labelled_texts_teach_too(spark):
+    rng = random.Random(7)
+    rows = [(k, " ".join(rng.choice(WORDS) + (" grumf" if k % 2 and j % 9 == 0 else "") for j in range(300)), k % 2) for k in range(60)]  # made-up insult
+    field = toxicity.fit_field(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), most_chars=500)
+    assert [x >= 0.5 for x in toxicity._score(["ka grumf lo", "ka lo"], field, toxicity._Scores(field.weights))[0].to_pylist()] == [True, False]
+
+
 def test_leaks_are_found_exact_and_reworded(spark):
     rng = random.Random(8)
     prose = lambda n: [f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(n)]
