@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Null and empty texts are not toxic and stay."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    field = toxicity.fit_field(docs.select("doc_id", "text").join(labels, "doc_id"))
+    field = toxicity.fit_field(docs, labels)
     found = toxicity.score_toxicity(docs.withColumn("text_is_null", F.col("text").isNull()), field).filter("score < 0.5")
     text = F.when(~F.col("doc.text_is_null"), F.col("text"))
     return found.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))

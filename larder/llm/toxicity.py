@@ -96,7 +96,7 @@ class Field:
         return toxic, (joint / joint.sum(axis=(2, 3), keepdims=True) * used.T[1:, :, None, None]).sum(axis=(0, 1))
 
 
-def word_labels(texts: list[set[str]], toxic: list[bool], slots: dict[str, list[int]], share: float = 0.02) -> list[set[str] | None]:
+def word_labels(texts: list[tuple[str, ...]], toxic: list[bool], slots: dict[str, list[int]], share: float = 0.02) -> list[set[str] | None]:
     """The words of each toxic text that explain its label best; none in clean texts.
 
     A feature counts as evidence when at least ``share`` of the toxic texts (and
@@ -124,7 +124,7 @@ def fit(texts: Iterable[str], toxic: Iterable[bool], rounds: int = 18, rate: flo
     if not rows:
         return field
     slot_of = {w: features(w) for w in set().union(*(x for x, _ in rows))}
-    told = word_labels([set(x) for x, _ in rows], [y for _, y in rows], slot_of)
+    told = word_labels([tuple(set(x)) for x, _ in rows], [y for _, y in rows], slot_of)
     words = [x for (x, _), bad in zip(rows, told, strict=True) if bad is not None]
     if not words:
         return field
@@ -138,7 +138,7 @@ def fit(texts: Iterable[str], toxic: Iterable[bool], rounds: int = 18, rate: flo
     squares, step_squares = np.full(SLOTS, 1e-8), np.full((2, 2), 1e-8)
     for _ in range(rounds):
         emission = np.zeros(n * STEPS)
-        emission[place] = field.weights[slots].sum(axis=1)
+        emission[place] = sum(field.weights[slots[:, k]] for k in range(slots.shape[1]))
         expected, pairs = np.zeros((n, STEPS)), np.zeros((2, 2))
         for a in range(0, n, 1 << 12):
             b = a + (1 << 12)
@@ -154,18 +154,27 @@ def fit(texts: Iterable[str], toxic: Iterable[bool], rounds: int = 18, rate: flo
     return field
 
 
-def fit_field(labelled: DataFrame, most_docs: int = 2000, most_chars: int = 20_000) -> Field:
-    """Fit a field to a bounded sample of ``labelled`` (doc_id, text, toxic).
+def labelled_sample(docs: DataFrame, labels: DataFrame | None = None, most_docs: int = 2000, most_chars: int = 20_000) -> DataFrame:
+    """A bounded sample of ``docs`` (doc_id, text), with ``toxic``, to learn from.
 
-    Up to ``most_docs`` documents of either label are drawn by hash. A text of
-    more than ``most_chars`` characters gives a stretch of that length, at a
-    place drawn by hash. Rows without a label or text are left out.
+    ``labels`` (doc_id, toxic) tells which are toxic; without it, ``docs`` has
+    that column. Up to ``most_docs`` documents of either label are drawn by
+    hash, and only their texts leave the tasks that read them. A text of more
+    than ``most_chars`` characters gives a stretch of that length, at a place
+    drawn by hash. Rows without a label or text are left out.
     """
+    texts = docs.filter("text is not null").withColumn("place", F.xxhash64("doc_id", "text"))
+    keys = texts.select("doc_id", "place", "toxic") if labels is None else texts.select("doc_id", "place").join(labels.select("doc_id", "toxic"), "doc_id")
+    drawn = [keys.filter(F.col("toxic") == label).orderBy("place", "doc_id").limit(most_docs) for label in (0, 1)]
     stretch = F.substr("text", F.pmod(F.xxhash64("text"), F.length("text") - most_chars + 1).cast("int") + 1, F.lit(most_chars))
-    usable = labelled.filter("toxic is not null and text is not null").select(
-        "doc_id", "toxic", F.xxhash64("doc_id", "text").alias("place"), F.when(F.length("text") > most_chars, stretch).otherwise(F.col("text")).alias("text"))
-    samples = [usable.filter(F.col("toxic") == label).orderBy("place", "doc_id").limit(most_docs).select("text", "toxic") for label in (0, 1)]
-    rows = samples[0].union(samples[1]).collect()
+    # The rows drawn are few, whatever the corpus size.
+    return (texts.select("doc_id", "place", F.when(F.length("text") > most_chars, stretch).otherwise(F.col("text")).alias("text"))
+            .join(F.broadcast(drawn[0].union(drawn[1]).distinct()), ["doc_id", "place"]).dropDuplicates(["toxic", "place", "doc_id"]))
+
+
+def fit_field(docs: DataFrame, labels: DataFrame | None = None, most_docs: int = 2000, most_chars: int = 20_000) -> Field:
+    """Fit a field to the ``labelled_sample`` of ``docs``."""
+    rows = labelled_sample(docs, labels, most_docs, most_chars).orderBy("toxic", "place", "doc_id").select("text", "toxic").collect()
     return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows])
 
 
@@ -245,7 +254,7 @@ def toxicity(spark, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     held_out = lambda id: F.crc32(id.cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").filter(~held_out(F.col("doc_id")))
-    found = score_toxicity(docs, fit_field(docs.join(labels, "doc_id")))
+    found = score_toxicity(docs, fit_field(docs, labels))
     id = F.col("doc.doc_id")
     return found.select(id.alias("doc_id"), F.coalesce(held_out(id), F.lit(False)).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

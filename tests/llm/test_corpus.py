@@ -165,6 +165,22 @@ def test_long_labelled_texts_teach_too(spark):
     assert [x >= 0.5 for x in toxicity._score(["ka grumf lo", "ka lo"], field, toxicity._Scores(field.weights))[0].to_pylist()] == [True, False]
 
 
+def test_only_drawn_texts_are_shuffled(spark, capsys):
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat(cast(id as string), 9) as text")
+    labels = spark.range(30).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = toxicity.labelled_sample(docs.union(docs), labels, most_docs=20, most_chars=12)
+        rows = sample.collect()
+        sample.explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r["doc_id"] for r in rows) == sorted({r["doc_id"] for r in rows}) and {r["toxic"] == r["doc_id"] % 2 for r in rows} == {True}
+    assert len(rows) >= 20 and all(r["text"] in str(r["doc_id"]) * 9 and len(r["text"]) <= 12 for r in rows)
+    joined = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(doc_id#\d+L, \d+\)", capsys.readouterr().out)
+    assert joined and not any("text" in columns for columns in joined)
+
+
 def test_leaks_are_found_exact_and_reworded(spark):
     rng = random.Random(8)
     prose = lambda n: [f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(n)]
