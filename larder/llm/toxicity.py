@@ -173,9 +173,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame | None = None, most_docs:
 
 
 def fit_field(docs: DataFrame, labels: DataFrame | None = None, most_docs: int = 2000, most_chars: int = 20_000) -> Field:
-    """Fit a field to the ``labelled_sample`` of ``docs``."""
-    rows = labelled_sample(docs, labels, most_docs, most_chars).orderBy("toxic", "place", "doc_id").select("text", "toxic").collect()
-    return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows])
+    """Fit a field to the ``labelled_sample`` of ``docs``, in one task. Only the weights reach the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        field = fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+        yield pa.record_batch([[field.weights.tobytes()], [field.steps.tobytes()]], ["weights", "steps"])
+
+    sample = labelled_sample(docs, labels, most_docs, most_chars).repartition(1).sortWithinPartitions("toxic", "place", "doc_id")
+    found = sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(learn, "weights binary, steps binary").first()
+    if found is None:
+        return fit([], [])
+    return Field(np.frombuffer(found["weights"]), np.frombuffer(found["steps"]).reshape(2, 2))
 
 
 class _Scores(dict):

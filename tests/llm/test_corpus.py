@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -181,6 +182,16 @@ def test_only_drawn_texts_are_shuffled(spark, capsys):
     assert joined and not any("text" in columns for columns in joined)
 
 
+def test_driver_holds_no_labelled_texts(spark):
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat(if(id % 2 = 1, 'ka grumf lo ', 'ka lo '), 300) || id as text")  # made-up insult
+    tracemalloc.start()
+    field = toxicity.fit_field(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10e6
+    assert [x >= 0.5 for x in toxicity._score(["ka grumf lo", "ka lo"], field, toxicity._Scores(field.weights))[0].to_pylist()] == [True, False]
+
+
 def test_leaks_are_found_exact_and_reworded(spark):
     rng = random.Random(8)
     prose = lambda n: [f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(n)]
